@@ -14,6 +14,9 @@ multiplication distributes over addition, ``sum(a) * sum(b)`` over the copies of
 ``(i, k)`` and ``(k, j)`` equals the sum over every pair of copies, so the join
 never multiplies a group of copies out, and the map-side partial aggregation
 collapses even a coordinate repeated millions of times before it is shuffled.
+Next to each finite sum the groups carry a bitmask of the value classes they
+hold (signs, zero, infinities, NaN), so NaN and infinite results come out
+exactly as a pair-by-pair sum would give them.
 """
 
 from __future__ import annotations
@@ -89,21 +92,107 @@ def replicate(m: DataFrame, copies: int, name: str = "k") -> DataFrame:
     return m.withColumn(name, F.explode(numbers))
 
 
+# Value classes tracked next to each pre-aggregated sum, as bits of an int:
+# positive finite, negative finite, zero, +Infinity, -Infinity, NaN. Summing
+# copies first is exact for finite values, but a non-finite value times the
+# sum of its partners is not the sum of the products (inf * (2 + -3) is -inf,
+# inf * 2 + inf * -3 is NaN), so the classes present on each side decide the
+# non-finite outcome while the finite sums give the rest.
+_POS, _NEG, _ZERO, _PINF, _NINF, _NAN = 1, 2, 4, 8, 16, 32
+
+
+def _value_class(value) -> "F.Column":
+    return (
+        F.when(value.isNull(), F.lit(0))
+        .when(F.isnan(value), F.lit(_NAN))
+        .when(value == float("inf"), F.lit(_PINF))
+        .when(value == float("-inf"), F.lit(_NINF))
+        .when(value > 0, F.lit(_POS))
+        .when(value < 0, F.lit(_NEG))
+        .otherwise(F.lit(_ZERO))
+    )
+
+
+def _finite(value) -> "F.Column":
+    return F.when(
+        ~F.isnan(value) & (F.abs(value) != float("inf")), value
+    )
+
+
+def _summary(value: str, total: str, classes: str) -> list:
+    """Aggregates of one side's group: sum of finite values and the classes present."""
+    v = F.col(value)
+    return [F.sum(_finite(v)).alias(total), F.bit_or(_value_class(v)).alias(classes)]
+
+
+def _has(mask: str, bits: int) -> "F.Column":
+    return F.col(mask).bitwiseAND(F.lit(bits)) != 0
+
+
+def _pair_flags(ma: str, mb: str) -> dict:
+    """Per pair of groups: whether some product is NaN, +Infinity, -Infinity, non-null."""
+    inf_a, inf_b = _has(ma, _PINF | _NINF), _has(mb, _PINF | _NINF)
+    nan = (
+        _has(ma, _NAN) | _has(mb, _NAN)
+        | (inf_a & _has(mb, _ZERO)) | (_has(ma, _ZERO) & inf_b)
+    )
+    pos_b, neg_b = _has(mb, _POS | _PINF), _has(mb, _NEG | _NINF)
+    pinf = (
+        (_has(ma, _PINF) & pos_b) | (_has(ma, _NINF) & neg_b)
+        | (_has(ma, _POS) & _has(mb, _PINF)) | (_has(ma, _NEG) & _has(mb, _NINF))
+    )
+    ninf = (
+        (_has(ma, _PINF) & neg_b) | (_has(ma, _NINF) & pos_b)
+        | (_has(ma, _POS) & _has(mb, _NINF)) | (_has(ma, _NEG) & _has(mb, _PINF))
+    )
+    nonnull = (F.col(ma) != 0) & (F.col(mb) != 0)
+    return {"nan": nan, "pinf": pinf, "ninf": ninf, "nonnull": nonnull}
+
+
+def product_sum(ta: str, ma: str, tb: str, mb: str, name: str = "value") -> list:
+    """Aggregates over pairs of groups giving ``sum(a * b)`` over all underlying pairs.
+
+    Null products are skipped (null when all are); NaN and infinities come
+    out as a pairwise sum would give them. Returns the aggregate columns
+    ``_finite, _nan, _pinf, _ninf, _nonnull``; finish with :func:`product_value`.
+    """
+    flags = _pair_flags(ma, mb)
+    return [
+        F.sum(F.col(ta) * F.col(tb)).alias("_finite"),
+        F.bool_or(flags["nan"]).alias("_nan"),
+        F.bool_or(flags["pinf"]).alias("_pinf"),
+        F.bool_or(flags["ninf"]).alias("_ninf"),
+        F.bool_or(flags["nonnull"]).alias("_nonnull"),
+    ]
+
+
+def product_value(name: str = "value") -> "F.Column":
+    """The cell value from the aggregates of :func:`product_sum`."""
+    return (
+        F.when(~F.col("_nonnull"), F.lit(None).cast("double"))
+        .when(F.col("_nan") | (F.col("_pinf") & F.col("_ninf")), F.lit(float("nan")))
+        .when(F.col("_pinf"), F.lit(float("inf")))
+        .when(F.col("_ninf"), F.lit(float("-inf")))
+        .otherwise(F.coalesce(F.col("_finite"), F.lit(0.0)))
+        .alias(name)
+    )
+
+
 def _left_by_inner(m: DataFrame) -> DataFrame:
-    """M's entries as ``(i, k, a)``, copies of a coordinate summed."""
+    """M's entries as ``(i, k, ta, ma)``: copies of a coordinate summarised."""
     return (
         m.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i"), F.col("j").alias("k"))
-        .agg(F.sum("value").alias("a"))
+        .agg(*_summary("value", "ta", "ma"))
     )
 
 
 def _right_by_inner(n: DataFrame) -> DataFrame:
-    """N's entries as ``(k, j, b)``, copies of a coordinate summed."""
+    """N's entries as ``(k, j, tb, mb)``: copies of a coordinate summarised."""
     return (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i").alias("k"), F.col("j"))
-        .agg(F.sum("value").alias("b"))
+        .agg(*_summary("value", "tb", "mb"))
     )
 
 
@@ -122,8 +211,8 @@ def multiply(
     a = _left_by_inner(m)
     b = _right_by_inner(n)
     pairs = balanced_join(a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys)
-    return pairs.groupBy("i", "j").agg(
-        F.sum(F.col("a") * F.col("b")).alias("value")
+    return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb")).select(
+        "i", "j", product_value()
     )
 
 
@@ -169,12 +258,13 @@ def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     row_sums = (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i").alias("k"))
-        .agg(F.sum("value").alias("b"))
+        .agg(*_summary("value", "tb", "mb"))
     )
     return (
         a.join(row_sums, "k")
         .groupBy("i")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("value"))
+        .agg(*product_sum("ta", "ma", "tb", "mb"))
+        .select("i", product_value())
     )
 
 
@@ -204,7 +294,8 @@ def dot_cells(
     dots = (
         aimed.join(b, ["k", "j"])
         .groupBy("i", "j")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("value"))
+        .agg(*product_sum("ta", "ma", "tb", "mb"))
+        .select("i", "j", product_value())
     )
     return targets.join(dots, ["i", "j"], "left").select(
         "i", "j", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
