@@ -130,18 +130,23 @@ def _has(mask: str, bits: int) -> "F.Column":
 
 
 def _pair_flags(ma: str, mb: str) -> dict:
-    """Per pair of groups: whether some product is NaN, +Infinity, -Infinity, non-null."""
+    """Per pair of groups: whether some product is NaN, +Infinity, -Infinity, non-null.
+
+    The infinity and NaN tests sit behind one check for any special class,
+    and ``&`` short-circuits, so all-finite pairs pay for a single test.
+    """
+    special = _has(ma, _PINF | _NINF | _NAN) | _has(mb, _PINF | _NINF | _NAN)
     inf_a, inf_b = _has(ma, _PINF | _NINF), _has(mb, _PINF | _NINF)
-    nan = (
+    nan = special & (
         _has(ma, _NAN) | _has(mb, _NAN)
         | (inf_a & _has(mb, _ZERO)) | (_has(ma, _ZERO) & inf_b)
     )
     pos_b, neg_b = _has(mb, _POS | _PINF), _has(mb, _NEG | _NINF)
-    pinf = (
+    pinf = special & (
         (_has(ma, _PINF) & pos_b) | (_has(ma, _NINF) & neg_b)
         | (_has(ma, _POS) & _has(mb, _PINF)) | (_has(ma, _NEG) & _has(mb, _NINF))
     )
-    ninf = (
+    ninf = special & (
         (_has(ma, _PINF) & neg_b) | (_has(ma, _NINF) & pos_b)
         | (_has(ma, _POS) & _has(mb, _NINF)) | (_has(ma, _NEG) & _has(mb, _PINF))
     )
