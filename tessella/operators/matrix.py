@@ -201,6 +201,38 @@ def _right_by_inner(n: DataFrame) -> DataFrame:
     )
 
 
+def product_parts(
+    m: DataFrame,
+    n: DataFrame,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Per reached cell, the mergeable aggregates of ``M x N``:
+    ``(i, j, _finite, _nan, _pinf, _ninf, _nonnull)``.
+
+    Parts of the product computed from disjoint pieces of M or N (for example
+    the increments of a stream) merge with :func:`merge_parts`; the cell
+    values come from :func:`finish_parts`.
+    """
+    a = _left_by_inner(m)
+    b = _right_by_inner(n)
+    pairs = balanced_join(a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys)
+    return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb"))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Combine product parts of the same cells (a union of :func:`product_parts`)."""
+    return parts.groupBy("i", "j").agg(
+        F.sum("_finite").alias("_finite"),
+        *[F.bool_or(c).alias(c) for c in ("_nan", "_pinf", "_ninf", "_nonnull")],
+    )
+
+
+def finish_parts(parts: DataFrame) -> DataFrame:
+    """Cell values ``(i, j, value)`` from merged product parts."""
+    return parts.select("i", "j", product_value())
+
+
 def multiply(
     m: DataFrame,
     n: DataFrame,
@@ -213,12 +245,7 @@ def multiply(
     and an N entry ``(k, j, b)``. Zero sums are kept; cells no pair reaches are
     absent; inner indices on one side only contribute nothing.
     """
-    a = _left_by_inner(m)
-    b = _right_by_inner(n)
-    pairs = balanced_join(a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys)
-    return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb")).select(
-        "i", "j", product_value()
-    )
+    return finish_parts(product_parts(m, n, pairs_per_task, max_hot_keys))
 
 
 def partial_products(
