@@ -11,23 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessella.operators.blocks import multiply_blocked
 from tessella.operators.matrix import multiply
 from tessella.session import fresh_folder
 from tessella.sources.sinks import stage
 
 
-def square(m: DataFrame, **join_options) -> DataFrame:
-    """``M x M`` as a sparse product, staged in the shared folder."""
+def square(m: DataFrame, dense: bool = False) -> DataFrame:
+    """``M x M``, staged in the shared folder; ``dense`` multiplies dense blocks."""
     spark = m.sparkSession
-    return stage(multiply(m, m, **join_options), fresh_folder(spark, "matrix-square"))
+    product = multiply_blocked(m, m) if dense else multiply(m, m)
+    return stage(product, fresh_folder(spark, "matrix-square"))
 
 
-def power_of_two(m: DataFrame, exponent_log2: int, **join_options) -> DataFrame:
-    """``M`` raised to ``2 ** exponent_log2`` by repeated squaring."""
+def power_of_two(m: DataFrame, exponent_log2: int, dense: bool = False) -> DataFrame:
+    """``M`` raised to ``2 ** exponent_log2`` by repeated squaring.
+
+    Powers fill in quickly, so for matrices that are already mostly full
+    ``dense`` switches to the block-dense product.
+    """
     spark = m.sparkSession
     result = stage(m, fresh_folder(spark, "matrix-power"))
     for _ in range(exponent_log2):
-        result = square(result, **join_options)
+        result = square(result, dense)
     return result
 
 

@@ -137,8 +137,9 @@ def _pair_flags(ma: str, mb: str) -> dict:
     """
     special = _has(ma, _PINF | _NINF | _NAN) | _has(mb, _PINF | _NINF | _NAN)
     inf_a, inf_b = _has(ma, _PINF | _NINF), _has(mb, _PINF | _NINF)
+    # A NaN only reaches a product when the other side holds a non-null value.
     nan = special & (
-        _has(ma, _NAN) | _has(mb, _NAN)
+        (_has(ma, _NAN) & (F.col(mb) != 0)) | (_has(mb, _NAN) & (F.col(ma) != 0))
         | (inf_a & _has(mb, _ZERO)) | (_has(ma, _ZERO) & inf_b)
     )
     pos_b, neg_b = _has(mb, _POS | _PINF), _has(mb, _NEG | _NINF)
@@ -216,7 +217,13 @@ def product_parts(
     """
     a = _left_by_inner(m)
     b = _right_by_inner(n)
-    pairs = balanced_join(a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys)
+    # Pair counts per inner index come from the raw key columns: one cheap
+    # partial count, no second pass over the per-coordinate sums.
+    left_keys = m.where(F.col("i").isNotNull()).select(F.col("j").alias("k"))
+    right_keys = n.where(F.col("j").isNotNull()).select(F.col("i").alias("k"))
+    pairs = balanced_join(
+        a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys, count_rows=(left_keys, right_keys)
+    )
     return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb"))
 
 

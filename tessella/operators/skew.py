@@ -92,15 +92,19 @@ def balanced_join(
     right_spread: Sequence[str],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    count_rows: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads high fan-out keys over several tasks.
 
     ``left_spread`` / ``right_spread`` name columns that vary within a key on
     each side; their hash assigns a row to a salt when that side is divided.
-    The result has the columns of both sides (the key once), exactly as
-    ``left.join(right, key)``.
+    ``count_rows`` optionally gives cheaper frames (holding the key column)
+    whose per-key counts bound each side's counts, such as the raw rows
+    behind an aggregated side. The result has the columns of both sides (the
+    key once), exactly as ``left.join(right, key)``.
     """
-    hot = F.broadcast(hot_keys(left, right, key, pairs_per_task, max_hot_keys))
+    counted_left, counted_right = count_rows or (left, right)
+    hot = F.broadcast(hot_keys(counted_left, counted_right, key, pairs_per_task, max_hot_keys))
     salted_left = left.join(hot, key, "left").withColumn(
         _SALT, F.explode(_salts(left_spread, F.col(_SPLIT_LEFT)))
     ).drop(_SPLITS, _SPLIT_LEFT)

@@ -44,9 +44,13 @@ FROM h x JOIN h y ON x.j = y.i GROUP BY x.i, y.j
 
 
 def gram_matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``G^4`` for ``G = N^T x N`` (nulls as zero), by squaring twice."""
+    """``G^4`` for ``G = N^T x N`` (nulls as zero), by squaring twice.
+
+    A Gram matrix over a bounded set of columns is close to full, so the
+    squares are computed on dense blocks.
+    """
     g = mx.gram(right_matrix(spark, tables_dir), nulls_as_zero=True)
-    return linalg.power_of_two(g, POWER_LOG2)
+    return linalg.power_of_two(g, POWER_LOG2, dense=True)
 
 
 def gram_power_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,3 +232,29 @@ def test_inner_index_profile_counts_both_sides(spark):
 def test_self_product(spark):
     m = mx.from_entries(spark, [(0, 1, 2.0), (1, 0, 3.0)])
     assert cells(mx.multiply(m, m)) == {(0, 0): 6.0, (1, 1): 6.0}
+
+
+def test_nan_meeting_only_nulls_leaves_the_cell_finite(spark):
+    schema = "i bigint, j bigint, value double"
+    m = spark.createDataFrame([(0, 0, float("nan")), (0, 1, 1.0)], schema)
+    n = spark.createDataFrame([(0, 5, None), (1, 5, 2.0)], schema)
+    assert cells(mx.multiply(m, n)) == {(0, 5): 2.0}
+
+
+@pytest.mark.parametrize("block", [2, 3, 128])
+def test_block_product_equals_sparse_product(spark, block):
+    from tessella.operators.blocks import multiply_blocked
+
+    rng = random.Random(block)
+    schema = "i bigint, j bigint, value double"
+    specials = [float("inf"), float("-inf"), float("nan"), None, 0.0, -0.0]
+    m_rows = [(rng.randrange(-3, 7), rng.randrange(6), rng.choice(specials + [1.5, -2.0, 3.0] * 6)) for _ in range(40)]
+    n_rows = [(rng.randrange(6), rng.randrange(-2, 5), rng.choice(specials + [0.5, -1.0, 4.0] * 6)) for _ in range(35)]
+    m = spark.createDataFrame(m_rows, schema)
+    n = spark.createDataFrame(n_rows, schema)
+    got = cells(multiply_blocked(m, n, block))
+    want = pairwise(m_rows, n_rows)
+    assert got.keys() == want.keys()
+    for key in want:
+        assert same(got[key], want[key]), (key, got[key], want[key])
+    assert cells(mx.multiply(m, n)).keys() == want.keys()
