@@ -32,7 +32,9 @@ DEFAULT_BLOCK = 128
 PARTS_SCHEMA = (
     "i bigint, j bigint, _finite double, _nan boolean, _pinf boolean, _ninf boolean, _nonnull boolean"
 )
-_POS, _NEG, _ZERO, _PINF, _NINF, _NAN = mx._POS, mx._NEG, mx._ZERO, mx._PINF, mx._NINF, mx._NAN
+_POS, _NEG, _ZERO, _PINF, _NINF, _NAN = (
+    mx.POSITIVE, mx.NEGATIVE, mx.ZERO, mx.PLUS_INFINITY, mx.MINUS_INFINITY, mx.NAN
+)
 
 # The block kernel runs in Python workers. Its module is shipped by value, so
 # executors need NumPy and pandas but not this package on their path.
@@ -122,8 +124,8 @@ def _block_parts(block: int):
 
 def product_parts_blocked(m: DataFrame, n: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Mergeable parts of ``M x N`` computed block by block (see the module notes)."""
-    a = _blocked(mx._left_by_inner(m), "i", "k", "ta", "ma", block, ("bi", "bk", "a"))
-    b = _blocked(mx._right_by_inner(n), "k", "j", "tb", "mb", block, ("bk", "bj", "b"))
+    a = _blocked(mx.left_coordinate_sums(m), "i", "k", "ta", "ma", block, ("bi", "bk", "a"))
+    b = _blocked(mx.right_coordinate_sums(n), "k", "j", "tb", "mb", block, ("bk", "bj", "b"))
     pairs = a.join(b, "bk")
     # One block pair per task step is already up to block**2 entries per side.
     pairs = pairs.repartition("bi", "bj")

@@ -98,10 +98,11 @@ def replicate(m: DataFrame, copies: int, name: str = "k") -> DataFrame:
 # sum of its partners is not the sum of the products (inf * (2 + -3) is -inf,
 # inf * 2 + inf * -3 is NaN), so the classes present on each side decide the
 # non-finite outcome while the finite sums give the rest.
-_POS, _NEG, _ZERO, _PINF, _NINF, _NAN = 1, 2, 4, 8, 16, 32
+POSITIVE, NEGATIVE, ZERO, PLUS_INFINITY, MINUS_INFINITY, NAN = 1, 2, 4, 8, 16, 32
+_POS, _NEG, _ZERO, _PINF, _NINF, _NAN = POSITIVE, NEGATIVE, ZERO, PLUS_INFINITY, MINUS_INFINITY, NAN
 
 
-def _value_class(value) -> "F.Column":
+def value_class(value) -> "F.Column":
     return (
         F.when(value.isNull(), F.lit(0))
         .when(F.isnan(value), F.lit(_NAN))
@@ -113,7 +114,7 @@ def _value_class(value) -> "F.Column":
     )
 
 
-def _finite(value) -> "F.Column":
+def finite_value(value) -> "F.Column":
     return F.when(
         ~F.isnan(value) & (F.abs(value) != float("inf")), value
     )
@@ -122,7 +123,7 @@ def _finite(value) -> "F.Column":
 def _summary(value: str, total: str, classes: str) -> list:
     """Aggregates of one side's group: sum of finite values and the classes present."""
     v = F.col(value)
-    return [F.sum(_finite(v)).alias(total), F.bit_or(_value_class(v)).alias(classes)]
+    return [F.sum(finite_value(v)).alias(total), F.bit_or(value_class(v)).alias(classes)]
 
 
 def _has(mask: str, bits: int) -> "F.Column":
@@ -184,7 +185,7 @@ def product_value(name: str = "value") -> "F.Column":
     )
 
 
-def _left_by_inner(m: DataFrame) -> DataFrame:
+def left_coordinate_sums(m: DataFrame) -> DataFrame:
     """M's entries as ``(i, k, ta, ma)``: copies of a coordinate summarised."""
     return (
         m.where(F.col("i").isNotNull() & F.col("j").isNotNull())
@@ -193,7 +194,7 @@ def _left_by_inner(m: DataFrame) -> DataFrame:
     )
 
 
-def _right_by_inner(n: DataFrame) -> DataFrame:
+def right_coordinate_sums(n: DataFrame) -> DataFrame:
     """N's entries as ``(k, j, tb, mb)``: copies of a coordinate summarised."""
     return (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
@@ -215,8 +216,8 @@ def product_parts(
     the increments of a stream) merge with :func:`merge_parts`; the cell
     values come from :func:`finish_parts`.
     """
-    a = _left_by_inner(m)
-    b = _right_by_inner(n)
+    a = left_coordinate_sums(m)
+    b = right_coordinate_sums(n)
     # Pair counts per inner index come from the raw key columns: one cheap
     # partial count, no second pass over the per-coordinate sums.
     left_keys = m.where(F.col("i").isNotNull()).select(F.col("j").alias("k"))
@@ -293,7 +294,7 @@ def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     instead of one per pair. A row exists when it has at least one pair; its
     value is null when every product in it is null.
     """
-    a = _left_by_inner(m)
+    a = left_coordinate_sums(m)
     row_sums = (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i").alias("k"))
@@ -327,8 +328,8 @@ def dot_cells(
     targets = cells.select("i", "j").where(
         F.col("i").isNotNull() & F.col("j").isNotNull()
     ).distinct()
-    a = _left_by_inner(m)
-    b = _right_by_inner(n)
+    a = left_coordinate_sums(m)
+    b = right_coordinate_sums(n)
     aimed = balanced_join(a, targets, "i", ["k"], ["j"], pairs_per_task, max_hot_keys)
     dots = (
         aimed.join(b, ["k", "j"])

@@ -24,7 +24,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "matrix_lines").select("path", "line_no", "line", "landed_at")
 
 
-# --- the parsing rule in DuckDB SQL, for the reference statements below -------------
+# --- the parsing rule in DuckDB SQL, for the SQL statements of results below ------
 
 _FIELD_SQL = "trim(string_split(line, ',')[{n}], ' ' || chr(9) || chr(13))"
 _LONG_SQL = "CASE WHEN regexp_matches({f}, '^[+-]?[0-9]+$') THEN TRY_CAST({f} AS BIGINT) END"

@@ -171,13 +171,13 @@ def product_against(left_entries: DataFrame, n: DataFrame) -> DataFrame:
     N is summarised per coordinate once; each arriving M entry joins N's row
     of its inner index, and the per-cell aggregates are kept in state.
     """
-    b = mx._right_by_inner(n)
+    b = mx.right_coordinate_sums(n)
     v = F.col("value")
     a = left_entries.where(F.col("i").isNotNull() & F.col("j").isNotNull()).select(
         "i",
         F.col("j").alias("k"),
-        mx._finite(v).alias("ta"),
-        mx._value_class(v).alias("ma"),
+        mx.finite_value(v).alias("ta"),
+        mx.value_class(v).alias("ma"),
     )
     return (
         a.join(b, "k")
