@@ -37,7 +37,7 @@ def power_of_two(m: DataFrame, exponent_log2: int, dense: bool = False) -> DataF
     return result
 
 
-def power_iteration(g: DataFrame, size: int, steps: int) -> DataFrame:
+def power_iteration(g: DataFrame, size: int, steps: int, stage_every: int = 5) -> DataFrame:
     """Dominant direction of a square matrix over indices ``0 .. size-1``.
 
     Starts from the all-ones vector and repeats ``steps`` times ``y = G x``
@@ -45,7 +45,9 @@ def power_iteration(g: DataFrame, size: int, steps: int) -> DataFrame:
     ||y||``; stops early with ``x = y`` if ``y`` is all zero. Returns ``(j,
     value)`` for every index. The vector has exactly ``size`` rows, so it is
     broadcast to the tasks that scan G; only the norm, one number per step,
-    reaches the driver.
+    reaches the driver. Each step's vector is cached, and every
+    ``stage_every`` steps it is staged in the shared folder, which bounds the
+    lineage a lost executor would have to recompute.
     """
     spark = g.sparkSession
     inside = F.col("i").between(0, size - 1) & F.col("j").between(0, size - 1)
@@ -55,19 +57,27 @@ def power_iteration(g: DataFrame, size: int, steps: int) -> DataFrame:
     )
     indices = spark.range(size).select(F.col("id").alias("p"))
     x = indices.select("p", F.lit(1.0).alias("x"))
-    for _ in range(steps):
-        gx = (
+    cached = []
+    for step in range(steps):
+        # Indices without a row in G get y = 0; they add nothing to the norm
+        # or to the next product, so the vector is padded only at the end.
+        y = (
             g.join(F.broadcast(x), g["j"] == x["p"])
             .groupBy(g["i"].alias("p"))
             .agg(F.sum(F.col("value") * F.col("x")).alias("y"))
         )
-        y = indices.join(F.broadcast(gx), "p", "left").select(
-            "p", F.coalesce("y", F.lit(0.0)).alias("y")
-        )
-        y = stage(y, fresh_folder(spark, "iteration-vector"))
+        if (step + 1) % stage_every == 0:
+            y = stage(y, fresh_folder(spark, "iteration-vector"))
+            for done in cached:
+                done.unpersist()
+            cached = []
+        else:
+            y = y.persist()
+            cached.append(y)
         norm = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y")))).first()[0]
         if not norm:
             x = y.select("p", F.col("y").alias("x"))
             break
         x = y.select("p", (F.col("y") / F.lit(norm)).alias("x"))
-    return x.select(F.col("p").alias("j"), F.col("x").alias("value"))
+    padded = indices.join(F.broadcast(x), "p", "left")
+    return padded.select(F.col("p").alias("j"), F.coalesce("x", F.lit(0.0)).alias("value"))

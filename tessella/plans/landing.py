@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessella.operators import matrix as mx
 from tessella.session import fresh_folder
 from tessella.sources import landed as ld
-from tessella.sources.sinks import write_matrix
+from tessella.sources.sinks import stage, write_matrix
 from tessella.sources.tables import load_table
 from tessella.plans.products import read_matrix_output
 
@@ -24,6 +24,11 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "matrix_lines").select("path", "line_no", "line", "landed_at")
 
 
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    """Validated lines feed several outputs; stage them once instead of re-parsing per output."""
+    return stage(df, fresh_folder(df.sparkSession, name))
+
+
 # --- the parsing rule in DuckDB SQL, for the SQL statements of results below ------
 
 _FIELD_SQL = "trim(string_split(line, ',')[{n}], ' ' || chr(9) || chr(13))"
@@ -65,7 +70,7 @@ def validate_job(landed: DataFrame, quarantine_path: str) -> DataFrame:
     """Every distinct line flagged well-formed or not, with its fields when it is;
     malformed lines are written with path, line number and raw text to
     ``quarantine_path``."""
-    checked = ld.validate(landed)
+    checked = _staged(ld.validate(landed), "validated-lines")
     ld.quarantine(checked).write.mode("errorifexists").parquet(quarantine_path)
     return checked.select("path", "line_no", "landed_at", "ok", "i", "j", "value")
 
@@ -116,7 +121,7 @@ def load_tables_job(landed: DataFrame, out_path: str) -> DataFrame:
     ``matrix=n`` is N) and ``<out_path>/quarantine`` with the malformed lines.
     Refuses existing tables. Returns the entries read back.
     """
-    checked = ld.validate(ld.latest_deliveries(landed))
+    checked = _staged(ld.validate(ld.latest_deliveries(landed)), "validated-lines")
     entries = ld.typed_entries(checked)
     entries.write.mode("errorifexists").partitionBy("matrix").parquet(f"{out_path}/entries")
     ld.quarantine(checked).write.mode("errorifexists").parquet(f"{out_path}/quarantine")
@@ -148,7 +153,7 @@ def merge_deliveries(
     incoming = landed.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
     winners = versions.unionByName(incoming).groupBy("path").agg(F.max("landed_at").alias("landed_at"))
     from_incoming = winners.join(incoming, ["path", "landed_at"], "left_semi")
-    checked = ld.validate(landed)
+    checked = _staged(ld.validate(landed), "validated-lines")
     fresh = (
         checked.join(from_incoming, ["path", "landed_at"], "left_semi")
         .where(F.col("ok"))
@@ -211,7 +216,7 @@ def text_files_product_job(landed: DataFrame, out_path: str, rejected_path: str)
     partitioned, so part files follow each other in order). Returns the
     cells read back.
     """
-    checked = ld.validate(ld.latest_deliveries(landed))
+    checked = _staged(ld.validate(ld.latest_deliveries(landed)), "validated-lines")
     accepted, rejected = ld.accepted_only(checked)
     rejected.write.mode("errorifexists").parquet(rejected_path)
     m, n = ld.split_matrices(ld.typed_entries(accepted))
@@ -239,7 +244,9 @@ def lenient_script_job(landed: DataFrame, out_path: str) -> DataFrame:
     """Lenient whole-file product of the latest deliveries: bad fields load as
     null, entries with a null index take no part, null values are skipped.
     Writes ``i,j,value`` lines ascending by ``(i, j)``; returns the cells read back."""
-    loaded = ld.lenient(ld.latest_deliveries(landed)).withColumn("matrix", ld.matrix_name())
+    loaded = _staged(
+        ld.lenient(ld.latest_deliveries(landed)).withColumn("matrix", ld.matrix_name()), "lenient-lines"
+    )
     m, n = ld.split_matrices(loaded)
     cells = mx.multiply(m, n).orderBy("i", "j")
     write_matrix(cells, out_path)
