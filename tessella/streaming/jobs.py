@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tessella.operators import matrix as mx
 from tessella.operators import relational as rel
 from tessella.sources import landed as ld
+from tessella.sources.sinks import stage
 from tessella.streaming.epochs import EpochTable
 
 # State of streaming aggregations lives in RocksDB, so it may exceed executor memory.
@@ -168,10 +169,11 @@ def run_employee_join(
 def product_against(left_entries: DataFrame, n: DataFrame) -> DataFrame:
     """Streaming ``M x N`` for a stream of M's entries and a static N.
 
-    N is summarised per coordinate once; each arriving M entry joins N's row
-    of its inner index, and the per-cell aggregates are kept in state.
+    ``n`` is expected as N's per-coordinate sums (see
+    :func:`run_product_against`); each arriving M entry joins N's row of its
+    inner index, and the per-cell aggregates are kept in state.
     """
-    b = mx.right_coordinate_sums(n)
+    b = n
     v = F.col("value")
     a = left_entries.where(F.col("i").isNotNull() & F.col("j").isNotNull()).select(
         "i",
@@ -188,8 +190,15 @@ def product_against(left_entries: DataFrame, n: DataFrame) -> DataFrame:
 
 
 def run_product_against(left_entries: DataFrame, n: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    """Keep ``M x N`` current in ``table_path`` as M's entries arrive.
+
+    A stream-static join re-reads its static side on every trigger, so N's
+    per-coordinate sums are staged once per run next to the table and each
+    trigger scans that summary instead of re-aggregating N.
+    """
     table = EpochTable(left_entries.sparkSession, table_path)
-    run_batches(product_against(left_entries, n), _updates_to(table), checkpoint, "update")
+    summary = stage(mx.right_coordinate_sums(n), f"{table_path}/right_summary/run-{uuid.uuid4().hex}")
+    run_batches(product_against(left_entries, summary), _updates_to(table), checkpoint, "update")
     return table.latest(["i", "j"])
 
 
@@ -258,6 +267,9 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
         d_m, d_n = ld.split_matrices(new_entries)
         if entries.exists():
             m_old, n_old = ld.split_matrices(entries.rows(before_epoch=epoch_id))
+            # Earlier entries matter only where they meet this batch's inner indices.
+            n_old = n_old.join(d_m.select(F.col("j").alias("i")).distinct(), "i", "left_semi")
+            m_old = m_old.join(d_n.select(F.col("i").alias("j")).distinct(), "j", "left_semi")
             increment = mx.product_parts(d_m, n_old.unionByName(d_n)).unionByName(
                 mx.product_parts(m_old, d_n)
             )
