@@ -330,7 +330,10 @@ def dot_cells(
     ).distinct()
     a = left_coordinate_sums(m)
     b = right_coordinate_sums(n)
-    aimed = balanced_join(a, targets, "i", ["k"], ["j"], pairs_per_task, max_hot_keys)
+    aimed = balanced_join(
+        a, targets, "i", ["k"], ["j"], pairs_per_task, max_hot_keys,
+        count_rows=(m.select("i"), targets.select("i")),
+    )
     dots = (
         aimed.join(b, ["k", "j"])
         .groupBy("i", "j")
