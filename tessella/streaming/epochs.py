@@ -14,6 +14,11 @@ Two views of the table:
 * :meth:`EpochTable.latest` per key, the row of the newest epoch (update
   outputs of streaming aggregations: each epoch carries the new state of the
   keys it changed).
+
+A long-running update table is compacted with :meth:`EpochTable.compact`:
+the newest row per key over all epochs before a given one is written as a
+committed snapshot, and :meth:`EpochTable.latest` starts from the newest
+snapshot instead of re-reading every epoch since the stream began.
 """
 
 from __future__ import annotations
@@ -66,14 +71,55 @@ class EpochTable:
             data = data.where(F.col("epoch") < before_epoch)
         return data.join(chosen, ["epoch", "run"], "left_semi").drop("run")
 
-    def latest(self, keys: list[str]) -> DataFrame:
+    def _newest_snapshot(self, before_epoch: int | None = None) -> tuple[int, DataFrame] | None:
+        """The committed snapshot covering the most epochs (below ``before_epoch``)."""
+        try:
+            commits = self.spark.read.option("recursiveFileLookup", "true").parquet(
+                f"{self.path}/snapshot_commits"
+            )
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        if before_epoch is not None:
+            commits = commits.where(F.col("upto") < before_epoch)
+        chosen = commits.groupBy("upto").agg(F.min("run").alias("run")).orderBy(F.col("upto").desc()).first()
+        if chosen is None:
+            return None
+        upto, run = chosen["upto"], chosen["run"]
+        return upto, self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}/run={run}")
+
+    def latest(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
         """Per key (nulls form one key), the row written by the newest epoch."""
-        committed = self.rows()
+        return self.latest_with_epoch(keys, before_epoch).drop("epoch")
+
+    def latest_with_epoch(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
+        """As :meth:`latest`, keeping the ``epoch`` that wrote each row."""
+        committed = self.rows(before_epoch)
+        snapshot = self._newest_snapshot(before_epoch)
+        if snapshot is not None:
+            upto, base = snapshot
+            committed = base.unionByName(committed.where(F.col("epoch") > upto))
         values = [c for c in committed.columns if c not in keys and c != "epoch"]
         newest = committed.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
+            F.max_by(F.struct(*values, F.col("epoch")), F.col("epoch")).alias("_row")
+        )
+        return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + ["epoch"]])
+
+    def compact(self, keys: list[str], before_epoch: int, run: str | None = None) -> None:
+        """Snapshot the newest row per key over the committed epochs before ``before_epoch``.
+
+        The snapshot keeps each row's epoch, so later epochs still win over
+        it; writing it again after a replay only adds an equal snapshot.
+        """
+        run = run or f"r{uuid.uuid4().hex}"
+        upto = before_epoch - 1
+        current = self.latest_with_epoch(keys, before_epoch)
+        current.write.mode("errorifexists").parquet(f"{self.path}/snapshots/upto={upto}/run={run}")
+        marker = self.spark.range(1).select(F.lit(upto).alias("upto"), F.lit(run).alias("run"))
+        marker.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.path}/snapshot_commits/{upto:012d}-{run}"
         )
-        return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def exists(self) -> bool:
         """Whether any epoch has been committed yet."""

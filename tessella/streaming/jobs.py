@@ -68,8 +68,16 @@ def run_batches(
     query.awaitTermination()
 
 
-def _updates_to(table: EpochTable) -> Callable[[DataFrame, int], None]:
+# Update tables are compacted into a snapshot every this many epochs.
+COMPACT_EVERY = 50
+
+
+def _updates_to(table: EpochTable, keys: list[str], compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """Batch function writing an update-mode epoch, compacting the table now and then."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id > 0 and epoch_id % compact_every == 0:
+            table.compact(keys, before_epoch=epoch_id)
         table.write(batch, epoch_id)
 
     return write
@@ -90,7 +98,7 @@ def cell_sums(entries: DataFrame) -> DataFrame:
 def run_cell_sums(entries: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep per-cell sums current in ``table_path``; returns the current table."""
     table = EpochTable(entries.sparkSession, table_path)
-    run_batches(cell_sums(entries), _updates_to(table), checkpoint, "update")
+    run_batches(cell_sums(entries), _updates_to(table, ["i", "j"]), checkpoint, "update")
     return table.latest(["i", "j"])
 
 
@@ -101,7 +109,7 @@ def running_mean(measurements: DataFrame) -> DataFrame:
 
 def run_running_mean(measurements: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     table = EpochTable(measurements.sparkSession, table_path)
-    run_batches(running_mean(measurements), _updates_to(table), checkpoint, "update")
+    run_batches(running_mean(measurements), _updates_to(table, ["k"]), checkpoint, "update")
     return table.latest(["k"])
 
 
@@ -132,7 +140,9 @@ def run_windowed_mean(
     measurements: DataFrame, table_path: str, checkpoint: str, window: str = "1 hour", lateness: str = "1 hour"
 ) -> DataFrame:
     table = EpochTable(measurements.sparkSession, table_path)
-    run_batches(windowed_mean(measurements, window, lateness), _updates_to(table), checkpoint, "update")
+    run_batches(
+        windowed_mean(measurements, window, lateness), _updates_to(table, ["k", "window_start"]), checkpoint, "update"
+    )
     return table.latest(["k", "window_start"])
 
 
@@ -198,7 +208,7 @@ def run_product_against(left_entries: DataFrame, n: DataFrame, table_path: str,
     """
     table = EpochTable(left_entries.sparkSession, table_path)
     summary = stage(mx.right_coordinate_sums(n), f"{table_path}/right_summary/run-{uuid.uuid4().hex}")
-    run_batches(product_against(left_entries, summary), _updates_to(table), checkpoint, "update")
+    run_batches(product_against(left_entries, summary), _updates_to(table, ["i", "j"]), checkpoint, "update")
     return table.latest(["i", "j"])
 
 

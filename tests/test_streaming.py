@@ -84,3 +84,27 @@ def test_windowed_mean_drops_rows_behind_the_watermark(spark, scratch):
     means = {r["window_start"]: (r["mean"], r["cnt"]) for r in got.collect()}
     assert means[base] == (2.0, 2)
     assert means[base + datetime.timedelta(hours=5)] == (5.0, 1)
+
+
+def test_compacted_epoch_table_reads_the_same(spark, scratch):
+    table = EpochTable(spark, f"{scratch}/t")
+    schema = "k int, v double"
+    table.write(spark.createDataFrame([(1, 1.0), (2, 2.0), (None, 0.5)], schema), 0)
+    table.write(spark.createDataFrame([(1, 10.0)], schema), 1)
+    before = sorted(map(tuple, table.latest(["k"]).collect()), key=repr)
+    table.compact(["k"], before_epoch=2)
+    table.compact(["k"], before_epoch=2)  # again, as after a replay
+    table.write(spark.createDataFrame([(2, 20.0)], schema), 2)
+    after = sorted(map(tuple, table.latest(["k"]).collect()), key=repr)
+    assert before == sorted([(1, 10.0), (2, 2.0), (None, 0.5)], key=repr)
+    assert after == sorted([(1, 10.0), (2, 20.0), (None, 0.5)], key=repr)
+
+
+def test_streaming_aggregate_with_compaction_every_epoch(spark, scratch):
+    source = f"{scratch}/source"
+    for n, rows in enumerate([[(0, 0, 1.0)], [(0, 0, 2.0), (1, 1, 5.0)], [(1, 1, 1.0)]]):
+        land(spark, source, f"f{n}", rows, ENTRY_SCHEMA)
+    stream = jobs.parquet_stream(spark, f"{source}/*", schema=ENTRY_SCHEMA, max_files_per_trigger=1)
+    table = EpochTable(spark, f"{scratch}/table")
+    jobs.run_batches(jobs.cell_sums(stream), jobs._updates_to(table, ["i", "j"], 1), f"{scratch}/ck", "update")
+    assert {(r["i"], r["j"]): r["value"] for r in table.latest(["i", "j"]).collect()} == {(0, 0): 3.0, (1, 1): 6.0}
