@@ -1,8 +1,8 @@
 """Jobs over the two coordinate matrices: M (``left_cells``) and N (``right_cells``).
 
 Each job takes the session and the folder holding the tables and returns a
-DataFrame. Jobs that also write files take their output folders as
-arguments; the ``*_query`` wrappers pick fresh folders in the shared folder.
+DataFrame. The file-writing steps take their output folders as arguments;
+the jobs over a tables folder pick fresh folders in the shared folder.
 The ``*_SQL`` constants state the same results in plain SQL over the tables
 (DuckDB dialect) and serve as independent checks of the Spark plans.
 """
@@ -16,7 +16,6 @@ from tessella.operators import matrix as mx
 from tessella.session import fresh_folder
 from tessella.sources.sinks import write_lines, write_matrix
 from tessella.sources.tables import left_matrix, register, right_matrix
-from tessella.sources.text import parse_matrix, read_lines
 from tessella.functions.format import matrix_line
 
 # Shape of the bounds filter job.
@@ -34,11 +33,19 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def read_matrix_output(spark: SparkSession, path: str) -> DataFrame:
-    """Entries read back from ``i,j,value`` or ``i,j,<TAB>value`` lines we wrote.
+    """Entries read back from ``i,j,value`` or ``i,j,<TAB>value`` lines this library wrote.
 
-    An empty value field is a null value; a line without both indices fails.
+    The layout is known, so fields are cast directly (a cast trims the tab);
+    an empty value field is a null value, and a line without both indices
+    fails the job.
     """
-    parsed = parse_matrix(read_lines(spark, path), "null")
+    fields = F.split(F.col("value"), ",", -1)
+    parsed = spark.read.text(path).select(
+        F.get(fields, 0).try_cast("bigint").alias("i"),
+        F.get(fields, 1).try_cast("bigint").alias("j"),
+        F.get(fields, 2).try_cast("double").alias("value"),
+        F.col("value").alias("line"),
+    )
     guard = F.when(
         F.col("i").isNull() | F.col("j").isNull(),
         F.raise_error(F.concat(F.lit("bad output line: "), F.col("line"))),
