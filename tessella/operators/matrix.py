@@ -205,23 +205,28 @@ def right_coordinate_sums(n: DataFrame) -> DataFrame:
 
 def product_parts(
     m: DataFrame,
-    n: DataFrame,
+    n: DataFrame | None,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    right_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Per reached cell, the mergeable aggregates of ``M x N``:
     ``(i, j, _finite, _nan, _pinf, _ninf, _nonnull)``.
 
     Parts of the product computed from disjoint pieces of M or N (for example
     the increments of a stream) merge with :func:`merge_parts`; the cell
-    values come from :func:`finish_parts`.
+    values come from :func:`finish_parts`. ``right_sums`` may give N's
+    per-coordinate sums (:func:`right_coordinate_sums`) computed beforehand,
+    in place of ``n``.
     """
     a = left_coordinate_sums(m)
-    b = right_coordinate_sums(n)
+    b = right_sums if right_sums is not None else right_coordinate_sums(n)
     # Pair counts per inner index come from the raw key columns: one cheap
     # partial count, no second pass over the per-coordinate sums.
     left_keys = m.where(F.col("i").isNotNull()).select(F.col("j").alias("k"))
-    right_keys = n.where(F.col("j").isNotNull()).select(F.col("i").alias("k"))
+    right_keys = (
+        n.where(F.col("j").isNotNull()).select(F.col("i").alias("k")) if right_sums is None else b.select("k")
+    )
     pairs = balanced_join(
         a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys, count_rows=(left_keys, right_keys)
     )

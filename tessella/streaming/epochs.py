@@ -15,21 +15,47 @@ Two views of the table:
   outputs of streaming aggregations: each epoch carries the new state of the
   keys it changed).
 
-A long-running update table is compacted with :meth:`EpochTable.compact`:
-the newest row per key over all epochs before a given one is written as a
-committed snapshot, and :meth:`EpochTable.latest` starts from the newest
-snapshot instead of re-reading every epoch since the stream began.
+A long-running table is compacted with :meth:`EpochTable.compact`: its
+current form over all epochs before a given one (the newest row per key, or
+the merge of mergeable parts) is written as a committed snapshot, and reads
+start from the newest snapshot instead of every epoch since the stream began.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def newest_per_key(keys: list[str]) -> Combine:
+    """Combine keeping, per key, the row of the newest epoch (update outputs)."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != "epoch"]
+        newest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values, F.col("epoch")), F.col("epoch")).alias("_row")
+        )
+        return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + ["epoch"]])
+
+    return combine
+
+
+def merged_by(merge: Callable[[DataFrame], DataFrame]) -> Combine:
+    """Combine for tables of mergeable parts: ``merge`` folds parts of the same key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return merge(rows.drop("epoch")).withColumn("epoch", F.lit(0))
+
+    return combine
+
+
 class EpochTable:
     """A folder of per-epoch outputs; see the module documentation."""
 
@@ -89,32 +115,33 @@ class EpochTable:
         upto, run = chosen["upto"], chosen["run"]
         return upto, self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}/run={run}")
 
-    def latest(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
-        """Per key (nulls form one key), the row written by the newest epoch."""
-        return self.latest_with_epoch(keys, before_epoch).drop("epoch")
+    def view(self, combine: Combine, before_epoch: int | None = None) -> DataFrame:
+        """``combine`` applied to the newest snapshot plus the committed epochs after it.
 
-    def latest_with_epoch(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
-        """As :meth:`latest`, keeping the ``epoch`` that wrote each row."""
+        ``combine`` maps rows carrying an ``epoch`` column to the table's
+        current form, also carrying ``epoch``; it must give the same result
+        when part of its input has already been combined (as a snapshot is).
+        """
         committed = self.rows(before_epoch)
         snapshot = self._newest_snapshot(before_epoch)
         if snapshot is not None:
             upto, base = snapshot
             committed = base.unionByName(committed.where(F.col("epoch") > upto))
-        values = [c for c in committed.columns if c not in keys and c != "epoch"]
-        newest = committed.groupBy(*keys).agg(
-            F.max_by(F.struct(*values, F.col("epoch")), F.col("epoch")).alias("_row")
-        )
-        return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + ["epoch"]])
+        return combine(committed)
+
+    def latest(self, keys: list[str], before_epoch: int | None = None) -> DataFrame:
+        """Per key (nulls form one key), the row written by the newest epoch."""
+        return self.view(newest_per_key(keys), before_epoch).drop("epoch")
 
-    def compact(self, keys: list[str], before_epoch: int, run: str | None = None) -> None:
-        """Snapshot the newest row per key over the committed epochs before ``before_epoch``.
+    def compact(self, combine: Combine, before_epoch: int, run: str | None = None) -> None:
+        """Snapshot ``view(combine)`` over the committed epochs before ``before_epoch``.
 
-        The snapshot keeps each row's epoch, so later epochs still win over
-        it; writing it again after a replay only adds an equal snapshot.
+        Later epochs still apply on top of the snapshot; writing it again
+        after a replay only adds an equal snapshot.
         """
         run = run or f"r{uuid.uuid4().hex}"
         upto = before_epoch - 1
-        current = self.latest_with_epoch(keys, before_epoch)
+        current = self.view(combine, before_epoch)
         current.write.mode("errorifexists").parquet(f"{self.path}/snapshots/upto={upto}/run={run}")
         marker = self.spark.range(1).select(F.lit(upto).alias("upto"), F.lit(run).alias("run"))
         marker.coalesce(1).write.mode("errorifexists").parquet(

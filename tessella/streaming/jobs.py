@@ -26,7 +26,7 @@ from tessella.operators import matrix as mx
 from tessella.operators import relational as rel
 from tessella.sources import landed as ld
 from tessella.sources.sinks import stage
-from tessella.streaming.epochs import EpochTable
+from tessella.streaming.epochs import EpochTable, merged_by, newest_per_key
 
 # State of streaming aggregations lives in RocksDB, so it may exceed executor memory.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,7 +77,7 @@ def _updates_to(table: EpochTable, keys: list[str], compact_every: int = COMPACT
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id > 0 and epoch_id % compact_every == 0:
-            table.compact(keys, before_epoch=epoch_id)
+            table.compact(newest_per_key(keys), before_epoch=epoch_id)
         table.write(batch, epoch_id)
 
     return write
@@ -176,14 +176,17 @@ def run_employee_join(
 # --- incremental product against a static right matrix ---------------------------------
 
 
-def product_against(left_entries: DataFrame, n: DataFrame) -> DataFrame:
-    """Streaming ``M x N`` for a stream of M's entries and a static N.
+_PRODUCT_PARTS = merged_by(mx.merge_parts)
 
-    ``n`` is expected as N's per-coordinate sums (see
-    :func:`run_product_against`); each arriving M entry joins N's row of its
-    inner index, and the per-cell aggregates are kept in state.
+
+def product_against(left_entries: DataFrame, summary: DataFrame) -> DataFrame:
+    """Streaming ``M x N`` kept in state, for a stream of M's entries and N's
+    per-coordinate sums (:func:`tessella.operators.matrix.right_coordinate_sums`).
+
+    Each arriving entry joins N's row of its inner index and the per-cell
+    aggregates live in the state store. :func:`run_product_against` uses the
+    stateless form instead, which scales further.
     """
-    b = n
     v = F.col("value")
     a = left_entries.where(F.col("i").isNotNull() & F.col("j").isNotNull()).select(
         "i",
@@ -192,24 +195,37 @@ def product_against(left_entries: DataFrame, n: DataFrame) -> DataFrame:
         mx.value_class(v).alias("ma"),
     )
     return (
-        a.join(b, "k")
+        a.join(summary, "k")
         .groupBy("i", "j")
         .agg(*mx.product_sum("ta", "ma", "tb", "mb"))
         .select("i", "j", mx.product_value())
     )
 
 
-def run_product_against(left_entries: DataFrame, n: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def run_product_against(
+    left_entries: DataFrame, n: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Keep ``M x N`` current in ``table_path`` as M's entries arrive.
 
-    A stream-static join re-reads its static side on every trigger, so N's
-    per-coordinate sums are staged once per run next to the table and each
-    trigger scans that summary instead of re-aggregating N.
+    The product is linear in M, so each trigger appends the product parts of
+    its new entries, ``dM x N``, and the current product merges all parts.
+    Inside the batch function the new entries are a plain DataFrame, so the
+    batch product gets pre-aggregation, balanced joins for hot inner indices
+    and adaptive execution, and no state store holds the cells. N's
+    per-coordinate sums are staged once per run. Parts are compacted into a
+    snapshot every ``compact_every`` epochs.
     """
-    table = EpochTable(left_entries.sparkSession, table_path)
+    spark = left_entries.sparkSession
+    table = EpochTable(spark, table_path)
     summary = stage(mx.right_coordinate_sums(n), f"{table_path}/right_summary/run-{uuid.uuid4().hex}")
-    run_batches(product_against(left_entries, summary), _updates_to(table, ["i", "j"]), checkpoint, "update")
-    return table.latest(["i", "j"])
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id > 0 and epoch_id % compact_every == 0:
+            table.compact(_PRODUCT_PARTS, before_epoch=epoch_id)
+        table.write(mx.product_parts(batch, None, right_sums=summary), epoch_id)
+
+    run_batches(left_entries, per_batch, checkpoint)
+    return mx.finish_parts(table.view(_PRODUCT_PARTS))
 
 
 # --- landed matrix lines ----------------------------------------------------------------
@@ -269,6 +285,8 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
     product = EpochTable(spark, f"{table_path}/product")
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        if epoch_id > 0 and epoch_id % COMPACT_EVERY == 0:
+            product.compact(_PRODUCT_PARTS, before_epoch=epoch_id)
         batch = batch.persist()
         first = _new_first_deliveries(batch, paths, epoch_id)
         checked = ld.validate(batch.join(first, ld.DELIVERY, "left_semi"))
@@ -299,4 +317,4 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
         batch.unpersist()
 
     run_batches(landed, per_batch, checkpoint)
-    return mx.finish_parts(mx.merge_parts(product.rows().drop("epoch")))
+    return mx.finish_parts(product.view(_PRODUCT_PARTS))

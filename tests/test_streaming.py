@@ -2,7 +2,7 @@ import datetime
 
 from tessella.operators import matrix as mx
 from tessella.streaming import jobs
-from tessella.streaming.epochs import EpochTable
+from tessella.streaming.epochs import EpochTable, newest_per_key
 
 ENTRY_SCHEMA = "i bigint, j bigint, value double"
 
@@ -92,8 +92,8 @@ def test_compacted_epoch_table_reads_the_same(spark, scratch):
     table.write(spark.createDataFrame([(1, 1.0), (2, 2.0), (None, 0.5)], schema), 0)
     table.write(spark.createDataFrame([(1, 10.0)], schema), 1)
     before = sorted(map(tuple, table.latest(["k"]).collect()), key=repr)
-    table.compact(["k"], before_epoch=2)
-    table.compact(["k"], before_epoch=2)  # again, as after a replay
+    table.compact(newest_per_key(["k"]), before_epoch=2)
+    table.compact(newest_per_key(["k"]), before_epoch=2)  # again, as after a replay
     table.write(spark.createDataFrame([(2, 20.0)], schema), 2)
     after = sorted(map(tuple, table.latest(["k"]).collect()), key=repr)
     assert before == sorted([(1, 10.0), (2, 2.0), (None, 0.5)], key=repr)
@@ -108,3 +108,16 @@ def test_streaming_aggregate_with_compaction_every_epoch(spark, scratch):
     table = EpochTable(spark, f"{scratch}/table")
     jobs.run_batches(jobs.cell_sums(stream), jobs._updates_to(table, ["i", "j"], 1), f"{scratch}/ck", "update")
     assert {(r["i"], r["j"]): r["value"] for r in table.latest(["i", "j"]).collect()} == {(0, 0): 3.0, (1, 1): 6.0}
+
+
+def test_stream_product_compacts_parts(spark, scratch):
+    source = f"{scratch}/source"
+    n = mx.from_entries(spark, [(0, 0, 2.0), (0, 1, 3.0), (1, 0, -1.0)])
+    batches = [[(0, 0, 1.0)], [(1, 1, 2.0), (0, 0, 1.0)], [(2, 0, None)], [(0, 1, 5.0)]]
+    for k, rows in enumerate(batches):
+        land(spark, source, f"f{k}", rows, ENTRY_SCHEMA)
+    stream = jobs.parquet_stream(spark, f"{source}/*", schema=ENTRY_SCHEMA, max_files_per_trigger=1)
+    got = jobs.run_product_against(stream, n, f"{scratch}/table", f"{scratch}/ck", compact_every=2)
+    m = mx.from_entries(spark, [r for rows in batches for r in rows])
+    want = {(r["i"], r["j"]): r["value"] for r in mx.multiply(m, n).collect()}
+    assert {(r["i"], r["j"]): r["value"] for r in got.collect()} == want
