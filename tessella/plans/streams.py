@@ -26,6 +26,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return jobs.parquet_stream(spark, _source(tables_dir, name), schema)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for the stateful streams: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     base = fresh_folder(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
@@ -38,7 +43,7 @@ def stream_cell_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-cell sums of M's entries, kept current as entries stream in."""
     jobs.prefer_rocksdb_state(spark)
     entries = _stream(spark, tables_dir, "left_cells").select("i", "j", "value")
-    return jobs.run_cell_sums(entries, *_folders(spark, "stream-cell-sums"))
+    return jobs.run_cell_sums(entries, *_folders(spark, "stream-cell-sums"), state_partitions(spark))
 
 
 RUNNING_MEAN_SQL = records.MEAN_BY_KEY_SQL
@@ -48,14 +53,15 @@ def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean and count per key as measurements stream in."""
     jobs.prefer_rocksdb_state(spark)
     rows = _stream(spark, tables_dir, "measurements").select("k", "v")
-    return jobs.run_running_mean(rows, *_folders(spark, "stream-running-mean"))
+    return jobs.run_running_mean(rows, *_folders(spark, "stream-running-mean"), state_partitions(spark))
 
 
 def stream_windowed_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean per key by event time; rows later than the watermark are dropped."""
     jobs.prefer_rocksdb_state(spark)
     rows = _stream(spark, tables_dir, "measurements").select("k", "v", "recorded_at")
-    return jobs.run_windowed_mean(rows, *_folders(spark, "stream-windowed-mean"))
+    table, checkpoint = _folders(spark, "stream-windowed-mean")
+    return jobs.run_windowed_mean(rows, table, checkpoint, state_partitions=state_partitions(spark))
 
 
 EMPLOYEE_JOIN_SQL = records.TYPED_JOIN_SQL

@@ -51,20 +51,42 @@ def parquet_stream(
     return reader.parquet(path)
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def run_batches(
     stream: DataFrame,
     batch_fn: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Run ``stream`` through ``batch_fn`` until the available input is processed."""
-    query = (
+    """Run ``stream`` through ``batch_fn`` until the available input is processed.
+
+    A stateful stream keeps its state in as many partitions as the session's
+    shuffle partitions when it first starts, and every trigger touches all of
+    them. ``state_partitions`` sets that number for this query only: the
+    session value is swapped in while the query starts (the checkpoint keeps
+    it for restarts) and restored right after.
+    """
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_fn)
         .trigger(availableNow=True)
-        .start()
     )
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+        try:
+            query = writer.start()
+            query.awaitTermination()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+        return
     query.awaitTermination()
 
 
@@ -95,10 +117,12 @@ def cell_sums(entries: DataFrame) -> DataFrame:
     )
 
 
-def run_cell_sums(entries: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def run_cell_sums(
+    entries: DataFrame, table_path: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Keep per-cell sums current in ``table_path``; returns the current table."""
     table = EpochTable(entries.sparkSession, table_path)
-    run_batches(cell_sums(entries), _updates_to(table, ["i", "j"]), checkpoint, "update")
+    run_batches(cell_sums(entries), _updates_to(table, ["i", "j"]), checkpoint, "update", state_partitions)
     return table.latest(["i", "j"])
 
 
@@ -107,9 +131,11 @@ def running_mean(measurements: DataFrame) -> DataFrame:
     return measurements.groupBy("k").agg(F.avg("v").alias("mean"), F.count("v").alias("cnt"))
 
 
-def run_running_mean(measurements: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def run_running_mean(
+    measurements: DataFrame, table_path: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     table = EpochTable(measurements.sparkSession, table_path)
-    run_batches(running_mean(measurements), _updates_to(table, ["k"]), checkpoint, "update")
+    run_batches(running_mean(measurements), _updates_to(table, ["k"]), checkpoint, "update", state_partitions)
     return table.latest(["k"])
 
 
@@ -137,11 +163,20 @@ def windowed_mean(
 
 
 def run_windowed_mean(
-    measurements: DataFrame, table_path: str, checkpoint: str, window: str = "1 hour", lateness: str = "1 hour"
+    measurements: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    window: str = "1 hour",
+    lateness: str = "1 hour",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     table = EpochTable(measurements.sparkSession, table_path)
     run_batches(
-        windowed_mean(measurements, window, lateness), _updates_to(table, ["k", "window_start"]), checkpoint, "update"
+        windowed_mean(measurements, window, lateness),
+        _updates_to(table, ["k", "window_start"]),
+        checkpoint,
+        "update",
+        state_partitions,
     )
     return table.latest(["k", "window_start"])
 
