@@ -42,12 +42,17 @@ def power_iteration(g: DataFrame, size: int, steps: int, stage_every: int = 5) -
 
     Starts from the all-ones vector and repeats ``steps`` times ``y = G x``
     (absent cells are zero, null values count as zero) followed by ``x = y /
-    ||y||``; stops early with ``x = y`` if ``y`` is all zero. Returns ``(j,
-    value)`` for every index. The vector has exactly ``size`` rows, so it is
-    broadcast to the tasks that scan G; only the norm, one number per step,
-    reaches the driver. Each step's vector is cached, and every
-    ``stage_every`` steps it is staged in the shared folder, which bounds the
-    lineage a lost executor would have to recompute.
+    ||y||``; stops with ``x = y`` if ``y`` is all zero. Returns ``(j, value)``
+    for every index.
+
+    The vector has exactly ``size`` rows, so it is broadcast to the tasks
+    that scan G, and G is cached clustered by row, so a step's sums need no
+    shuffle. Scaling commutes with ``G``, so the division by the norm is
+    applied every ``stage_every`` steps and at the end, on a vector staged in
+    the shared folder; that bounds the lineage a lost executor would
+    recompute, and only the norm, one number, reaches the driver. An all-zero
+    vector stays all-zero, so stopping early and finishing give the same
+    result.
     """
     spark = g.sparkSession
     inside = F.col("i").between(0, size - 1) & F.col("j").between(0, size - 1)
@@ -55,29 +60,32 @@ def power_iteration(g: DataFrame, size: int, steps: int, stage_every: int = 5) -
         g.where(inside).select("i", "j", F.coalesce("value", F.lit(0.0)).alias("value")),
         fresh_folder(spark, "iteration-matrix"),
     )
+    # Clustered by row and cached: with the vector broadcast, each step's sum
+    # per row runs inside the partitions that hold the row, without a shuffle.
+    g = g.repartition(spark.sparkContext.defaultParallelism, "i").persist()
     indices = spark.range(size).select(F.col("id").alias("p"))
     x = indices.select("p", F.lit(1.0).alias("x"))
-    cached = []
+    cached = [g]
     for step in range(steps):
         # Indices without a row in G get y = 0; they add nothing to the norm
         # or to the next product, so the vector is padded only at the end.
         y = (
             g.join(F.broadcast(x), g["j"] == x["p"])
             .groupBy(g["i"].alias("p"))
-            .agg(F.sum(F.col("value") * F.col("x")).alias("y"))
+            .agg(F.sum(F.col("value") * F.col("x")).alias("x"))
         )
-        if (step + 1) % stage_every == 0:
-            y = stage(y, fresh_folder(spark, "iteration-vector"))
-            for done in cached:
-                done.unpersist()
-            cached = []
-        else:
-            y = y.persist()
-            cached.append(y)
-        norm = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y")))).first()[0]
+        if (step + 1) % stage_every and step + 1 < steps:
+            x = y.persist()
+            cached.append(x)
+            continue
+        y = stage(y, fresh_folder(spark, "iteration-vector"))
+        norm = y.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
+        x = y.select("p", (F.col("x") / F.lit(norm)).alias("x")) if norm else y
+        for done in cached[1:]:
+            done.unpersist()
+        cached = cached[:1]
         if not norm:
-            x = y.select("p", F.col("y").alias("x"))
             break
-        x = y.select("p", (F.col("y") / F.lit(norm)).alias("x"))
+    g.unpersist()
     padded = indices.join(F.broadcast(x), "p", "left")
     return padded.select(F.col("p").alias("j"), F.coalesce("x", F.lit(0.0)).alias("value"))

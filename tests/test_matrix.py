@@ -258,3 +258,15 @@ def test_block_product_equals_sparse_product(spark, block):
     for key in want:
         assert same(got[key], want[key]), (key, got[key], want[key])
     assert cells(mx.multiply(m, n)).keys() == want.keys()
+
+
+def test_power_iteration_small_cases(spark):
+    from tessella.operators.linalg import power_iteration
+
+    nilpotent = mx.from_entries(spark, [(0, 1, 1.0), (1, 2, 1.0)])
+    assert {r["j"]: r["value"] for r in power_iteration(nilpotent, 3, 7).collect()} == {0: 0.0, 1: 0.0, 2: 0.0}
+    diagonal = mx.from_entries(spark, [(0, 0, 2.0), (1, 1, 1.0), (2, 2, None)])
+    got = {r["j"]: r["value"] for r in power_iteration(diagonal, 3, 30).collect()}
+    ratio = 2.0 ** -30
+    norm = math.sqrt(1 + ratio * ratio)
+    assert got[0] == pytest.approx(1 / norm) and got[1] == pytest.approx(ratio / norm) and got[2] == 0.0
