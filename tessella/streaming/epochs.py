@@ -74,6 +74,10 @@ class EpochTable:
         """Write rows that only become visible with a later :meth:`commit` of the same run."""
         batch.write.mode("errorifexists").parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
 
+    def read_run(self, epoch_id: int, run: str) -> DataFrame:
+        """The rows one run wrote for one epoch, committed or not (for the writer itself)."""
+        return self.spark.read.parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
+
     def commit(self, epoch_id: int, run: str) -> None:
         marker = self.spark.range(1).select(F.lit(run).alias("committed_run"))
         marker.coalesce(1).write.mode("errorifexists").parquet(

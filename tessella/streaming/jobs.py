@@ -323,10 +323,14 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
         if epoch_id > 0 and epoch_id % COMPACT_EVERY == 0:
             product.compact(_PRODUCT_PARTS, before_epoch=epoch_id)
         batch = batch.persist()
+        run = f"r{uuid.uuid4().hex}"
         first = _new_first_deliveries(batch, paths, epoch_id)
         checked = ld.validate(batch.join(first, ld.DELIVERY, "left_semi"))
         accepted, refused = ld.accepted_only(checked)
-        new_entries = ld.typed_entries(accepted).persist()
+        # The new entries are written first and read back for the product, so
+        # the increment starts from files rather than a recomputed plan.
+        entries.write_uncommitted(ld.typed_entries(accepted), epoch_id, run)
+        new_entries = entries.read_run(epoch_id, run)
         d_m, d_n = ld.split_matrices(new_entries)
         if entries.exists():
             m_old, n_old = ld.split_matrices(entries.rows(before_epoch=epoch_id))
@@ -338,17 +342,14 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
             )
         else:
             increment = mx.product_parts(d_m, d_n)
-        run = f"r{uuid.uuid4().hex}"
         for table, rows in (
             (product, mx.merge_parts(increment)),
-            (entries, new_entries),
             (rejected, refused),
             (paths, first),
         ):
             table.write_uncommitted(rows, epoch_id, run)
         for table in (product, entries, rejected, paths):
             table.commit(epoch_id, run)
-        new_entries.unpersist()
         batch.unpersist()
 
     run_batches(landed, per_batch, checkpoint)
