@@ -313,6 +313,29 @@ def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def column_totals(m: DataFrame, n: DataFrame) -> DataFrame:
+    """Column sums of ``M x N`` without forming the product.
+
+    ``sum_i (M N)[i, j] = sum_k (sum_i M[i, k]) * N[k, j]``: M is reduced to
+    one total per column ``k`` first, so the join produces one row per N
+    coordinate. A column exists when it has at least one pair; its value is
+    null when every product in it is null. NaN and infinities follow the
+    pair-by-pair sum, as in :func:`multiply`.
+    """
+    col_sums = (
+        m.where(F.col("i").isNotNull() & F.col("j").isNotNull())
+        .groupBy(F.col("j").alias("k"))
+        .agg(*_summary("value", "ta", "ma"))
+    )
+    b = right_coordinate_sums(n)
+    return (
+        col_sums.join(b, "k")
+        .groupBy("j")
+        .agg(*product_sum("ta", "ma", "tb", "mb"))
+        .select("j", product_value())
+    )
+
+
 def dot_cells(
     m: DataFrame,
     n: DataFrame,

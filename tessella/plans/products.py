@@ -198,6 +198,17 @@ def product_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.row_totals(m, n)
 
 
+COLUMN_TOTALS_SQL = f"""
+SELECT j, SUM(value) AS value FROM ({SPARSE_PRODUCT_SQL}) c GROUP BY j
+"""
+
+
+def product_column_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column totals of the product, ``1 x M x N``, without forming the product."""
+    m, n = _inputs(spark, tables_dir)
+    return mx.column_totals(m, n)
+
+
 PRODUCT_SUMMARY_SQL = f"""
 SELECT
   (SELECT COUNT(*) FROM left_cells m JOIN right_cells n ON m.j = n.i

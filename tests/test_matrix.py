@@ -270,3 +270,13 @@ def test_power_iteration_small_cases(spark):
     ratio = 2.0 ** -30
     norm = math.sqrt(1 + ratio * ratio)
     assert got[0] == pytest.approx(1 / norm) and got[1] == pytest.approx(ratio / norm) and got[2] == 0.0
+
+
+def test_column_totals_match_the_product(spark):
+    m = mx.from_entries(spark, M_SMALL + [(9, 5, 1.0)])
+    n = mx.from_entries(spark, N_SMALL + [(7, 4, None)])
+    totals = {r["j"]: r["value"] for r in mx.column_totals(m, n).collect()}
+    expected = {}
+    for (_, j), v in PRODUCT_SMALL.items():
+        expected[j] = expected.get(j, 0.0) + v
+    assert totals == expected

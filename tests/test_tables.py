@@ -19,6 +19,7 @@ JOBS = [
     (products.export_product_single_file, products.SPARSE_PRODUCT_SQL),
     (products.index_product_cells, products.INDEXED_PRODUCT_SQL),
     (products.product_row_sums, products.ROW_TOTALS_SQL),
+    (products.product_column_sums, products.COLUMN_TOTALS_SQL),
     (products.product_summary, products.PRODUCT_SUMMARY_SQL),
     (products.partial_products, products.PARTIAL_PRODUCTS_SQL),
     (products.dot_cells, products.DOT_CELLS_SQL),
