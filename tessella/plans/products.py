@@ -71,19 +71,44 @@ def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- SQL over named views ---------------------------------------------------
 
-# The product in Spark SQL over two views; copies of a coordinate are summed
-# before the join so that repeated entries never multiply out pair by pair.
-PRODUCT_OVER_VIEWS_SQL = """
+# The product in Spark SQL over two views. Copies of a coordinate are summed
+# before the join so that repeated entries never multiply out pair by pair;
+# next to each finite sum a bitmask records the value classes present
+# (1 positive, 2 negative, 4 zero, 8 +Infinity, 16 -Infinity, 32 NaN) so that
+# NaN and infinite cells come out as a pair-by-pair sum gives them.
+_CLASS_SQL = (
+    "BIT_OR(CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 32 "
+    "WHEN value = double('Infinity') THEN 8 WHEN value = double('-Infinity') THEN 16 "
+    "WHEN value > 0 THEN 1 WHEN value < 0 THEN 2 ELSE 4 END)"
+)
+_FINITE_SQL = "SUM(CASE WHEN NOT isnan(value) AND abs(value) != double('Infinity') THEN value END)"
+PRODUCT_OVER_VIEWS_SQL = f"""
 WITH a AS (
-  SELECT i, j AS k, SUM(value) AS a FROM {left}
+  SELECT i, j AS k, {_FINITE_SQL} AS ta, {_CLASS_SQL} AS ma FROM {{left}}
   WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j
 ), b AS (
-  SELECT i AS k, j, SUM(value) AS b FROM {right}
+  SELECT i AS k, j, {_FINITE_SQL} AS tb, {_CLASS_SQL} AS mb FROM {{right}}
   WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j
+), c AS (
+  SELECT a.i AS i, b.j AS j,
+         SUM(a.ta * b.tb) AS finite,
+         BOOL_OR(((ma & 32) != 0 AND mb != 0) OR ((mb & 32) != 0 AND ma != 0)
+                 OR ((ma & 24) != 0 AND (mb & 4) != 0) OR ((ma & 4) != 0 AND (mb & 24) != 0)) AS has_nan,
+         BOOL_OR(((ma & 8) != 0 AND (mb & 9) != 0) OR ((ma & 16) != 0 AND (mb & 18) != 0)
+                 OR ((ma & 1) != 0 AND (mb & 8) != 0) OR ((ma & 2) != 0 AND (mb & 16) != 0)) AS has_pinf,
+         BOOL_OR(((ma & 8) != 0 AND (mb & 18) != 0) OR ((ma & 16) != 0 AND (mb & 9) != 0)
+                 OR ((ma & 1) != 0 AND (mb & 16) != 0) OR ((ma & 2) != 0 AND (mb & 8) != 0)) AS has_ninf,
+         BOOL_OR(ma != 0 AND mb != 0) AS nonnull
+  FROM a JOIN b ON a.k = b.k
+  GROUP BY a.i, b.j
 )
-SELECT a.i AS i, b.j AS j, SUM(a.a * b.b) AS value
-FROM a JOIN b ON a.k = b.k
-GROUP BY a.i, b.j
+SELECT i, j,
+       CASE WHEN NOT nonnull THEN CAST(NULL AS DOUBLE)
+            WHEN has_nan OR (has_pinf AND has_ninf) THEN double('NaN')
+            WHEN has_pinf THEN double('Infinity')
+            WHEN has_ninf THEN double('-Infinity')
+            ELSE COALESCE(finite, 0.0) END AS value
+FROM c
 ORDER BY i, j
 """
 

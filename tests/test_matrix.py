@@ -280,3 +280,22 @@ def test_column_totals_match_the_product(spark):
     for (_, j), v in PRODUCT_SMALL.items():
         expected[j] = expected.get(j, 0.0) + v
     assert totals == expected
+
+
+def test_sql_product_matches_pairwise_sums_with_special_values(spark):
+    from tessella.plans.products import multiply_sql
+
+    m_rows = [(0, 0, float("inf")), (1, 0, 1.0), (1, 0, float("-inf")), (2, 1, float("nan")),
+              (3, 2, float("inf")), (4, 0, 0.0), (5, 0, None), (5, 0, 2.0), (6, 3, float("nan"))]
+    n_rows = [(0, 0, 2.0), (0, 0, -3.0), (0, 1, 4.0), (1, 0, 1.0), (2, 0, 0.0), (2, 1, 5.0),
+              (0, 2, float("inf")), (0, 3, None), (3, 9, None), (1, 9, 1.0)]
+    schema = "i bigint, j bigint, value double"
+    spark.createDataFrame(m_rows, schema).createOrReplaceTempView("m_special")
+    spark.createDataFrame(n_rows, schema).createOrReplaceTempView("n_special")
+    rows = multiply_sql(spark, "m_special", "n_special").collect()
+    keys = [(r["i"], r["j"]) for r in rows]
+    assert keys == sorted(keys)
+    got = {(r["i"], r["j"]): r["value"] for r in rows}
+    want = pairwise(m_rows, n_rows)
+    assert got.keys() == want.keys()
+    assert all(same(got[k], want[k]) for k in want), (got, want)
