@@ -127,8 +127,10 @@ def product_parts_blocked(m: DataFrame, n: DataFrame, block: int = DEFAULT_BLOCK
     a = _blocked(mx.left_coordinate_sums(m), "i", "k", "ta", "ma", block, ("bi", "bk", "a"))
     b = _blocked(mx.right_coordinate_sums(n), "k", "j", "tb", "mb", block, ("bk", "bj", "b"))
     pairs = a.join(b, "bk")
-    # One block pair per task step is already up to block**2 entries per side.
-    pairs = pairs.repartition("bi", "bj")
+    # Block pairs are few but each is a dense multiply: spread them over a
+    # fixed number of tasks (adaptive execution would pack these small
+    # shuffles into one partition and run every multiply in one task).
+    pairs = pairs.repartition(m.sparkSession.sparkContext.defaultParallelism, "bi", "bj", "bk")
     return pairs.mapInPandas(_block_parts(block), PARTS_SCHEMA)
 
 
