@@ -70,9 +70,18 @@ class EpochTable:
         self.commit(epoch_id, run)
         return run
 
-    def write_uncommitted(self, batch: DataFrame, epoch_id: int, run: str) -> None:
-        """Write rows that only become visible with a later :meth:`commit` of the same run."""
-        batch.write.mode("errorifexists").parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
+    def write_uncommitted(
+        self, batch: DataFrame, epoch_id: int, run: str, partition_by: list[str] | None = None
+    ) -> None:
+        """Write rows that only become visible with a later :meth:`commit` of the same run.
+
+        ``partition_by`` lays the rows out in folders by those columns, so
+        readers filtering or joining on them can skip files.
+        """
+        writer = batch.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
 
     def read_run(self, epoch_id: int, run: str) -> DataFrame:
         """The rows one run wrote for one epoch, committed or not (for the writer itself)."""

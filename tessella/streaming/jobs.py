@@ -302,6 +302,20 @@ def run_ingest_lines(landed: DataFrame, table_path: str, checkpoint: str) -> Dat
     return entries.rows().drop("epoch")
 
 
+# Buckets of the inner index that lay out the entries of the lines product.
+INNER_BUCKETS = 64
+
+
+def _inner_bucket(inner) -> "F.Column":
+    return F.pmod(F.xxhash64(inner), F.lit(INNER_BUCKETS)).cast("int")
+
+
+def _inner_keys(entries: DataFrame, column: str, as_name: str) -> DataFrame:
+    """The distinct inner indices of ``entries`` (in ``column``), named ``as_name``, with their bucket."""
+    keys = entries.select(F.col(column).alias(as_name)).distinct()
+    return keys.withColumn("bucket", _inner_bucket(F.col(as_name)))
+
+
 def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep the sparse product of all accepted deliveries current as files land.
 
@@ -327,18 +341,28 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
         first = _new_first_deliveries(batch, paths, epoch_id)
         checked = ld.validate(batch.join(first, ld.DELIVERY, "left_semi"))
         accepted, refused = ld.accepted_only(checked)
-        # The new entries are written first and read back for the product, so
-        # the increment starts from files rather than a recomputed plan.
-        entries.write_uncommitted(ld.typed_entries(accepted), epoch_id, run)
+        # The new entries are written first, laid out by matrix and inner-index
+        # bucket, and read back for the product, so the increment starts from
+        # files rather than a recomputed plan.
+        typed = ld.typed_entries(accepted)
+        inner = F.when(F.col("matrix") == "m", F.col("j")).otherwise(F.col("i"))
+        entries.write_uncommitted(
+            typed.withColumn("bucket", _inner_bucket(inner)), epoch_id, run, ["matrix", "bucket"]
+        )
         new_entries = entries.read_run(epoch_id, run)
         d_m, d_n = ld.split_matrices(new_entries)
         if entries.exists():
-            m_old, n_old = ld.split_matrices(entries.rows(before_epoch=epoch_id))
-            # Earlier entries matter only where they meet this batch's inner indices.
-            n_old = n_old.join(d_m.select(F.col("j").alias("i")).distinct(), "i", "left_semi")
-            m_old = m_old.join(d_n.select(F.col("i").alias("j")).distinct(), "j", "left_semi")
-            increment = mx.product_parts(d_m, n_old.unionByName(d_n)).unionByName(
-                mx.product_parts(m_old, d_n)
+            old = entries.rows(before_epoch=epoch_id)
+            # Earlier entries matter only where they meet this batch's inner
+            # indices; joining on the bucket folder column as well lets dynamic
+            # partition pruning skip the files of other buckets.
+            m_keys = _inner_keys(d_m, "j", "i")
+            n_keys = _inner_keys(d_n, "i", "j")
+            n_old = old.where(F.col("matrix") == "n").join(m_keys, ["bucket", "i"], "left_semi")
+            m_old = old.where(F.col("matrix") == "m").join(n_keys, ["bucket", "j"], "left_semi")
+            columns = ["i", "j", "value"]
+            increment = mx.product_parts(d_m, n_old.select(*columns).unionByName(d_n)).unionByName(
+                mx.product_parts(m_old.select(*columns), d_n)
             )
         else:
             increment = mx.product_parts(d_m, d_n)
