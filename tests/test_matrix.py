@@ -299,3 +299,14 @@ def test_sql_product_matches_pairwise_sums_with_special_values(spark):
     want = pairwise(m_rows, n_rows)
     assert got.keys() == want.keys()
     assert all(same(got[k], want[k]) for k in want), (got, want)
+
+
+def test_hot_keys_pick_the_heavy_key_and_split_the_larger_side(spark):
+    from tessella.operators.skew import hot_keys
+
+    # Key 0: 40 left rows x 5 right rows = 200 pairs; key 1: 3 x 3 = 9 pairs.
+    left = spark.createDataFrame([(0, n) for n in range(40)] + [(1, n) for n in range(3)], "k long, i long")
+    right = spark.createDataFrame([(0, n) for n in range(5)] + [(1, n) for n in range(3)], "k long, j long")
+    rows = hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=10).collect()
+    assert [(r["k"], r["_splits"], r["_split_left"]) for r in rows] == [(0, 4, True)]
+    assert hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=0).count() == 0
