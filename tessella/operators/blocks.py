@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tessella.operators import matrix as mx
 
 DEFAULT_BLOCK = 128
+# Output blocks one task sums locally before emitting (about 1 MiB each at the default block).
+DEFAULT_OPEN_BLOCKS = 64
 
 PARTS_SCHEMA = (
     "i bigint, j bigint, _finite double, _nan boolean, _pinf boolean, _ninf boolean, _nonnull boolean"
@@ -76,8 +78,46 @@ def _has(mask: np.ndarray, bits: int) -> np.ndarray:
     return ((mask & bits) != 0).astype(np.float64)
 
 
-def _block_parts(block: int):
+def _block_flags(mask_a: np.ndarray, mask_b: np.ndarray, some_a: np.ndarray, some_b: np.ndarray):
+    """NaN, +Infinity and -Infinity reach of every cell of one block pair."""
+    inf_a, inf_b = _has(mask_a, _PINF | _NINF), _has(mask_b, _PINF | _NINF)
+    nan = (
+        _has(mask_a, _NAN) @ some_b + some_a @ _has(mask_b, _NAN)
+        + inf_a @ _has(mask_b, _ZERO) + _has(mask_a, _ZERO) @ inf_b
+    ) > 0
+    pos_b, neg_b = _has(mask_b, _POS | _PINF), _has(mask_b, _NEG | _NINF)
+    pinf = (
+        _has(mask_a, _PINF) @ pos_b + _has(mask_a, _NINF) @ neg_b
+        + _has(mask_a, _POS) @ _has(mask_b, _PINF) + _has(mask_a, _NEG) @ _has(mask_b, _NINF)
+    ) > 0
+    ninf = (
+        _has(mask_a, _PINF) @ neg_b + _has(mask_a, _NINF) @ pos_b
+        + _has(mask_a, _POS) @ _has(mask_b, _NINF) + _has(mask_a, _NEG) @ _has(mask_b, _PINF)
+    ) > 0
+    return nan, pinf, ninf
+
+
+def _block_parts(block: int, max_open_blocks: int):
+    """Kernel multiplying block pairs; pairs with the same output block are summed
+    in the task, holding at most ``max_open_blocks`` output blocks at a time
+    (beyond that the open sums are emitted and Spark merges the rest)."""
+    special = _PINF | _NINF | _NAN
+
+    def emit(key, acc):
+        exists, finite, nan, pinf, ninf, nonnull = acc
+        li, lj = np.nonzero(exists)
+        return pd.DataFrame({
+            "i": key[0] * block + li,
+            "j": key[1] * block + lj,
+            "_finite": finite[li, lj],
+            "_nan": nan[li, lj],
+            "_pinf": pinf[li, lj],
+            "_ninf": ninf[li, lj],
+            "_nonnull": nonnull[li, lj],
+        })
+
     def multiply_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_blocks: dict = {}
         for batch in batches:
             for row in batch.itertuples(index=False):
                 stored_a = _dense(row.a_r, row.a_c, 1.0, block)
@@ -90,34 +130,27 @@ def _block_parts(block: int):
                 finite = _dense(row.a_r, row.a_c, row.a_t, block) @ _dense(row.b_r, row.b_c, row.b_t, block)
                 some_a, some_b = (mask_a != 0).astype(np.float64), (mask_b != 0).astype(np.float64)
                 nonnull = (some_a @ some_b) > 0
-                special = _PINF | _NINF | _NAN
                 if ((mask_a & special) != 0).any() or ((mask_b & special) != 0).any():
-                    inf_a, inf_b = _has(mask_a, _PINF | _NINF), _has(mask_b, _PINF | _NINF)
-                    nan = (
-                        _has(mask_a, _NAN) @ some_b + some_a @ _has(mask_b, _NAN)
-                        + inf_a @ _has(mask_b, _ZERO) + _has(mask_a, _ZERO) @ inf_b
-                    ) > 0
-                    pos_b, neg_b = _has(mask_b, _POS | _PINF), _has(mask_b, _NEG | _NINF)
-                    pinf = (
-                        _has(mask_a, _PINF) @ pos_b + _has(mask_a, _NINF) @ neg_b
-                        + _has(mask_a, _POS) @ _has(mask_b, _PINF) + _has(mask_a, _NEG) @ _has(mask_b, _NINF)
-                    ) > 0
-                    ninf = (
-                        _has(mask_a, _PINF) @ neg_b + _has(mask_a, _NINF) @ pos_b
-                        + _has(mask_a, _POS) @ _has(mask_b, _NINF) + _has(mask_a, _NEG) @ _has(mask_b, _PINF)
-                    ) > 0
+                    nan, pinf, ninf = _block_flags(mask_a, mask_b, some_a, some_b)
                 else:
                     nan = pinf = ninf = np.zeros((block, block), dtype=bool)
-                li, lj = np.nonzero(exists)
-                yield pd.DataFrame({
-                    "i": row.bi * block + li,
-                    "j": row.bj * block + lj,
-                    "_finite": finite[li, lj],
-                    "_nan": nan[li, lj],
-                    "_pinf": pinf[li, lj],
-                    "_ninf": ninf[li, lj],
-                    "_nonnull": nonnull[li, lj],
-                })
+                key = (row.bi, row.bj)
+                acc = open_blocks.get(key)
+                if acc is None:
+                    if len(open_blocks) >= max_open_blocks:
+                        for done in open_blocks.items():
+                            yield emit(*done)
+                        open_blocks.clear()
+                    open_blocks[key] = [exists, finite, nan, pinf, ninf, nonnull]
+                else:
+                    acc[0] = acc[0] | exists
+                    acc[1] = acc[1] + finite
+                    acc[2] = acc[2] | nan
+                    acc[3] = acc[3] | pinf
+                    acc[4] = acc[4] | ninf
+                    acc[5] = acc[5] | nonnull
+        for done in open_blocks.items():
+            yield emit(*done)
 
     return multiply_blocks
 
@@ -129,9 +162,10 @@ def product_parts_blocked(m: DataFrame, n: DataFrame, block: int = DEFAULT_BLOCK
     pairs = a.join(b, "bk")
     # Block pairs are few but each is a dense multiply: spread them over a
     # fixed number of tasks (adaptive execution would pack these small
-    # shuffles into one partition and run every multiply in one task).
-    pairs = pairs.repartition(m.sparkSession.sparkContext.defaultParallelism, "bi", "bj", "bk")
-    return pairs.mapInPandas(_block_parts(block), PARTS_SCHEMA)
+    # shuffles into one partition and run every multiply in one task), keeping
+    # the pairs of one output block together so the task can sum them.
+    pairs = pairs.repartition(m.sparkSession.sparkContext.defaultParallelism, "bi", "bj")
+    return pairs.mapInPandas(_block_parts(block, DEFAULT_OPEN_BLOCKS), PARTS_SCHEMA)
 
 
 def multiply_blocked(m: DataFrame, n: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
