@@ -103,6 +103,7 @@ _POS, _NEG, _ZERO, _PINF, _NINF, _NAN = POSITIVE, NEGATIVE, ZERO, PLUS_INFINITY,
 
 
 def value_class(value) -> "F.Column":
+    """The class bit of a value: positive, negative, zero, +Infinity, -Infinity, NaN; 0 for null."""
     return (
         F.when(value.isNull(), F.lit(0))
         .when(F.isnan(value), F.lit(_NAN))
@@ -115,6 +116,7 @@ def value_class(value) -> "F.Column":
 
 
 def finite_value(value) -> "F.Column":
+    """The value when finite, otherwise null."""
     return F.when(
         ~F.isnan(value) & (F.abs(value) != float("inf")), value
     )

@@ -76,6 +76,7 @@ def validate_job(landed: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def validate_matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct landed line flagged well-formed or not, with its parsed fields; malformed lines are quarantined."""
     return validate_job(_landed(spark, tables_dir), fresh_folder(spark, "lines-quarantine"))
 
 
@@ -102,6 +103,7 @@ FROM checked GROUP BY path, landed_at
 
 
 def lines_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per delivery: its matrix, line counts, malformed lines and whether a later delivery supersedes it."""
     return ld.delivery_report(_landed(spark, tables_dir))
 
 
@@ -130,6 +132,7 @@ def load_tables_job(landed: DataFrame, out_path: str) -> DataFrame:
 
 
 def load_matrix_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed M and N entry tables from each path's latest delivery, malformed lines quarantined."""
     return load_tables_job(_landed(spark, tables_dir), fresh_folder(spark, "matrix-tables"))
 
 
@@ -190,6 +193,7 @@ def upsert_job(spark: SparkSession, landed: DataFrame, table_path: str, previous
 
 
 def upsert_matrix_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deliveries merged into an empty keyed entry table; each path keeps its latest delivery's rows."""
     merged = upsert_job(spark, _landed(spark, tables_dir), fresh_folder(spark, "entry-table"))
     return merged.select("matrix", "path", "line_no", "i", "j", "value")
 
@@ -226,6 +230,7 @@ def text_files_product_job(landed: DataFrame, out_path: str, rejected_path: str)
 
 
 def multiply_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict product of the latest deliveries: deliveries with a bad line are rejected whole, the product written as ordered lines."""
     return text_files_product_job(
         _landed(spark, tables_dir), fresh_folder(spark, "files-product"), fresh_folder(spark, "files-rejected")
     )
@@ -254,4 +259,5 @@ def lenient_script_job(landed: DataFrame, out_path: str) -> DataFrame:
 
 
 def multiply_lenient_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient product of the latest deliveries (bad fields null), written as ordered lines."""
     return lenient_script_job(_landed(spark, tables_dir), fresh_folder(spark, "lenient-product"))

@@ -148,6 +148,7 @@ def two_pass_product(m: DataFrame, n: DataFrame, staging_path: str, out_path: st
 
 
 def multiply_two_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product through a kept staging folder of partial-product lines, summed by a second pass."""
     m, n = _inputs(spark, tables_dir)
     return two_pass_product(
         m, n, fresh_folder(spark, "two-pass-staging"), fresh_folder(spark, "two-pass-out")
@@ -176,6 +177,7 @@ def filled_product_job(m: DataFrame, n: DataFrame, n_rows: int, n_cols: int, out
 
 
 def multiply_one_pass_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product zero-filled inside 2000 x 512 for occupied rows and columns, written as tab lines."""
     m, n = _inputs(spark, tables_dir)
     return filled_product_job(m, n, FILLED_ROWS, FILLED_COLS, fresh_folder(spark, "filled-product"))
 
@@ -194,6 +196,7 @@ def export_single_file(m: DataFrame, n: DataFrame, out_path: str) -> DataFrame:
 
 
 def export_product_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product exported as one ordered text file, returned as read back from it."""
     m, n = _inputs(spark, tables_dir)
     return export_single_file(m, n, fresh_folder(spark, "product-export"))
 
@@ -296,6 +299,7 @@ WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j
 
 
 def sum_duplicate_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M with repeated coordinates merged by adding their values."""
     m, _ = _inputs(spark, tables_dir)
     return mx.sum_cells(m)
 
@@ -307,6 +311,7 @@ WHERE i >= 0 AND i < 2000 AND j >= 0 AND j < 20000
 
 
 def clip_to_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M's entries inside 2000 rows and 20000 columns."""
     m, _ = _inputs(spark, tables_dir)
     return mx.clip(m, CLIP_ROWS, CLIP_COLS)
 
@@ -317,6 +322,7 @@ SELECT i, j, value, r.k AS k FROM left_cells, range(3) r(k)
 
 
 def replicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry of M once per copy number 0, 1, 2."""
     m, _ = _inputs(spark, tables_dir)
     return mx.replicate(m, REPLICAS)
 
@@ -333,6 +339,7 @@ FROM l FULL OUTER JOIN r ON l.k = r.k
 
 
 def cogroup_inner_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inner index: entries of M and N there and the pairs a join makes (for skew planning)."""
     m, n = _inputs(spark, tables_dir)
     return mx.inner_index_profile(m, n)
 
@@ -345,6 +352,7 @@ FROM left_cells WHERE i IS NOT NULL GROUP BY i
 
 
 def row_entry_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row of M: entries, null values and the sum of values, to find dense rows."""
     m, _ = _inputs(spark, tables_dir)
     return mx.row_stats(m)
 
@@ -358,6 +366,7 @@ FROM left_cells WHERE i IS NOT NULL GROUP BY i
 
 
 def group_row_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row of M with its entries ordered by column."""
     m, _ = _inputs(spark, tables_dir)
     return mx.group_rows(m)
 
@@ -370,6 +379,7 @@ SELECT i AS k, 1 AS tag, j AS idx, value FROM right_cells
 
 
 def tagged_union_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both matrices keyed by the inner index, tagged 0 for M and 1 for N."""
     m, n = _inputs(spark, tables_dir)
     return mx.tagged_union(m, n)
 
@@ -378,5 +388,6 @@ TRANSPOSE_SQL = "SELECT j AS i, i AS j, value FROM right_cells"
 
 
 def transpose_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """N with row and column swapped."""
     _, n = _inputs(spark, tables_dir)
     return mx.transpose(n)

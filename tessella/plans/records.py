@@ -48,6 +48,7 @@ def scan_employees_typed_job(employees: DataFrame, set_aside_path: str) -> DataF
 
 
 def scan_employees_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with an integer department number; the other rows are set aside."""
     emp, _ = _records(spark, tables_dir)
     return scan_employees_typed_job(emp, fresh_folder(spark, "employees-set-aside"))
 
@@ -93,6 +94,7 @@ def key_value_join_job(employees: DataFrame, departments: DataFrame, out_path: s
 
 
 def join_key_value_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees joined to departments, written as dno<TAB>ename dname lines."""
     emp, dept = _records(spark, tables_dir)
     return key_value_join_job(
         emp, dept, fresh_folder(spark, "join-key-value"), fresh_folder(spark, "join-key-value-set-aside")
@@ -120,6 +122,7 @@ def spaced_join_job(employees: DataFrame, departments: DataFrame, out_path: str,
 
 
 def join_names_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees joined to departments, written as ename dname lines."""
     emp, dept = _records(spark, tables_dir)
     return spaced_join_job(
         emp, dept, fresh_folder(spark, "join-spaced"), fresh_folder(spark, "join-spaced-set-aside")
@@ -146,6 +149,7 @@ def raw_key_join_job(employees: DataFrame, departments: DataFrame, out_path: str
 
 
 def join_raw_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees joined to departments on the number as stored, written as ename,dname,address lines."""
     emp, dept = _records(spark, tables_dir)
     return raw_key_join_job(emp, dept, fresh_folder(spark, "join-raw-keys"))
 
@@ -162,6 +166,7 @@ ON a.dno = b.dno
 
 
 def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department number: employee rows and department rows, either side possibly zero."""
     emp, dept = _records(spark, tables_dir)
     return rel.key_headcount(emp, dept)
 
@@ -173,6 +178,7 @@ FROM e JOIN d ON e.dno = d.dno GROUP BY e.dno, d.dname
 
 
 def employees_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined employee-department pairs per department number and name."""
     emp, dept = _records(spark, tables_dir)
     return rel.pairs_per_group(emp, dept)
 
@@ -183,6 +189,7 @@ MEAN_BY_KEY_SQL = "SELECT k, AVG(v) AS mean, COUNT(v) AS cnt FROM measurements G
 
 
 def mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and count of measurement values per key, null keys as one group."""
     rows = load_table(spark, tables_dir, "measurements").select("k", "v")
     return rel.mean_by_key(rows)
 
@@ -200,5 +207,6 @@ def average_job(measurements: DataFrame, out_path: str, set_aside_path: str) ->
 
 
 def average_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean per non-null key written as k<TAB>mean lines; rows without a key set aside."""
     rows = load_table(spark, tables_dir, "measurements").select("k", "v")
     return average_job(rows, fresh_folder(spark, "average-out"), fresh_folder(spark, "average-set-aside"))

@@ -88,6 +88,7 @@ class EpochTable:
         return self.spark.read.parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
 
     def commit(self, epoch_id: int, run: str) -> None:
+        """Make one run of one epoch visible to readers."""
         marker = self.spark.range(1).select(F.lit(run).alias("committed_run"))
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.path}/commits/epoch={epoch_id}/run={run}"

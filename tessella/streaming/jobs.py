@@ -134,6 +134,7 @@ def running_mean(measurements: DataFrame) -> DataFrame:
 def run_running_mean(
     measurements: DataFrame, table_path: str, checkpoint: str, state_partitions: int | None = None
 ) -> DataFrame:
+    """Keep each key's mean and count current in ``table_path``; returns the current table."""
     table = EpochTable(measurements.sparkSession, table_path)
     run_batches(running_mean(measurements), _updates_to(table, ["k"]), checkpoint, "update", state_partitions)
     return table.latest(["k"])
@@ -170,6 +171,7 @@ def run_windowed_mean(
     lateness: str = "1 hour",
     state_partitions: int | None = None,
 ) -> DataFrame:
+    """Keep hourly means per key current in ``table_path``, dropping rows behind the watermark."""
     table = EpochTable(measurements.sparkSession, table_path)
     run_batches(
         windowed_mean(measurements, window, lateness),
