@@ -305,20 +305,22 @@ def run_ingest_lines(landed: DataFrame, table_path: str, checkpoint: str) -> Dat
 
 
 # Buckets of the inner index that lay out the entries of the lines product.
-INNER_BUCKETS = 64
+INNER_BUCKETS = 16
 
 
-def _inner_bucket(inner) -> "F.Column":
-    return F.pmod(F.xxhash64(inner), F.lit(INNER_BUCKETS)).cast("int")
+def _inner_bucket(inner, buckets: int = INNER_BUCKETS) -> "F.Column":
+    return F.pmod(F.xxhash64(inner), F.lit(buckets)).cast("int")
 
 
-def _inner_keys(entries: DataFrame, column: str, as_name: str) -> DataFrame:
+def _inner_keys(entries: DataFrame, column: str, as_name: str, buckets: int = INNER_BUCKETS) -> DataFrame:
     """The distinct inner indices of ``entries`` (in ``column``), named ``as_name``, with their bucket."""
     keys = entries.select(F.col(column).alias(as_name)).distinct()
-    return keys.withColumn("bucket", _inner_bucket(F.col(as_name)))
+    return keys.withColumn("bucket", _inner_bucket(F.col(as_name), buckets))
 
 
-def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def run_lines_product(
+    landed: DataFrame, table_path: str, checkpoint: str, inner_buckets: int = INNER_BUCKETS
+) -> DataFrame:
     """Keep the sparse product of all accepted deliveries current as files land.
 
     Each path is processed once, at its first delivery; a delivery holding a
@@ -327,7 +329,11 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
     entries ``dM``, ``dN`` and the entries ``M``, ``N`` of earlier triggers,
     the product grows by ``dM x (N + dN) + M x dN``; those increments are
     appended to ``<table_path>/product`` as mergeable cell parts, and the
-    current product merges them. Returns the current product.
+    current product merges them. Entries are laid out by matrix and
+    ``inner_buckets`` hash buckets of the inner index, so a trigger reads only
+    the earlier entries in buckets its new entries touch (more buckets prune
+    more as history grows, at the cost of more files per trigger). Returns
+    the current product.
     """
     spark = landed.sparkSession
     entries = EpochTable(spark, f"{table_path}/entries")
@@ -349,7 +355,7 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
         typed = ld.typed_entries(accepted)
         inner = F.when(F.col("matrix") == "m", F.col("j")).otherwise(F.col("i"))
         entries.write_uncommitted(
-            typed.withColumn("bucket", _inner_bucket(inner)), epoch_id, run, ["matrix", "bucket"]
+            typed.withColumn("bucket", _inner_bucket(inner, inner_buckets)), epoch_id, run, ["matrix", "bucket"]
         )
         new_entries = entries.read_run(epoch_id, run)
         d_m, d_n = ld.split_matrices(new_entries)
@@ -358,8 +364,8 @@ def run_lines_product(landed: DataFrame, table_path: str, checkpoint: str) -> Da
             # Earlier entries matter only where they meet this batch's inner
             # indices; joining on the bucket folder column as well lets dynamic
             # partition pruning skip the files of other buckets.
-            m_keys = _inner_keys(d_m, "j", "i")
-            n_keys = _inner_keys(d_n, "i", "j")
+            m_keys = _inner_keys(d_m, "j", "i", inner_buckets)
+            n_keys = _inner_keys(d_n, "i", "j", inner_buckets)
             n_old = old.where(F.col("matrix") == "n").join(m_keys, ["bucket", "i"], "left_semi")
             m_old = old.where(F.col("matrix") == "m").join(n_keys, ["bucket", "j"], "left_semi")
             columns = ["i", "j", "value"]
