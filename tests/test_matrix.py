@@ -310,3 +310,13 @@ def test_hot_keys_pick_the_heavy_key_and_split_the_larger_side(spark):
     rows = hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=10).collect()
     assert [(r["k"], r["_splits"], r["_split_left"]) for r in rows] == [(0, 4, True)]
     assert hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=0).count() == 0
+
+
+def test_sorted_entries_cluster_rows_in_column_order(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice([0, 1, 1, 1, 2]), rng.randrange(50), float(rng.randrange(5))) for _ in range(200)]
+    m = spark.createDataFrame(rows + [(None, 3, 1.0)], "i bigint, j bigint, value double")
+    parts = mx.sorted_entries(m).rdd.glom().collect()
+    flat = [(r["i"], r["j"]) for part in parts for r in part]
+    assert flat == sorted((i, j) for i, j, _ in rows)
+    assert all([(r["i"], r["j"]) for r in part] == sorted((r["i"], r["j"]) for r in part) for part in parts)

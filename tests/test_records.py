@@ -65,3 +65,10 @@ def test_broadcast_only_when_counted_small(spark):
     big = spark.range(50)
     assert rel.broadcast_if_small(big, 10) is big
     assert rel.broadcast_if_small(small, 10) is not small
+
+
+def test_typed_join_without_broadcast_gives_the_same_pairs(records):
+    emp, dept = records
+    broadcast = sorted(map(tuple, rel.join_records(emp, dept).collect()))
+    shuffled = sorted(map(tuple, rel.join_records(emp, dept, max_broadcast_rows=1).collect()))
+    assert broadcast == shuffled and len(shuffled) == 3
