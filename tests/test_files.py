@@ -36,7 +36,7 @@ def test_multiply_files_writes_ordered_lines(spark, scratch):
 
 
 def test_multiply_files_strict_fails_on_a_bad_line(spark, scratch):
-    write_text(f"{scratch}/m", M_LINES + ["0,0"])
+    write_text(f"{scratch}/m", M_LINES + ["0,0"])  # a short line, made up for the test
     write_text(f"{scratch}/n", N_LINES)
     with pytest.raises(Exception, match="malformed line"):
         files.multiply_files(spark, f"{scratch}/m", f"{scratch}/n", f"{scratch}/out")

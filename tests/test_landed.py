@@ -15,6 +15,7 @@ def landed_frame(spark, rows):
 
 
 def sample(spark):
+    # Landed lines made up for the test, including a malformed one and a repeated delivery.
     return landed_frame(spark, [
         ("m/a.csv", 1, "0,0,1.0", T1),
         ("m/a.csv", 2, "0,1,2.0", T1),

@@ -54,6 +54,7 @@ def test_lines_product_processes_each_path_once(spark, scratch):
     schema = "path string, line_no bigint, line string, landed_at timestamp"
     t1 = datetime.datetime(2026, 3, 1, 10, 0)
     t2 = datetime.datetime(2026, 3, 2, 10, 0)
+    # Landed lines made up for the test; n/z holds a deliberately malformed line.
     land(spark, source, "a", [("m/x", 1, "0,0,1.0", t1), ("n/y", 1, "0,3,2.0", t1),
                               ("n/z", 1, "0,4,oops", t1)], schema)
     stream = jobs.parquet_stream(spark, f"{source}/*", schema=schema, max_files_per_trigger=1)

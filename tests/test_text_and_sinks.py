@@ -65,6 +65,7 @@ def test_well_formed_lines(spark, line, expected):
     assert (row["i"], row["j"], value) == expected
 
 
+# Malformed lines made up for the test.
 @pytest.mark.parametrize(
     "line, lenient",
     [
