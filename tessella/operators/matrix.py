@@ -21,7 +21,7 @@ exactly as a pair-by-pair sum would give them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,7 +102,7 @@ POSITIVE, NEGATIVE, ZERO, PLUS_INFINITY, MINUS_INFINITY, NAN = 1, 2, 4, 8, 16, 3
 _POS, _NEG, _ZERO, _PINF, _NINF, _NAN = POSITIVE, NEGATIVE, ZERO, PLUS_INFINITY, MINUS_INFINITY, NAN
 
 
-def value_class(value) -> "F.Column":
+def value_class(value) -> Column:
     """The class bit of a value: positive, negative, zero, +Infinity, -Infinity, NaN; 0 for null."""
     return (
         F.when(value.isNull(), F.lit(0))
@@ -115,7 +115,7 @@ def value_class(value) -> "F.Column":
     )
 
 
-def finite_value(value) -> "F.Column":
+def finite_value(value) -> Column:
     """The value when finite, otherwise null."""
     return F.when(
         ~F.isnan(value) & (F.abs(value) != float("inf")), value
@@ -128,7 +128,7 @@ def _summary(value: str, total: str, classes: str) -> list:
     return [F.sum(finite_value(v)).alias(total), F.bit_or(value_class(v)).alias(classes)]
 
 
-def _has(mask: str, bits: int) -> "F.Column":
+def _has(mask: str, bits: int) -> Column:
     return F.col(mask).bitwiseAND(F.lit(bits)) != 0
 
 
@@ -158,7 +158,7 @@ def _pair_flags(ma: str, mb: str) -> dict:
     return {"nan": nan, "pinf": pinf, "ninf": ninf, "nonnull": nonnull}
 
 
-def product_sum(ta: str, ma: str, tb: str, mb: str, name: str = "value") -> list:
+def product_sum(ta: str, ma: str, tb: str, mb: str) -> list:
     """Aggregates over pairs of groups giving ``sum(a * b)`` over all underlying pairs.
 
     Null products are skipped (null when all are); NaN and infinities come
@@ -175,7 +175,7 @@ def product_sum(ta: str, ma: str, tb: str, mb: str, name: str = "value") -> list
     ]
 
 
-def product_value(name: str = "value") -> "F.Column":
+def product_value(name: str = "value") -> Column:
     """The cell value from the aggregates of :func:`product_sum`."""
     return (
         F.when(~F.col("_nonnull"), F.lit(None).cast("double"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import matrix as mx
@@ -308,7 +308,7 @@ def run_ingest_lines(landed: DataFrame, table_path: str, checkpoint: str) -> Dat
 INNER_BUCKETS = 16
 
 
-def _inner_bucket(inner, buckets: int = INNER_BUCKETS) -> "F.Column":
+def _inner_bucket(inner, buckets: int = INNER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(inner), F.lit(buckets)).cast("int")
 
 
