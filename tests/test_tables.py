@@ -85,7 +85,12 @@ def test_power_iteration_against_numpy(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     got = {r["j"]: r["value"] for r in gram.gram_power_iteration(spark, tables).collect()}
     g = np.zeros((512, 512))
-    for p, q, v in duckdb_rows(gram.GRAM_FOURTH_POWER_SQL.split("), h AS")[0].replace("WITH g AS (", "") + "", tables):
+    gram_nulls_as_zero = """
+        SELECT a.j, b.j, SUM(COALESCE(a.value, 0) * COALESCE(b.value, 0))
+        FROM right_cells a JOIN right_cells b ON a.i = b.i
+        WHERE a.j IS NOT NULL AND b.j IS NOT NULL GROUP BY a.j, b.j
+    """
+    for p, q, v in duckdb_rows(gram_nulls_as_zero, tables):
         if 0 <= p < 512 and 0 <= q < 512:
             g[p, q] = v
     x = np.ones(512)
