@@ -45,7 +45,12 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
         "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"),
         F.octet_length(html).alias("bytes"), base32_sha1(html.cast("binary")).alias("digest"),
     )
-    latest = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    # Only content that occurs again needs a reference. The list is written first, so Spark knows
+    # its size and moves the pages only when it is too long to send around.
+    repeated = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")
+    )
+    latest = stage(repeated.where("_n > 1").drop("_n"), fresh_folder(pages.sparkSession, "repeated-pages"))
     linked = rows.join(latest, "digest", "left")
     revisit = F.col("refers_to") > F.col("page_id")
     answer = F.concat(
