@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a matrix line field: space, tab, carriage return.
 FIELD_TRIM = "[ \t\r]"
+# The patterns end in \z because $ would also match before a trailing line break.
 # A signed base-10 integer, as a 64-bit row or column index is written.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent, such as 7, 7.0, -3.25, .5 or 1.25E1.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The spelled-out special values a matrix file may carry.
-SPECIAL_TEXT = r"^[+-]?(NaN|Infinity)$"
+SPECIAL_TEXT = r"^[+-]?(NaN|Infinity)\z"
 
 
 def trim_field(text: Column, chars: str = FIELD_TRIM) -> Column:
     """Strip the given character class from both ends of ``text``."""
-    return F.regexp_replace(text, f"^{chars}+|{chars}+$", "")
+    return F.regexp_replace(text, f"^{chars}+|{chars}+\\z", "")
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:

@@ -47,12 +47,9 @@ def power_iteration(g: DataFrame, size: int, steps: int, stage_every: int = 5) -
 
     The vector has exactly ``size`` rows, so it is broadcast to the tasks
     that scan G, and G is cached clustered by row, so a step's sums need no
-    shuffle. Scaling commutes with ``G``, so the division by the norm is
-    applied every ``stage_every`` steps and at the end, on a vector staged in
-    the shared folder; that bounds the lineage a lost executor would
-    recompute, and only the norm, one number, reaches the driver. An all-zero
-    vector stays all-zero, so stopping early and finishing give the same
-    result.
+    shuffle. Every ``stage_every`` steps the vector is staged in the shared
+    folder, which bounds the lineage a lost executor would recompute. Only the
+    norm, one number, reaches the driver.
     """
     spark = g.sparkSession
     inside = F.col("i").between(0, size - 1) & F.col("j").between(0, size - 1)
@@ -74,18 +71,22 @@ def power_iteration(g: DataFrame, size: int, steps: int, stage_every: int = 5) -
             .groupBy(g["i"].alias("p"))
             .agg(F.sum(F.col("value") * F.col("x")).alias("x"))
         )
-        if (step + 1) % stage_every and step + 1 < steps:
-            x = y.persist()
-            cached.append(x)
-            continue
-        y = stage(y, fresh_folder(spark, "iteration-vector"))
-        norm = y.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
-        x = y.select("p", (F.col("x") / F.lit(norm)).alias("x")) if norm else y
-        for done in cached[1:]:
-            done.unpersist()
-        cached = cached[:1]
-        if not norm:
+        staged = not (step + 1) % stage_every or step + 1 == steps
+        y = stage(y, fresh_folder(spark, "iteration-vector")) if staged else y.persist()
+        # Scaled by the largest entry first, so that squares neither overflow nor vanish.
+        most = y.agg(F.max(F.abs("x"))).first()[0]
+        if staged:
+            for done in cached[1:]:
+                done.unpersist()
+            cached = cached[:1]
+        else:
+            cached.append(y)
+        if not most:
+            x = y
             break
+        scaled = F.col("x") / F.lit(most)
+        norm = y.agg(F.sqrt(F.sum(scaled * scaled))).first()[0]
+        x = y.select("p", (scaled / F.lit(norm)).alias("x"))
     g.unpersist()
     padded = indices.join(F.broadcast(x), "p", "left")
     return padded.select(F.col("p").alias("j"), F.coalesce("x", F.lit(0.0)).alias("value"))

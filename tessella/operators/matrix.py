@@ -26,11 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.session import fresh_folder
-from tessella.operators.skew import (
-    DEFAULT_MAX_HOT_KEYS,
-    DEFAULT_PAIRS_PER_TASK,
-    balanced_join,
-)
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, balanced_join
 
 MATRIX_SCHEMA = T.StructType(
     [
@@ -209,7 +205,6 @@ def product_parts(
     m: DataFrame,
     n: DataFrame | None,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     right_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Per reached cell, the mergeable aggregates of ``M x N``:
@@ -223,14 +218,8 @@ def product_parts(
     """
     a = left_coordinate_sums(m)
     b = right_sums if right_sums is not None else right_coordinate_sums(n)
-    # Pair counts per inner index come from the raw key columns: one cheap
-    # partial count, no second pass over the per-coordinate sums.
-    left_keys = m.where(F.col("i").isNotNull()).select(F.col("j").alias("k"))
-    right_keys = (
-        n.where(F.col("j").isNotNull()).select(F.col("i").alias("k")) if right_sums is None else b.select("k")
-    )
     pairs = balanced_join(
-        a, b, "k", ["i"], ["j"], pairs_per_task, max_hot_keys, count_rows=(left_keys, right_keys)
+        a, b, "k", ["i"], ["j"], pairs_per_task
     )
     return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb"))
 
@@ -252,7 +241,6 @@ def multiply(
     m: DataFrame,
     n: DataFrame,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Sparse product ``M x N``: one row per cell reached by at least one pair.
 
@@ -260,14 +248,13 @@ def multiply(
     and an N entry ``(k, j, b)``. Zero sums are kept; cells no pair reaches are
     absent; inner indices on one side only contribute nothing.
     """
-    return finish_parts(product_parts(m, n, pairs_per_task, max_hot_keys))
+    return finish_parts(product_parts(m, n, pairs_per_task))
 
 
 def partial_products(
     m: DataFrame,
     n: DataFrame,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Every matching pair, unsummed: ``(i, k, j, a * b)``; copies pair again."""
     left = m.where(F.col("i").isNotNull() & F.col("j").isNotNull()).select(
@@ -277,7 +264,7 @@ def partial_products(
         F.col("i").alias("k"), "j", F.col("value").alias("b")
     )
     pairs = balanced_join(
-        left, right, "k", ["i", "a"], ["j", "b"], pairs_per_task, max_hot_keys
+        left, right, "k", ["i", "a"], ["j", "b"], pairs_per_task
     )
     return pairs.select("i", "k", "j", (F.col("a") * F.col("b")).alias("value"))
 
@@ -343,7 +330,6 @@ def dot_cells(
     n: DataFrame,
     cells: DataFrame,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """The product's value at each requested cell ``(i, j)``, ``0.0`` where no pair meets.
 
@@ -361,8 +347,7 @@ def dot_cells(
     a = left_coordinate_sums(m)
     b = right_coordinate_sums(n)
     aimed = balanced_join(
-        a, targets, "i", ["k"], ["j"], pairs_per_task, max_hot_keys,
-        count_rows=(m.select("i"), targets.select("i")),
+        a, targets, "i", ["k"], ["j"], pairs_per_task
     )
     dots = (
         aimed.join(b, ["k", "j"])

@@ -13,20 +13,6 @@ from pyspark.sql import functions as F
 
 from tessella.functions.parse import parse_key_number
 
-# Rows a join side may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
-
-    The count reads no columns of a Parquet table. A larger side is returned
-    unchanged and joins by shuffle, where adaptive execution splits skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def with_typed_key(df: DataFrame, key: str = "dno", out: str = "dno_number") -> DataFrame:
     """Add ``out``: the integer read from ``key`` after trimming spaces, or null."""
@@ -47,28 +33,24 @@ def typed_records(df: DataFrame, key: str = "dno") -> tuple[DataFrame, DataFrame
     return typed, set_aside
 
 
-def join_records(
-    employees: DataFrame, departments: DataFrame, key: str = "dno", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def join_records(employees: DataFrame, departments: DataFrame, key: str = "dno") -> DataFrame:
     """Inner equi-join of typed records on the integer ``key``.
 
     Every pair of rows with equal numbers is kept, copies pairing again;
-    unmatched rows vanish. The department side is broadcast when a count
-    proves it small, so a department holding most employees causes no skew.
+    unmatched rows vanish. Spark broadcasts the department side when the
+    size of its files allows, and otherwise splits the rows of heavy keys.
     """
     emp, _ = typed_records(employees, key)
     dept, _ = typed_records(departments, key)
-    return emp.join(broadcast_if_small(dept, max_broadcast_rows), key)
+    return emp.join(dept, key)
 
 
-def join_raw_keys(
-    employees: DataFrame, departments: DataFrame, key: str = "dno", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def join_raw_keys(employees: DataFrame, departments: DataFrame, key: str = "dno") -> DataFrame:
     """Inner equi-join on keys compared as stored text; null or empty keys match nothing."""
     usable = F.col(key).isNotNull() & (F.col(key) != "")
     emp = employees.where(usable)
     dept = departments.where(usable)
-    return emp.join(broadcast_if_small(dept, max_broadcast_rows), key)
+    return emp.join(dept, key)
 
 
 def key_headcount(employees: DataFrame, departments: DataFrame, key: str = "dno") -> DataFrame:

@@ -6,16 +6,16 @@ owns ``k``. Adaptive execution splits a partition only when its *input* is
 large, so a key with a moderate number of rows on both sides but a quadratic
 number of pairs slips through.
 
-``balanced_join`` counts the pairs per key first (two small aggregations whose
-shuffles read only the key column), picks the keys whose pairs exceed the work
-of one task, and spreads each of them over several salt values: the larger side
-is divided between the salts by a hash of its rows, the smaller side is copied
-to every salt. Every pair still meets exactly once, so the result is the plain
-inner join. Keys below the threshold keep salt 0 and join as usual.
-
-The table of hot keys is bounded by construction: at most ``max_hot_keys`` rows
-(the keys with the most pairs), so it is broadcast without a size risk. Keys
-beyond that bound still join exactly, only without the extra spreading.
+``balanced_join`` lays each key's pairs out as a grid. With ``P`` pairs per task
+and ``T = sqrt(P)``, the left rows are divided into
+``ceil(n_left * min(n_right, T) / P)`` parts and the right rows likewise, and each
+part is copied across the parts of the other side. Every pair meets in exactly one
+cell of the grid, so the result is the plain inner join. A cell holds about ``P``
+pairs and at most about ``T`` rows of a side that is itself divided; for most keys the
+formula gives a single cell.
+
+Keys with several cells are sent to all tasks. Each accounts for more than ``P`` pairs,
+so there are fewer of them than the join has tasks' worth of work.
 """
 
 from __future__ import annotations
@@ -25,63 +25,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pairs one task should produce at most before its key is spread over salts.
+# Pairs one task should produce.
 DEFAULT_PAIRS_PER_TASK = 20_000_000
-# Upper bound on the number of keys that get salted (rows of the broadcast table).
-DEFAULT_MAX_HOT_KEYS = 10_000
 
-_SALT = "_salt"
-_SPLITS = "_splits"
-_SPLIT_LEFT = "_split_left"
+_LEFT, _RIGHT, _CELL = "_left_parts", "_right_parts", "_cell"
 
 
-def pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Per join key: rows on each side and the pairs an inner join makes there."""
-    n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("n_left"))
-    n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("n_right"))
-    return n_left.join(n_right, key).withColumn(
-        "n_pairs", F.col("n_left") * F.col("n_right")
-    )
-
+def grid_parts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """Keys whose pairs fill more than one task, with the parts of either side.
 
-def hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Keys whose pairs exceed one task's share, with the number of salts for each.
-
-    ``_split_left`` tells which side is divided between the salts (the larger
-    one); the other side is copied once per salt.
+    Counts are doubles, so the pairs of two very large sides do not overflow.
     """
-    counts = pair_counts(left, right, key)
-    splits = F.least(
-        F.ceil(F.col("n_pairs") / F.lit(pairs_per_task)),
-        F.greatest(F.col("n_left"), F.col("n_right")),
-    ).cast("int")
-    return (
-        counts.where(F.col("n_pairs") > F.lit(pairs_per_task))
-        .orderBy(F.col("n_pairs").desc())
-        .limit(max_hot_keys)
-        .select(
-            key,
-            splits.alias(_SPLITS),
-            (F.col("n_left") >= F.col("n_right")).alias(_SPLIT_LEFT),
-        )
-    )
+    n_left = left.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_n_left"))
+    n_right = right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_n_right"))
+    side = F.lit(float(pairs_per_task) ** 0.5)
 
+    def parts(mine: str, other: str) -> Column:
+        return F.ceil(F.col(mine) * F.least(F.col(other), side) / F.lit(float(pairs_per_task)))
 
-def _salts(spread: Sequence[str], divide_here: Column) -> Column:
-    """Salt values for one side's rows: one hashed salt, or all of them."""
-    one = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col(_SPLITS)).cast("int"))
-    every = F.sequence(F.lit(0), F.col(_SPLITS) - 1)
-    return (
-        F.when(F.col(_SPLITS).isNull(), F.array(F.lit(0)))
-        .when(divide_here, one)
-        .otherwise(every)
+    counted = n_left.join(n_right, key).select(
+        key, parts("_n_left", "_n_right").alias(_LEFT), parts("_n_right", "_n_left").alias(_RIGHT)
     )
+    return counted.where((F.col(_LEFT) > 1) | (F.col(_RIGHT) > 1))
 
 
 def balanced_join(
@@ -91,24 +56,21 @@ def balanced_join(
     left_spread: Sequence[str],
     right_spread: Sequence[str],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    count_rows: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads high fan-out keys over several tasks.
+    """Inner equi-join on ``key`` that spreads the pairs of heavy keys over several tasks.
 
     ``left_spread`` / ``right_spread`` name columns that vary within a key on
-    each side; their hash assigns a row to a salt when that side is divided.
-    ``count_rows`` optionally gives cheaper frames (holding the key column)
-    whose per-key counts bound each side's counts, such as the raw rows
-    behind an aggregated side. The result has the columns of both sides (the
-    key once), exactly as ``left.join(right, key)``.
+    each side; their hash assigns a row to its part. The result has the columns
+    of both sides (the key once), exactly as ``left.join(right, key)``.
     """
-    counted_left, counted_right = count_rows or (left, right)
-    hot = F.broadcast(hot_keys(counted_left, counted_right, key, pairs_per_task, max_hot_keys))
-    salted_left = left.join(hot, key, "left").withColumn(
-        _SALT, F.explode(_salts(left_spread, F.col(_SPLIT_LEFT)))
-    ).drop(_SPLITS, _SPLIT_LEFT)
-    salted_right = right.join(hot, key, "left").withColumn(
-        _SALT, F.explode(_salts(right_spread, ~F.col(_SPLIT_LEFT)))
-    ).drop(_SPLITS, _SPLIT_LEFT)
-    return salted_left.join(salted_right, [key, _SALT]).drop(_SALT)
+    grid = F.broadcast(grid_parts(left, right, key, pairs_per_task))
+    rows, columns = (F.coalesce(F.col(c), F.lit(1).cast("bigint")) for c in (_LEFT, _RIGHT))
+
+    def part(spread: Sequence[str], parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*spread), parts)
+
+    across = F.transform(F.sequence(F.lit(0).cast("bigint"), columns - 1), lambda c: part(left_spread, rows) * columns + c)
+    down = F.transform(F.sequence(F.lit(0).cast("bigint"), rows - 1), lambda r: r * columns + part(right_spread, columns))
+    placed_left = left.join(grid, key, "left").withColumn(_CELL, F.explode(across)).drop(_LEFT, _RIGHT)
+    placed_right = right.join(grid, key, "left").withColumn(_CELL, F.explode(down)).drop(_LEFT, _RIGHT)
+    return placed_left.join(placed_right, [key, _CELL]).drop(_CELL)

@@ -77,7 +77,7 @@ def join_files(
     else:
         emp = read_records(spark, employees_path, EMPLOYEE_SCHEMA)
         dept = read_records(spark, departments_path, DEPARTMENT_SCHEMA)
-        joined = emp.join(rel.broadcast_if_small(dept), "dno")
+        joined = emp.join(dept, "dno")
         label = F.concat(F.col("ename"), F.lit(" "), F.col("dname"))
         line = F.concat(as_text(F.col("dno")), F.lit(TAB), label) if layout == "key_value" else label
     out = joined.select(line.alias("line"))

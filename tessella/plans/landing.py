@@ -127,7 +127,8 @@ def load_tables_job(landed: DataFrame, out_path: str) -> DataFrame:
     entries = ld.typed_entries(checked)
     entries.write.mode("errorifexists").partitionBy("matrix").parquet(f"{out_path}/entries")
     ld.quarantine(checked).write.mode("errorifexists").parquet(f"{out_path}/quarantine")
-    loaded = landed.sparkSession.read.parquet(f"{out_path}/entries")
+    # A partitioned write of no rows leaves no file to take the schema from.
+    loaded = landed.sparkSession.read.schema(entries.schema).parquet(f"{out_path}/entries")
     return loaded.select("matrix", "path", "line_no", "i", "j", "value")
 
 

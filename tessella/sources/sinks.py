@@ -25,14 +25,14 @@ def write_lines(
 
     ``sort_by`` orders lines within each output file (each part file is then
     sorted, as a key-sorted reducer output is). With ``single_file`` the lines
-    are globally ordered by ``sort_by`` and written as exactly one file: the
-    sort runs range-partitioned in parallel and one task concatenates the
-    sorted ranges in order while writing.
+    are ordered by ``sort_by`` and written as exactly one file by one task,
+    which suits exports that a single machine reads.
     """
     line_col = F.col(line) if isinstance(line, str) else line
     if single_file:
-        ordered = df.orderBy(*sort_by) if sort_by else df
-        out = ordered.select(line_col.alias("value")).coalesce(1)
+        gathered = df.repartition(1)
+        ordered = gathered.sortWithinPartitions(*sort_by) if sort_by else gathered
+        out = ordered.select(line_col.alias("value"))
     elif sort_by:
         out = df.sortWithinPartitions(*sort_by).select(line_col.alias("value"))
     else:

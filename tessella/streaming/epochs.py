@@ -29,6 +29,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -57,11 +58,22 @@ def merged_by(merge: Callable[[DataFrame], DataFrame]) -> Combine:
 
 
 class EpochTable:
-    """A folder of per-epoch outputs; see the module documentation."""
+    """A folder of per-epoch outputs; see the module documentation.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Tables written in partition folders need ``schema``: an epoch without rows
+    then leaves no file from which readers could take it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _read(self, path: str, *folders: T.StructField) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(T.StructType([*self.schema.fields, *folders]))
+        return reader.parquet(path)
 
     def write(self, batch: DataFrame, epoch_id: int, run: str | None = None) -> str:
         """Write one epoch's rows and then its commit marker; returns the run id."""
@@ -85,7 +97,7 @@ class EpochTable:
 
     def read_run(self, epoch_id: int, run: str) -> DataFrame:
         """The rows one run wrote for one epoch, committed or not (for the writer itself)."""
-        return self.spark.read.parquet(f"{self.path}/data/epoch={epoch_id}/run={run}")
+        return self._read(f"{self.path}/data/epoch={epoch_id}/run={run}")
 
     def commit(self, epoch_id: int, run: str) -> None:
         """Make one run of one epoch visible to readers."""
@@ -105,7 +117,8 @@ class EpochTable:
         batch function sees as the state left by the batches before it.
         """
         chosen = self._committed_runs()
-        data = self.spark.read.parquet(f"{self.path}/data")
+        folders = T.StructField("epoch", T.IntegerType()), T.StructField("run", T.StringType())
+        data = self._read(f"{self.path}/data", *folders)
         if before_epoch is not None:
             chosen = chosen.where(F.col("epoch") < before_epoch)
             data = data.where(F.col("epoch") < before_epoch)

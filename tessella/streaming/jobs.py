@@ -196,7 +196,6 @@ def run_employee_join(
     """
     spark = employees.sparkSession
     typed_departments, _ = rel.typed_records(departments, "dno")
-    typed_departments = rel.broadcast_if_small(typed_departments)
     joined = EpochTable(spark, f"{table_path}/joined")
     set_aside = EpochTable(spark, f"{table_path}/set_aside")
 
@@ -336,7 +335,6 @@ def run_lines_product(
     the current product.
     """
     spark = landed.sparkSession
-    entries = EpochTable(spark, f"{table_path}/entries")
     rejected = EpochTable(spark, f"{table_path}/rejected")
     paths = EpochTable(spark, f"{table_path}/paths")
     product = EpochTable(spark, f"{table_path}/product")
@@ -354,9 +352,9 @@ def run_lines_product(
         # files rather than a recomputed plan.
         typed = ld.typed_entries(accepted)
         inner = F.when(F.col("matrix") == "m", F.col("j")).otherwise(F.col("i"))
-        entries.write_uncommitted(
-            typed.withColumn("bucket", _inner_bucket(inner, inner_buckets)), epoch_id, run, ["matrix", "bucket"]
-        )
+        laid_out = typed.withColumn("bucket", _inner_bucket(inner, inner_buckets))
+        entries = EpochTable(spark, f"{table_path}/entries", laid_out.schema)
+        entries.write_uncommitted(laid_out, epoch_id, run, ["matrix", "bucket"])
         new_entries = entries.read_run(epoch_id, run)
         d_m, d_n = ld.split_matrices(new_entries)
         if entries.exists():

@@ -126,7 +126,7 @@ def test_balanced_join_spreads_hot_keys_and_keeps_every_pair(spark):
     left = spark.createDataFrame([(k % 3, i) for i, k in enumerate(range(60))], "k long, i long")
     right = spark.createDataFrame([(k % 3, 100 + j) for j, k in enumerate(range(45))], "k long, j long")
     plain = sorted(map(tuple, left.join(right, "k").select("k", "i", "j").collect()))
-    hot = balanced_join(left, right, "k", ["i"], ["j"], pairs_per_task=10, max_hot_keys=2)
+    hot = balanced_join(left, right, "k", ["i"], ["j"], pairs_per_task=10)
     assert sorted(map(tuple, hot.select("k", "i", "j").collect())) == plain
     assert len(plain) == 3 * 20 * 15
 
@@ -301,15 +301,31 @@ def test_sql_product_matches_pairwise_sums_with_special_values(spark):
     assert all(same(got[k], want[k]) for k in want), (got, want)
 
 
-def test_hot_keys_pick_the_heavy_key_and_split_the_larger_side(spark):
-    from tessella.operators.skew import hot_keys
+def test_heavy_keys_are_divided_on_both_sides(spark):
+    from tessella.operators.skew import grid_parts
 
-    # Key 0: 40 left rows x 5 right rows = 200 pairs; key 1: 3 x 3 = 9 pairs.
-    left = spark.createDataFrame([(0, n) for n in range(40)] + [(1, n) for n in range(3)], "k long, i long")
-    right = spark.createDataFrame([(0, n) for n in range(5)] + [(1, n) for n in range(3)], "k long, j long")
-    rows = hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=10).collect()
-    assert [(r["k"], r["_splits"], r["_split_left"]) for r in rows] == [(0, 4, True)]
-    assert hot_keys(left, right, "k", pairs_per_task=50, max_hot_keys=0).count() == 0
+    # Key 0: 100 x 100 pairs; key 1: 400 x 2; key 2: 3 x 3.
+    left = spark.range(503).selectExpr("CASE WHEN id < 100 THEN 0 WHEN id < 500 THEN 1 ELSE 2 END AS k", "id AS i")
+    right = spark.range(105).selectExpr("CASE WHEN id < 100 THEN 0 WHEN id < 102 THEN 1 ELSE 2 END AS k", "id AS j")
+    parts = {r["k"]: (r["_left_parts"], r["_right_parts"]) for r in grid_parts(left, right, "k", 100).collect()}
+    assert parts == {0: (10, 10), 1: (8, 1)}
+    pairs = balanced_join(left, right, "k", ["i"], ["j"], pairs_per_task=100)
+    assert pairs.count() == pairs.distinct().count() == 100 * 100 + 800 + 9
+
+
+def test_repeated_coordinates_count_once_for_the_grid(spark):
+    m = spark.range(10_000).selectExpr("0L AS i", "0L AS j", "1.0D AS value")
+    n = spark.range(100).selectExpr("0L AS i", "id AS j", "1.0D AS value")
+    assert {r["value"] for r in mx.multiply(m, n, pairs_per_task=1000).collect()} == {10_000.0}
+
+
+@pytest.mark.parametrize("size", [1e40, 1e-170, 1.0])
+def test_power_iteration_keeps_extreme_values_in_range(spark, size):
+    from tessella.operators.linalg import power_iteration
+
+    g = mx.from_entries(spark, [(0, 0, size), (1, 1, size / 1e40)])
+    got = {r["j"]: r["value"] for r in power_iteration(g, 2, 12).collect()}
+    assert got[0] == pytest.approx(1.0) and got[1] == pytest.approx(0.0)
 
 
 def test_sorted_entries_cluster_rows_in_column_order(spark):

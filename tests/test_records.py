@@ -60,15 +60,7 @@ def test_means_per_key(spark):
     assert got[4] == (None, 0)
 
 
-def test_broadcast_only_when_counted_small(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert rel.broadcast_if_small(big, 10) is big
-    assert rel.broadcast_if_small(small, 10) is not small
-
-
-def test_typed_join_without_broadcast_gives_the_same_pairs(records):
-    emp, dept = records
-    broadcast = sorted(map(tuple, rel.join_records(emp, dept).collect()))
-    shuffled = sorted(map(tuple, rel.join_records(emp, dept, max_broadcast_rows=1).collect()))
-    assert broadcast == shuffled and len(shuffled) == 3
+def test_a_line_break_is_no_part_of_a_number(spark):
+    # Made-up fields with the line ends that files from other systems leave behind.
+    rows = spark.createDataFrame([("7\r",), ("7\n",), ("7\r\n",), (" 007 ",)], "dno string")
+    assert [r.dno_number for r in rel.with_typed_key(rows).collect()] == [None, None, None, 7]

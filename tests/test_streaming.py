@@ -68,6 +68,12 @@ def test_lines_product_processes_each_path_once(spark, scratch):
     assert {(r["i"], r["j"], r["value"]) for r in second.collect()} == {(0, 3, 3.0), (7, 3, 9.0)}
     rejected = spark.read.parquet(f"{scratch}/table/rejected/data").collect()
     assert [r["path"] for r in rejected] == ["n/z"]
+    # Triggers without any accepted line: a repeated delivery, then a made-up malformed file.
+    for name, lines in (("c", [("m/w", 1, "7,0,3.0", t2)]), ("d", [("m/bad", 1, "7,0", t2)])):
+        land(spark, source, name, lines, schema)
+        stream = jobs.parquet_stream(spark, f"{source}/*", schema=schema, max_files_per_trigger=1)
+        again = jobs.run_lines_product(stream, f"{scratch}/table", f"{scratch}/ck")
+        assert {(r["i"], r["j"], r["value"]) for r in again.collect()} == {(0, 3, 3.0), (7, 3, 9.0)}
 
 
 def test_windowed_mean_drops_rows_behind_the_watermark(spark, scratch):
