@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.session import fresh_folder
-from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, balanced_join
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, balanced_join, grid_parts
 
 MATRIX_SCHEMA = T.StructType(
     [
@@ -302,6 +302,31 @@ def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def multiply_vector(m: DataFrame, x: DataFrame) -> DataFrame:
+    """``M x`` as ``(i, value)`` for a vector ``x`` of ``(j, value)`` with one row per index.
+
+    A row exists when one of its entries meets an entry of the vector. The vector is a matrix
+    with a single column, so nulls, NaN and infinities follow :func:`row_totals`.
+    """
+    return row_totals(m, x.select(F.col("j").alias("i"), F.lit(0).cast("bigint").alias("j"), "value"))
+
+
+def skewed_inner_indices(m: DataFrame, n: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """Inner indices whose pairs exceed one task's share, and how the product divides them.
+
+    Copies of a coordinate count once, as they are summed before the join. ``left_salts`` and
+    ``right_salts`` are the parts of M's and N's entries; every pair of parts is a task's work.
+    """
+    present = F.col("i").isNotNull() & F.col("j").isNotNull()
+    left = m.where(present).select("i", F.col("j").alias("k")).distinct()
+    right = n.where(present).select(F.col("i").alias("k"), "j").distinct()
+    n_left, n_right = F.col("_n_left").cast("bigint"), F.col("_n_right").cast("bigint")
+    return grid_parts(left, right, "k", pairs_per_task).select(
+        "k", n_left.alias("n_left"), n_right.alias("n_right"), (n_left * n_right).alias("n_pairs"),
+        F.col("_left_parts").alias("left_salts"), F.col("_right_parts").alias("right_salts"),
+    )
+
+
 def column_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     """Column sums of ``M x N`` without forming the product.
 

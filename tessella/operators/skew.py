@@ -44,7 +44,7 @@ def grid_parts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int
         return F.ceil(F.col(mine) * F.least(F.col(other), side) / F.lit(float(pairs_per_task)))
 
     counted = n_left.join(n_right, key).select(
-        key, parts("_n_left", "_n_right").alias(_LEFT), parts("_n_right", "_n_left").alias(_RIGHT)
+        key, "_n_left", "_n_right", parts("_n_left", "_n_right").alias(_LEFT), parts("_n_right", "_n_left").alias(_RIGHT)
     )
     return counted.where((F.col(_LEFT) > 1) | (F.col(_RIGHT) > 1))
 
@@ -63,7 +63,7 @@ def balanced_join(
     each side; their hash assigns a row to its part. The result has the columns
     of both sides (the key once), exactly as ``left.join(right, key)``.
     """
-    grid = F.broadcast(grid_parts(left, right, key, pairs_per_task))
+    grid = F.broadcast(grid_parts(left, right, key, pairs_per_task).select(key, _LEFT, _RIGHT))
     rows, columns = (F.coalesce(F.col(c), F.lit(1).cast("bigint")) for c in (_LEFT, _RIGHT))
 
     def part(spread: Sequence[str], parts: Column) -> Column:

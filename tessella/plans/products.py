@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessella.operators import matrix as mx
 from tessella.session import fresh_folder
 from tessella.sources.sinks import write_lines, write_matrix
-from tessella.sources.tables import left_matrix, register, right_matrix
+from tessella.sources.tables import left_matrix, load_table, register, right_matrix
 from tessella.functions.format import matrix_line
 
 # Shape of the bounds filter job.
@@ -391,3 +391,26 @@ def transpose_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N with row and column swapped."""
     _, n = _inputs(spark, tables_dir)
     return mx.transpose(n)
+
+
+# --- matrix times vector, and a report on heavy inner indices -----------------------------
+
+VECTOR_PRODUCT_SQL = """
+SELECT m.i, SUM(m.value * x.value) + 0.0 AS value
+FROM left_cells m JOIN vector_cells x ON m.j = x.j
+WHERE m.i IS NOT NULL GROUP BY m.i
+"""
+
+
+def matrix_vector_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The left matrix times the vector: the core step of iterative solvers."""
+    return mx.multiply_vector(left_matrix(spark, tables_dir), load_table(spark, tables_dir, "vector_cells"))
+
+
+# Pairs that the report counts as one task's share.
+REPORTED_SHARE = 100
+
+
+def inner_index_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inner indices with more pairs than one task's share, and the parts into which the product divides them."""
+    return mx.skewed_inner_indices(left_matrix(spark, tables_dir), right_matrix(spark, tables_dir), REPORTED_SHARE)

@@ -2,7 +2,7 @@ import math
 
 import duckdb
 
-TABLES = ["left_cells", "right_cells", "matrix_lines", "employees", "departments", "measurements"]
+TABLES = ["left_cells", "right_cells", "matrix_lines", "employees", "departments", "measurements", "vector_cells"]
 
 
 def normalise(value):
