@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bpe, divergence, mixing, queries, simhash, surrogates
+from tessella.llm import bpe, divergence, queries, simhash, surrogates
 from tessella.session import fresh_folder
 from tessella.sources.sinks import stage
 from tessella.sources.tables import load_table
