@@ -13,7 +13,7 @@ of one range are ordered together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.llm.text import word_count
@@ -57,13 +57,13 @@ def mix(
     share: float = 1.5,
     limit: float = 2.0,
     seed: int = 7,
-    quality: Column | None = None,
+    quality: DataFrame | None = None,
     whole_documents: bool = False,
 ) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` for every row of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; ``quality`` is a positive
-    sampling weight computed from its columns (1 where null). ``taken`` counts the
+    ``docs`` has ``doc_id``, ``text`` and ``source``; ``quality`` has one positive
+    sampling ``weight`` per ``doc_id`` (1 where missing). ``taken`` counts the
     words the mix takes of a document, repeated passes included. The document
     in which a source's budget ends gives only the words that are left, or with
     ``whole_documents`` all of its words if at least half of them fit. Null or blank
@@ -71,12 +71,17 @@ def mix(
     Rows repeated under one id are sampled one by one.
     """
     spark = docs.sparkSession
-    weight = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1e-6))
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    # Only ids and sizes meet the weights; texts stay where they are read.
     sized = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        word_count(F.col("text")).alias("size"), (-F.log(uniform) / weight).alias("_key"),
+        word_count(F.col("text")).alias("size"),
     )
+    weight = F.lit(1.0)
+    if quality is not None:
+        sized = sized.join(quality.select("doc_id", F.col("weight").alias("_weight")), "doc_id", "left")
+        weight = F.greatest(F.coalesce("_weight", F.lit(1.0)), F.lit(1e-6))
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    sized = sized.select("doc_id", "source", "size", (-F.log(uniform) / weight).alias("_key"))
     # exp(-key) lies between 0 and 1, so its ranges are those of the key.
     sized = sized.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES))
     sized = stage(sized, fresh_folder(spark, "document-sizes"))

@@ -76,24 +76,21 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rans.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _mix_options(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tuple[DataFrame, dict]:
-    """Documents with their quality label, and the options of the mix: good ones are preferred."""
-    labels = load_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
-    preferred = F.when(F.col("_quality") == 1, 2.0).when(F.col("_quality") == 0, 0.5).otherwise(1.0)
-    return docs.join(labels, "doc_id", "left"), {"weights": SOURCE_WEIGHTS, "quality": preferred}
+def _mix_options(spark: SparkSession, tables_dir: str) -> dict:
+    """The options of the mix: sources take the weights in turn, and good documents are preferred."""
+    labels = load_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    preferred = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    return {"weights": SOURCE_WEIGHTS, "quality": labels.select("doc_id", preferred.alias("weight"))}
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources at target weights takes from every document."""
-    docs = load_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    labelled, options = _mix_options(spark, docs, tables_dir)
-    return mixing.mix(labelled, **options)
+    return mixing.mix(load_table(spark, tables_dir, "documents"), **_mix_options(spark, tables_dir))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` as often as the mix takes each, with their own columns."""
-    labelled, options = _mix_options(spark, docs, tables_dir)
-    return mixing.mixed_documents(labelled, **options).select(*docs.columns)
+    return mixing.mixed_documents(docs, **_mix_options(spark, tables_dir))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
