@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessella.functions.format import TAB, as_text
 from tessella.operators import relational as rel
 from tessella.session import fresh_folder
-from tessella.sources.sinks import write_key_value, write_lines
+from tessella.sources.sinks import stage, write_key_value, write_lines
 from tessella.sources.tables import load_table
 
 # A department number as DuckDB reads it: the space-trimmed text if it is a
@@ -89,6 +89,7 @@ def key_value_join_job(employees: DataFrame, departments: DataFrame, out_path: s
     out = joined.select(
         "dno", "ename", "dname", F.concat(as_text(F.col("dno")), F.lit(TAB), label).alias("line")
     )
+    out = stage(out, fresh_folder(out.sparkSession, "joined-key-value"))  # joined once, for the lines and the caller
     write_lines(out, "line", out_path)
     return out
 
@@ -117,6 +118,7 @@ def spaced_join_job(employees: DataFrame, departments: DataFrame, out_path: str,
     out = joined.select(
         "ename", "dname", F.concat(F.col("ename"), F.lit(" "), F.col("dname")).alias("line")
     )
+    out = stage(out, fresh_folder(out.sparkSession, "joined-spaced"))  # joined once, for the lines and the caller
     write_lines(out, "line", out_path)
     return out
 
@@ -144,6 +146,7 @@ def raw_key_join_job(employees: DataFrame, departments: DataFrame, out_path: str
     joined = rel.join_raw_keys(employees, departments)
     line = F.concat_ws(",", F.col("ename"), F.col("dname"), as_text(F.col("address")))
     out = joined.select("ename", "dname", "address", line.alias("line"))
+    out = stage(out, fresh_folder(out.sparkSession, "joined-raw-keys"))  # joined once, for the lines and the caller
     write_lines(out, "line", out_path)
     return out
 
@@ -202,6 +205,7 @@ def average_job(measurements: DataFrame, out_path: str, set_aside_path: str) ->
     within each file; rows with a null key are written to ``set_aside_path``."""
     measurements.where(F.col("k").isNull()).write.mode("errorifexists").parquet(set_aside_path)
     means = rel.mean_by_key(measurements.where(F.col("k").isNotNull())).select("k", "mean")
+    means = stage(means, fresh_folder(means.sparkSession, "means"))  # computed once, for the lines and the caller
     write_key_value(means, out_path, "k", "mean", sort_by=["k"])
     return means
 

@@ -1,6 +1,7 @@
 import pytest
 
 from tessella.operators import relational as rel
+from tessella.plans import records as jobs
 
 EMPLOYEES = [("Smith", "1", "23 Park Ave"), ("Jones", "2", "100 Main St"), ("Mary", "1", "35 S. Center Str")]
 DEPARTMENTS = [("CSE", "1"), ("EE", "2")]
@@ -64,3 +65,34 @@ def test_a_line_break_is_no_part_of_a_number(spark):
     # Made-up fields with the line ends that files from other systems leave behind.
     rows = spark.createDataFrame([("7\r",), ("7\n",), ("7\r\n",), (" 007 ",)], "dno string")
     assert [r.dno_number for r in rel.with_typed_key(rows).collect()] == [None, None, None, 7]
+
+
+def _written_lines(spark, path):
+    return sorted(r.value for r in spark.read.text(path).collect())
+
+
+def test_join_jobs_write_the_lines_they_return(spark, records, scratch):
+    emp, dept = records
+    # A made-up employee without a usable department number.
+    emp = emp.unionByName(spark.createDataFrame([("Lee", "tbd", None)], emp.schema))
+    keyed = jobs.key_value_join_job(emp, dept, f"{scratch}/keyed", f"{scratch}/keyed-rest")
+    spaced = jobs.spaced_join_job(emp, dept, f"{scratch}/spaced", f"{scratch}/spaced-rest")
+    raw = jobs.raw_key_join_job(emp, dept, f"{scratch}/raw")
+    assert _written_lines(spark, f"{scratch}/keyed") == ["1\tMary CSE", "1\tSmith CSE", "2\tJones EE"]
+    assert _written_lines(spark, f"{scratch}/spaced") == ["Jones EE", "Mary CSE", "Smith CSE"]
+    assert _written_lines(spark, f"{scratch}/raw") == [
+        "Jones,EE,100 Main St", "Mary,CSE,35 S. Center Str", "Smith,CSE,23 Park Ave",
+    ]
+    for name, rows in (("keyed", keyed), ("spaced", spaced), ("raw", raw)):
+        assert sorted(r.line for r in rows.collect()) == _written_lines(spark, f"{scratch}/{name}")
+    for name in ("keyed", "spaced"):
+        assert [tuple(r) for r in spark.read.parquet(f"{scratch}/{name}-rest/employees").collect()] == [("Lee", "tbd", None)]
+        assert spark.read.parquet(f"{scratch}/{name}-rest/departments").isEmpty()
+
+
+def test_average_job_writes_means_and_sets_null_keys_aside(spark, scratch):
+    rows = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, None), (None, 9.0)], "k int, v double")
+    means = jobs.average_job(rows, f"{scratch}/means", f"{scratch}/rest")
+    assert sorted(map(tuple, means.collect())) == [(1, 3.0), (2, None)]
+    assert _written_lines(spark, f"{scratch}/means")[0] == "1\t3.0"
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rest").collect()] == [(None, 9.0)]
