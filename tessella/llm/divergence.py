@@ -49,11 +49,16 @@ def _left_after_removing(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, "")).cast("bigint")
 
 
-def _windows(hashes: Column) -> Column:
-    """A hash of every window of 8 words, with its position, in the order of the hashes."""
-    n = F.size(hashes) - (REPEAT_WINDOW - 1)
-    hashed = F.transform(F.sequence(F.lit(1), n), lambda k: F.xxhash64(F.slice(hashes, k, REPEAT_WINDOW)))
-    return F.when(n > 0, hashed)
+def _windows(hashes: Column, width: int = 1) -> Column:
+    """A hash of every window of 8 words, made of two windows of half the length at each step.
+
+    ``hashes`` are those of windows of ``width`` words, one from each word on.
+    """
+    if width == REPEAT_WINDOW:
+        n = F.size(hashes) - (REPEAT_WINDOW - 1)
+        return F.when(n > 0, F.slice(hashes, F.lit(1), n))
+    wider = F.transform(hashes, lambda h, k: F.xxhash64(h, F.get(hashes, k + width)))
+    return bind(wider, lambda wider: _windows(wider, 2 * width))
 
 
 def _starts_of_repeats(windows: Column) -> Column:
