@@ -28,8 +28,9 @@ CARD = r"(?<![0-9.\-])[0-9]{4}(?:[ \-]?[0-9]{4}){2}[ \-]?[0-9]{1,7}(?![0-9])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 # Titles by the gender that they tell.
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа", "m": "Mr|Herr|Monsieur|Señor|господин"}
-NAME = r"\b(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-PERSONAL = "|".join([EMAIL, SECRET, IPV4, PHONE, SOCIAL_SECURITY, CARD, NAME])
+NAME = r"\b(?=[\p{Lu}г])(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+# Nothing starts with a letter inside a word, which rules out most places of a text at once.
+PERSONAL = r"(?:(?<!\p{L})|(?=[0-9+]))(?:" + "|".join([EMAIL, SECRET, IPV4, PHONE, SOCIAL_SECURITY, CARD, NAME]) + ")"
 
 GIVEN_NAMES = {
     "f_latin": "Anna Clara Elena Emma Julia Laura Lena Maria Nora Sara".split(),
@@ -190,8 +191,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     spark = docs.sparkSession
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
-    # Only texts that hold personal data are moved.
-    private = docs.where(F.col("text").rlike(PERSONAL)).withColumn("_text_hash", F.xxhash64("text"))
+    # Only texts that hold personal data are moved; they are searched for once and kept.
+    private = stage(
+        docs.where(F.col("text").rlike(PERSONAL)).withColumn("_text_hash", F.xxhash64("text")), fresh_folder(spark, "private-texts")
+    )
     others = docs.where(~F.coalesce(F.col("text").rlike(PERSONAL), F.lit(False)))
     mentions = stage(
         private.select("_text_hash", F.explode(found).alias("mention")).distinct(), fresh_folder(spark, "mentions")
