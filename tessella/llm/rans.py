@@ -30,6 +30,8 @@ TABLE_BITS = 20
 CODERS = 256
 BLOCK_TOKENS = 1 << 17
 SEGMENT_TOKENS = 1 << 20
+# Chunks of text that the tokenizer gets as one string.
+CHUNKS_AT_ONCE = 2000
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
@@ -129,11 +131,24 @@ def _tokenizer(definition: str) -> ChunkCache:
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    # In a byte-level vocabulary, one character stands for one byte.
+    vocabulary = tokenizer.get_vocab()
+    width = np.zeros(max(vocabulary.values()) + 1, "i8")
+    width[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(chunks: set[str]) -> dict[str, bytes]:
-        ordered = list(chunks)
-        found = tokenizer.encode_batch_fast(ordered, add_special_tokens=False)
-        return {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(ordered, found)}
+        # A chunk that starts with white space and ends in a word keeps its ids among others of
+        # its kind, so the library gets many at once, and their byte lengths tell them apart.
+        joined = [c for c in chunks if c[0].isspace() and not c[-1].isspace()]
+        single = list(chunks.difference(joined))
+        groups = [joined[at : at + CHUNKS_AT_ONCE] for at in range(0, len(joined), CHUNKS_AT_ONCE)]
+        found = tokenizer.encode_batch_fast([*map("".join, groups), *single], add_special_tokens=False)
+        coded = {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(single, found[len(groups) :])}
+        for group, e in zip(groups, found):
+            ids = np.array(e.ids, "<u4")
+            ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum([len(c.encode()) for c in group])) + 1
+            coded |= {c: ids[a:b].tobytes() for c, a, b in zip(group, [0, *ends], ends)}
+        return coded
 
     return ChunkCache(encode)
 
