@@ -27,11 +27,15 @@ from pyspark.sql import functions as F
 from tessella.llm.text import ChunkCache, id_and_text
 
 TABLE_BITS = 20
-CODERS = 256
-BLOCK_TOKENS = 1 << 17
+CODERS = 1024
+BLOCK_TOKENS = 1 << 18
 SEGMENT_TOKENS = 1 << 20
 # Chunks of text that the tokenizer gets as one string.
 CHUNKS_AT_ONCE = 2000
+# Few enough for their chunks to stay in a core's own memory cache.
+DOCUMENTS_AT_ONCE = 64
+# Remembered chunks; bounds a worker's memory to about 200 MB.
+MAX_CHUNKS = 800_000
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
@@ -42,8 +46,13 @@ FILE_SCHEMA = (
 
 
 def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens and their frequencies, scaled to a total of 2^20 with none at zero."""
-    symbols, counts = np.unique(tokens, return_counts=True)
+    """The distinct tokens and their frequencies, scaled to a total of 2^20 with none at zero.
+
+    Ids are those of a vocabulary: memory grows with the largest.
+    """
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << TABLE_BITS
     if len(symbols) > total:
         raise ValueError("more distinct tokens than places in the table")
@@ -54,7 +63,7 @@ def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode_block(places: np.ndarray, frequencies: np.ndarray) -> bytes:
-    """Code the table places of a block's tokens; coder ``k`` takes every 256th from ``k`` on."""
+    """Code the table places of a block's tokens; coder ``k`` takes every 1024th from ``k`` on."""
     starts = (np.cumsum(frequencies) - frequencies).astype("u8")
     frequencies = frequencies.astype("u8")
     states, words = np.full(CODERS, _LOW, "u8"), []
@@ -92,7 +101,9 @@ def decode_block(block: bytes, n_tokens: int, frequencies: np.ndarray, places: n
 def encode_segment(tokens: np.ndarray) -> dict:
     """The table, checkpoints and payload of a segment."""
     symbols, frequencies = frequency_table(tokens)
-    places = np.searchsorted(symbols, tokens)
+    place = np.zeros(symbols.max(initial=0) + 1, "i8")
+    place[symbols] = np.arange(len(symbols))
+    places = place[tokens]
     payload, checkpoints = b"", []
     for first in range(0, len(tokens), BLOCK_TOKENS):
         block = encode_block(places[first : first + BLOCK_TOKENS], frequencies)
@@ -147,10 +158,11 @@ def _tokenizer(definition: str) -> ChunkCache:
         for group, e in zip(groups, found):
             ids = np.array(e.ids, "<u4")
             ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum([len(c.encode()) for c in group])) + 1
-            coded |= {c: ids[a:b].tobytes() for c, a, b in zip(group, [0, *ends], ends)}
+            ends, ids = (4 * ends).tolist(), ids.tobytes()
+            coded |= {c: ids[a:b] for c, a, b in zip(group, [0, *ends], ends)}
         return coded
 
-    return ChunkCache(encode)
+    return ChunkCache(encode, MAX_CHUNKS)
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -173,8 +185,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else part
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                some = batch.slice(at, DOCUMENTS_AT_ONCE)
                 for doc_id, coded in zip(some["doc_id"].to_pylist(), cache.encode(some["text"].to_pylist())):
                     ids.append(doc_id)
                     tokens.append(coded + end)
@@ -215,6 +227,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     within = F.sum("size").over(Window.partitionBy("part").orderBy("segment").rowsBetween(*before))
     starts = sizes.withColumn("within", F.coalesce(within, F.lit(0))).join(parts, "part")
     starts = starts.select("part", "segment", (F.col("part_start") + F.col("within")).alias("segment_start"))
+    # Segments meet their starts while they are still compressed.
+    placed = segments.join(starts, ["part", "segment"]).select(*segments.columns, "segment_start")
 
     def run(batches):
         for batch in batches:
@@ -223,13 +237,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 tokens, ends = decode_segment(segment), np.cumsum(segment["lengths"])
                 begins = ends - segment["lengths"]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([segment["part"]] * len(ends), pa.int32()), pa.array([segment["segment"]] * len(ends), pa.int32()),
-                    pa.array(segment["doc_ids"], pa.int64()), pa.array(begins, pa.int64()),
+                    pa.array(segment["doc_ids"], pa.int64()), pa.array(begins + segment["segment_start"], pa.int64()),
                     pa.array(segment["lengths"], pa.int64()),
                     pa.array([tokens[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary()),
-                ], ["part", "segment", "doc_id", "begin", "n_tokens", "ids"])
+                ], ["doc_id", "start", "n_tokens", "ids"])
 
-    decoded = segments.mapInArrow(run, "part int, segment int, doc_id bigint, begin bigint, n_tokens bigint, ids binary")
-    return decoded.join(starts, ["part", "segment"]).select(
-        "doc_id", (F.col("segment_start") + F.col("begin")).alias("start"), "n_tokens", "ids"
-    )
+    return placed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

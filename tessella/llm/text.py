@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain, filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,6 @@ class ChunkCache(dict):
         found = [_CHUNK.findall(text) for text in texts]
         if len(self) >= self._limit:
             self.clear()
-        new = set().union(*found).difference(self)
+        new = set(filterfalse(self.__contains__, chain.from_iterable(found)))
         self.update(self._encode(new))
         return [b"".join(map(self.__getitem__, chunks)) for chunks in found]
