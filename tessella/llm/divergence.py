@@ -2,14 +2,17 @@
 
 Plain rules come first: a document needs enough words and must not repeat itself.
 Those that pass are compared with their language. Two histograms of a document,
-its classes of characters and its most common function words, are held against the
-mean histograms of the language's documents by Jensen-Shannon distance, and a
-document that lies too far from either is rejected. Short documents have noisy
-histograms, so each comparison has a minimum length.
+its classes of characters and its most common function words, are held against
+typical histograms of the language by Jensen-Shannon distance, and a document that
+lies too far from either is rejected. Short documents have noisy histograms, so each
+comparison has a minimum length. Neither copies of a text nor one large source can
+shift what is typical.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ MIN_WORDS_TO_COMPARE = 50
 # the number of words, because histograms of short documents scatter more.
 MAX_CHARACTER_DISTANCE, CHARACTER_SCATTER = 0.2, 0.6
 MAX_WORD_DISTANCE, WORD_SCATTER = 0.15, 1.5
+# Sources are dealt into so many groups, which bounds the values that a median is taken of.
+SOURCE_GROUPS = 1024
 
 # The commonest function words of each language.
 FUNCTION_WORDS = {
@@ -113,7 +118,7 @@ def _function_words(split: Column, lang: Column) -> Column:
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of every document, and its two histograms.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; null text counts as empty.
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; null text counts as empty.
     ``n_repeat_words`` counts words inside windows of 8 words that occur twice or
     more in the document. Windows are compared by 64-bit hashes.
     """
@@ -133,9 +138,12 @@ def measures(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("doc_id"), "lang", bind(words(text), of_words).alias("_w"),
         _left_after_removing(text, SYMBOLS).alias("n_symbols"), repeated_lines.alias("n_dup_lines"),
         F.array(*[_left_after_removing(text, p) for p in CHARACTER_CLASSES.values()]).alias("characters"),
-        F.length(text).cast("bigint").alias("length"),
+        F.length(text).cast("bigint").alias("length"), F.xxhash64(text).alias("text_hash"),
+        F.pmod(F.xxhash64("source"), F.lit(SOURCE_GROUPS)).cast("int").alias("source_group"),
+    )
+    return counted.select(
+        "doc_id", "lang", "_w.*", "n_symbols", "n_dup_lines", "characters", "length", "text_hash", "source_group"
     )
-    return counted.select("doc_id", "lang", "_w.*", "n_symbols", "n_dup_lines", "characters", "length")
 
 
 def _shares(counts: str, total: Column) -> Column:
@@ -155,15 +163,36 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total / 2))
 
 
-def _mean(column: str, length: int) -> Column:
-    return F.array(*[F.avg(F.get(column, F.lit(k))) for k in range(length)]).alias(f"_{column}")
+def _each(summary: Callable[[Column], Column], column: str, length: int) -> Column:
+    """An array column summed up place by place."""
+    return F.array(*[summary(F.get(column, F.lit(k))) for k in range(length)]).alias(column)
+
+
+def _typical(comparable: DataFrame) -> DataFrame:
+    """The typical histograms of each language, ``lang, _characters, _common_words``.
+
+    Every distinct text counts once, the texts of a source are averaged, and the median
+    over the sources is taken.
+    """
+    lengths = {"characters": len(CHARACTER_CLASSES) + 1, "common_words": len(FUNCTION_WORDS["en"]) + 1}
+    # Copies have equal histograms, so these can be part of the key.
+    texts = comparable.groupBy("lang", "text_hash", *lengths).agg(F.min("source_group").alias("source_group"))
+    sources = texts.groupBy("lang", "source_group").agg(*[_each(F.avg, c, n) for c, n in lengths.items()])
+    medians = sources.groupBy("lang").agg(*[_each(F.median, c, n) for c, n in lengths.items()])
+
+    def whole(column: str) -> Column:
+        # Medians of shares need not add up to 1.
+        total = F.aggregate(column, F.lit(0.0), lambda total, x: total + x)
+        return bind(total, lambda total: F.transform(column, lambda x: x / total)).alias(f"_{column}")
+
+    return medians.select("lang", *map(whole, lengths))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """One verdict per row: its counts, ``base_failed``, both distances and ``kept``.
 
-    A language's reference is the mean over all of its documents that pass the
-    plain rules and are long enough to compare. Documents in other or unknown
+    What is typical of a language comes from its documents that pass the plain
+    rules and are long enough to compare. Documents in other or unknown
     languages, and short ones, are judged by the plain rules only; their distances
     are null. Repeated rows are judged alike; an empty table gives no rows.
     """
@@ -174,10 +203,7 @@ def judge(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     comparable = ~F.col("base_failed") & (F.col("n_words") >= MIN_WORDS_TO_COMPARE)
-    references = (
-        measured.where(comparable & F.col("lang").isin(*FUNCTION_WORDS)).groupBy("lang")
-        .agg(_mean("characters", len(CHARACTER_CLASSES) + 1), _mean("common_words", len(FUNCTION_WORDS["en"]) + 1))
-    )
+    references = _typical(measured.where(comparable & F.col("lang").isin(*FUNCTION_WORDS)))
     # One row for each language listed above.
     compared = measured.join(F.broadcast(references), "lang", "left").withColumns({
         "character_distance": F.when(comparable, js_distance(F.col("characters"), F.col("_characters"))),

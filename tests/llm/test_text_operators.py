@@ -120,6 +120,18 @@ def test_rules_separate_the_languages_own_documents(spark, data_dir):
     assert shares[1] > 0.98 and shares[0] < 0.4
 
 
+def test_copies_of_a_junk_text_do_not_shift_the_rules(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.where("lang = 'de'").localCheckpoint()
+    judged = divergence.judge(docs).join(labels, "doc_id").where("not base_failed and n_words >= 200").localCheckpoint()
+    junk = judged.where("quality = 0 and not kept").orderBy(F.desc("character_distance"), "doc_id").first().doc_id
+    copies = docs.where(F.col("doc_id") == junk).withColumn("doc_id", F.explode(F.sequence(F.lit(-docs.count() // 2), F.lit(-1))))
+    again = divergence.judge(docs.unionByName(copies.select(docs.columns)))
+    assert again.where("doc_id < 0 and kept").count() == 0
+    changed = judged.select("doc_id", "kept").join(again.select("doc_id", F.col("kept").alias("now")), "doc_id").where("kept != now")
+    assert changed.count() <= 0.01 * judged.count()
+
+
 def test_quality_scores_on_held_out_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
