@@ -97,6 +97,25 @@ def test_surrogates_are_consistent_distinct_and_complete(spark, make_docs):
     assert len(set(out[5].split())) == 2000 and not set(out[5].split()) & set(texts[5].split())
 
 
+def test_surrogates_cover_common_forms(spark, make_docs):
+    texts = {  # invented people and numbers, each with what must be gone and what must stay
+        "call (212) 555-0187 now": (["555", "0187"], "now"), "Tel. 030 12345678 ab": (["12345678"], "ab"),
+        "+33 6 12 34 56 78 42 people": (["12 34", "56 78"], " 42 people"), "+1.212.555.0187 x": (["0187"], "x"),
+        "+49 151 23 45 67 89 y": (["45 67", "89 y"], "y"), "+1 (212) 555-0187 42 people": (["0187"], " 42 people"),
+        "card 3782 822463 10005 ok": (["822463", "10005"], "ok"), "Dr. Anna Smith left": (["Anna", "Smith"], "left"),
+        "Herr Dr. Müller kam": (["Müller"], "kam"), "Mr. McDonald ate": (["Mc", "Donald"], "ate"),
+        "Mrs Anna Smith met Bob. Later Smith and SMITH left Smithfield": (["Smith ", "SMITH", "Anna"], "left Smithfield"),
+        "on 01.02.2024 12:30 we sold 1,200 300 4000 of 3.14159": ([], "on 01.02.2024 12:30 we sold 1,200 300 4000 of 3.14159"),
+    }
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(make_docs(list(texts)), "key").collect()}
+    for k, (text, (gone, kept)) in enumerate(texts.items()):
+        assert out[k].endswith(kept) and not [g for g in gone if g in out[k]], (text, out[k])
+    digits = ["".join(c for c in out[k] if c.isdigit()) for k in (0, 3, 5)]
+    assert "1" + digits[0] == digits[1] == digits[2][:-2]
+    smith = out[10].split()
+    assert smith[2] == smith[6] == smith[8].capitalize() == out[7].split()[2] and smith[1] == out[7].split()[1]
+
+
 def test_quality_counts_match_brute_force(spark, make_docs):
     rng = random.Random(9)
     texts = ODD + [" ".join(rng.choice("ab") for _ in range(n)) for n in (7, 8, 9, 30, 90)] + ["x y\nx y\n\n \nz # $"]
