@@ -3,7 +3,9 @@
 A table rotates unit vectors pseudo-randomly (three rounds of sign flips and a fast
 Hadamard transform) and hashes each to its nearest signed axis. A query probes the
 axes nearest to it in every table, and all vectors found there are ranked by their exact
-inner product in double precision.
+inner product in double precision. As long vectors have large inner products at wider
+angles too, buckets are split by length and probed by closeness times length. A query that
+finds too few vectors is ranked against all.
 
 Vectors and queries are packed into blocks of bounded size, and each pair of blocks is
 one unit of work, so no bucket, however full, ends in one task. Equal vectors and
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
 TURNS = 3
+# Lengths in one band differ by less than the fourth root of 2; the last band holds all shorter vectors.
+BANDS = 32
 
 
 def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -48,17 +52,31 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best ``k`` candidates of one block for each query: query ids, vector ids, scores."""
     scores = np.full((len(queries), len(vectors)), -np.inf)
+    lengths = np.linalg.norm(vectors, axis=1)
+    # Counted from the longest, so that rounding does not part equal lengths.
+    steps = np.minimum(4 * np.log2(lengths.max() / lengths), BANDS - 1).astype(int)
+    bands, band = np.unique(steps, return_inverse=True)
     for table in range(tables):
-        bucket = _axes(vectors, table, seed).argmax(axis=1)
+        axis = _axes(vectors, table, seed).argmax(axis=1)
         closeness = _axes(queries, table, seed)
-        probed = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes]
-        wanted = np.zeros(closeness.shape, bool)
-        np.put_along_axis(wanted, probed, True, axis=1)
+        nearest_axes = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes]
+        # As many vectors as the nearest axes hold are taken, from the most promising buckets on.
+        enough = np.bincount(axis, minlength=closeness.shape[1])[nearest_axes].sum(axis=1)
+        bucket = axis * len(bands) + band
+        held = np.bincount(bucket, minlength=closeness.shape[1] * len(bands))
+        promise = (closeness[:, :, None] * 2.0 ** (-bands / 4)).reshape(len(queries), -1)
+        ranked = np.argsort(-promise, axis=1)
+        before = np.cumsum(held[ranked], axis=1) - held[ranked]
+        wanted = np.zeros(promise.shape, bool)
+        np.put_along_axis(wanted, ranked, before < enough[:, None], axis=1)
         order = np.argsort(bucket, kind="stable")
         for here in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             asking = np.flatnonzero(wanted[:, bucket[here[0]]])
             scores[np.ix_(asking, here)] = queries[asking] @ vectors[here].T
-    scores[query_ids[:, None] == ids] = -np.inf
+    itself = query_ids[:, None] == ids
+    scores[itself] = -np.inf
+    few = np.flatnonzero((scores > -np.inf).sum(axis=1) < k)
+    scores[few] = np.where(itself[few], -np.inf, queries[few] @ vectors.T)
     out = []
     for query, row in enumerate(scores):
         found = np.flatnonzero(row > -np.inf)

@@ -89,3 +89,20 @@ def test_neighbours_reach_most_of_the_exact_ones(spark):
         hits += len(set(order) & set(got))
     assert hits >= 0.9 * 10 * len(found)
     assert found[100] == list(range(101, 111))
+
+
+@pytest.mark.parametrize("n, spread", [(20, 0.0), (2000, 0.5), (2000, 1.0)])
+def test_neighbours_of_few_and_of_uneven_vectors(spark, n, spread):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(n, 64))
+    vectors *= (np.exp(spread * rng.normal(size=n)) / np.linalg.norm(vectors, axis=1))[:, None]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in cross_polytope.nearest(table, F.col("vec_id") % 20 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for query in range(0, n, 20):
+        order = [int(k) for k in np.argsort(-vectors @ vectors[query]) if k != query][:20]
+        assert len(found[query]) == len(order)
+        hits += len(found[query] & set(order))
+    assert hits >= (0.9 if n > 20 else 1) * sum(map(len, found.values()))
