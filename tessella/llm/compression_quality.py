@@ -34,7 +34,17 @@ class QualityModel:
     weights: tuple[float, ...]
 
 
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary trained on the samples; the samples themselves where they are too few to train on."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(samples)[-DICTIONARY_BYTES:]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    if len(dictionary) < 8:  # too short to hold anything that a text could refer to
+        return zstandard.ZstdCompressor(level=LEVEL, write_checksum=False)
     known = zstandard.ZstdCompressionDict(dictionary)
     known.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=known, write_checksum=False, write_dict_id=False)
@@ -56,12 +66,17 @@ def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], good: list[bool], ridge: float = 0.01) -> QualityModel:
-    """Train on labelled texts: every second one for the dictionaries, the others for the fit."""
+    """Train on labelled texts: every second one for the dictionaries, the others for the fit.
+
+    Any number will do. Without texts of both labels nothing can be told apart, and every text
+    scores the share of good ones, counted as if there had been one more of each label.
+    """
     kinds = np.array(good, bool)
     samples = [[t.encode() for t, g in list(zip(texts, kinds))[::2] if g == kind and t] for kind in (True, False)]
-    if min(map(len, samples)) < 10:
-        raise ValueError("training needs at least ten texts of either label for each dictionary")
-    dictionaries = [zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes() for sample in samples]
+    if not all(samples):
+        odds = (kinds.sum() + 1) / (len(kinds) - kinds.sum() + 1)
+        return QualityModel(b"", b"", (float(np.log(odds)), 0.0, 0.0))
+    dictionaries = [_dictionary(sample) for sample in samples]
     x, y = _features(texts[1::2], *dictionaries), kinds[1::2].astype(float)
     weights = np.zeros(3)
     for _ in range(50):  # Newton steps

@@ -8,6 +8,7 @@ read from the folder named by the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", simhash.fingerprint_text().alias("fingerprint"), "component_id")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret from which surrogates are drawn: the session's, or a new one that nobody knows.
+
+    Runs that must agree on surrogates set ``spark.tessella.surrogates.secret`` to the same value.
+    """
+    return spark.conf.get("spark.tessella.surrogates.secret", None) or secrets.token_hex(32)
+
+
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
-    return surrogates.replace_personal_data(load_table(spark, tables_dir, "documents"), key="surrogates")
+    return surrogates.replace_personal_data(load_table(spark, tables_dir, "documents"), surrogate_key(spark))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tessella.session import fresh_folder
 from tessella.sources.sinks import stage
 
 # Tried once per word and without going back, which keeps the scan of long texts linear.
-EMAIL = r"(?<![\p{L}0-9._%+\-])[\p{L}0-9._%+\-]++@[\p{L}0-9\-]+(?:\.[\p{L}0-9\-]+)+"
+EMAIL = r"(?<![\p{L}0-9._%+\-])[\p{L}0-9._%+\-]++@[\p{L}0-9\-]+(?:\.[\p{L}0-9\-]+)++"
 IPV4 = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 # National digits of countries with numbers of one length; they end a number whatever follows it.
 PHONE_LENGTHS = {"1|7": "10", "33|34|48|351": "9", "45|47": "8", "44|91": "10", "86": "11"}
@@ -49,8 +49,9 @@ TITLES = {
     "n": "Dr|Prof|Professor|Doctor|Doktor|Docteur|доктор|профессор",
 }
 TITLE = "(?:" + "|".join(TITLES.values()) + r")\b\.?"
-# One name with its inner capitals, as in McDonald, O'Brien or Smith-Jones.
-NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:['’\-]?\p{Lu}\p{Ll}+)*"
+# One name with its inner capitals, as in McDonald, O'Brien or Smith-Jones. A group that repeats without
+# going back takes no stack, so a name may be as long as a text.
+NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:['’\-]?\p{Lu}\p{Ll}+)*+"
 PARTICLE = "(?:von|van|zu|de|del|der|den|la|du|di|da|dos)"
 NAME = rf"\b(?=[\p{{Lu}}гдп]){TITLE}(?: {TITLE})* (?:(?:{NAME_WORD}|\p{{Lu}}\.) ){{0,2}}(?:{PARTICLE} ){{0,3}}{NAME_WORD}"
 # Nothing starts with a letter inside a word, which rules out most places of a text at once.
@@ -268,7 +269,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as in their country, card and social security numbers, hexadecimal secrets and
     names behind a title, which are also replaced where they stand alone in the same
     text. Texts without any, null and empty ones come back unchanged. Rows that share
-    an id may hold different texts.
+    an id may hold different texts. Texts and what is found in them may be of any length.
     """
     spark = docs.sparkSession
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))

@@ -116,6 +116,14 @@ def test_surrogates_cover_common_forms(spark, make_docs):
     assert smith[2] == smith[6] == smith[8].capitalize() == out[7].split()[2] and smith[1] == out[7].split()[1]
 
 
+def test_surrogates_in_texts_of_any_length(spark, make_docs):
+    # Made-up addresses and names as long as a text.
+    texts = ["x@a" + ".a" * 200_000, "Mr. " + "Ab" * 200_000, "Mr. " + "Ab-" * 130_000 + "Cd", "A" * 400_000, "1 2 " * 100_000]
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(make_docs(texts), "key").collect()}
+    assert all(".a.a" not in out[0] and "AbAb" not in out[k] and "Ab-" not in out[k] for k in (1, 2))
+    assert [out[3], out[4]] == texts[3:]
+
+
 def test_quality_counts_match_brute_force(spark, make_docs):
     rng = random.Random(9)
     texts = ODD + [" ".join(rng.choice("ab") for _ in range(n)) for n in (7, 8, 9, 30, 90)] + ["x y\nx y\n\n \nz # $"]
@@ -141,8 +149,8 @@ def test_rules_separate_the_languages_own_documents(spark, data_dir):
 
 def test_copies_of_a_junk_text_do_not_shift_the_rules(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    docs = docs.where("lang = 'de'").localCheckpoint()
-    judged = divergence.judge(docs).join(labels, "doc_id").where("not base_failed and n_words >= 200").localCheckpoint()
+    docs = docs.where("lang = 'de'").checkpoint()
+    judged = divergence.judge(docs).join(labels, "doc_id").where("not base_failed and n_words >= 200").checkpoint()
     junk = judged.where("quality = 0 and not kept").orderBy(F.desc("character_distance"), "doc_id").first().doc_id
     copies = docs.where(F.col("doc_id") == junk).withColumn("doc_id", F.explode(F.sequence(F.lit(-docs.count() // 2), F.lit(-1))))
     again = divergence.judge(docs.unionByName(copies.select(docs.columns)))
@@ -162,6 +170,15 @@ def test_quality_scores_on_held_out_labels(spark, data_dir):
     assert all(0 <= r.score < 0.5 for r in empty.collect())
 
 
+@pytest.mark.parametrize("texts, good", [([], []), ([""] * 4, [True, False] * 2), (["a b c"] * 5, [True] * 5), (["good one", "bad"] * 3, [True, False] * 3)])
+def test_quality_scores_with_few_labels(spark, make_docs, texts, good):
+    model = compression_quality.fit(texts, good)
+    scores = [r.score for r in compression_quality.score(make_docs([None, "", "good one", "bad"]), model).collect()]
+    assert len(scores) == 4 and all(0 < s < 1 for s in scores)
+    if len(set(good)) < 2:
+        assert scores == pytest.approx([(sum(good) + 1) / (len(good) + 2)] * 4)
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 257, 5000, 200_000])
 def test_token_segments_round_trip(n):
     tokens = np.minimum(np.random.default_rng(n).zipf(1.3, n), 60_000).astype("u4")
