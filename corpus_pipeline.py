@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    return surrogates.replace_personal_data(docs, key="surrogates")
+    return surrogates.replace_personal_data(docs, queries.surrogate_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
