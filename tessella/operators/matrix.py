@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.session import fresh_folder
 from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, balanced_join, grid_parts
+from tessella.sources.sinks import in_order
 
 MATRIX_SCHEMA = T.StructType(
     [
@@ -225,16 +225,16 @@ def product_parts(
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
-    """Combine product parts of the same cells (a union of :func:`product_parts`)."""
-    return parts.groupBy("i", "j").agg(
+    """Combine parts of the same cells or rows (a union of :func:`product_parts` or :func:`row_total_parts`)."""
+    return parts.groupBy(*[c for c in ("i", "j") if c in parts.columns]).agg(
         F.sum("_finite").alias("_finite"),
         *[F.bool_or(c).alias(c) for c in ("_nan", "_pinf", "_ninf", "_nonnull")],
     )
 
 
 def finish_parts(parts: DataFrame) -> DataFrame:
-    """Cell values ``(i, j, value)`` from merged product parts."""
-    return parts.select("i", "j", product_value())
+    """Values of cells ``(i, j, value)`` or rows ``(i, value)`` from merged parts."""
+    return parts.select(*[c for c in ("i", "j") if c in parts.columns], product_value())
 
 
 def multiply(
@@ -280,6 +280,20 @@ def gram(n: DataFrame, nulls_as_zero: bool = False, **join_options) -> DataFrame
     return multiply(transpose(n), n, **join_options)
 
 
+def right_row_sums(n: DataFrame) -> DataFrame:
+    """N's rows as ``(k, tb, mb)``: all entries of a row summarised."""
+    return (
+        n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
+        .groupBy(F.col("i").alias("k"))
+        .agg(*_summary("value", "tb", "mb"))
+    )
+
+
+def row_total_parts(m: DataFrame, row_sums: DataFrame) -> DataFrame:
+    """Per reached row, the mergeable aggregates of its total, from N's :func:`right_row_sums`."""
+    return left_coordinate_sums(m).join(row_sums, "k").groupBy("i").agg(*product_sum("ta", "ma", "tb", "mb"))
+
+
 def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     """Row sums of ``M x N`` without forming the product.
 
@@ -288,18 +302,7 @@ def row_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     instead of one per pair. A row exists when it has at least one pair; its
     value is null when every product in it is null.
     """
-    a = left_coordinate_sums(m)
-    row_sums = (
-        n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
-        .groupBy(F.col("i").alias("k"))
-        .agg(*_summary("value", "tb", "mb"))
-    )
-    return (
-        a.join(row_sums, "k")
-        .groupBy("i")
-        .agg(*product_sum("ta", "ma", "tb", "mb"))
-        .select("i", product_value())
-    )
+    return finish_parts(row_total_parts(m, right_row_sums(n)))
 
 
 def multiply_vector(m: DataFrame, x: DataFrame) -> DataFrame:
@@ -418,50 +421,55 @@ def multiply_filled(m: DataFrame, n: DataFrame, n_rows: int, n_cols: int, **join
 def number_cells(cells: DataFrame) -> DataFrame:
     """Add ``idx``: each cell's zero-based position in ascending ``(i, j)`` order.
 
-    The cells are range-partitioned on ``(i, j)`` (sampled bounds, so one
-    dense row is split between partitions), each partition is sorted, and the
-    partition number and in-partition position are written with the rows to
-    a staging table in the shared folder, which fixes them and cuts lineage.
-    A row's position is its rank inside its partition plus the sizes of all
-    earlier partitions; only the per-partition counts, one row per partition,
+    A cell's position is its rank inside its partition of :func:`in_order` plus the
+    sizes of all earlier partitions; only these, one row per partition,
     pass through a global window.
     """
-    spark = cells.sparkSession
-    ordered = cells.orderBy("i", "j").select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
-    folder = fresh_folder(spark, "numbered-cells")
-    ordered.write.parquet(folder)
-    ordered = spark.read.parquet(folder)
+    ordered = in_order(cells, ["i", "j"])
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    position = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return ordered.join(F.broadcast(starts), "_part").select(
         *[c for c in cells.columns],
-        (F.col("_start") + position).alias("idx"),
+        (F.col("_start") + F.col("_at")).alias("idx"),
+    )
+
+
+# Entries in one chunk of a row.
+CHUNK_ENTRIES = 10_000
+
+
+def row_chunks(m: DataFrame, size: int = CHUNK_ENTRIES) -> DataFrame:
+    """``(i, chunk, n, entries)``: each row's ``(j, value)`` entries in order, in numbered chunks of at most ``size``.
+
+    Entries ascend by ``j`` then ``value``, nulls first, within a chunk and from one chunk, counted
+    from 0, to the next; ``-0.0`` is written as ``0.0``. A row of any length is sorted by many tasks. Entries without a row index
+    take no part.
+    """
+    value = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")).alias("value")
+    ordered = in_order(m.where("i is not null").select("i", "j", value), ["i", "j", "value"])
+    entry = F.struct("_at", "j", "value")
+    chunks = ordered.groupBy("i", "_part", F.floor(F.col("_at") / size).alias("_block")).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    # A row has few chunks, and only their places are numbered.
+    number = F.row_number().over(Window.partitionBy("i").orderBy("_part", "_block")) - 1
+    places = chunks.select("i", "_part", "_block").withColumn("chunk", number)
+    return chunks.join(places, ["i", "_part", "_block"]).select(
+        "i", "chunk", F.size("_entries").cast("bigint").alias("n"), F.transform("_entries", lambda e: F.struct(e["j"], e["value"])).alias("entries")
     )
 
 
-def group_rows(m: DataFrame) -> DataFrame:
+def group_rows(m: DataFrame, size: int = CHUNK_ENTRIES) -> DataFrame:
     """Each non-null row index with its entry count and its ``(j, value)`` entries,
     sorted by ``j`` then ``value`` (nulls first); ``-0.0`` is written as ``0.0``.
 
-    This materialises one array per row, so a single row must fit in one
-    task's memory; ``sorted_entries`` gives the same order without nesting.
+    Rows are sorted in chunks (:func:`row_chunks`), and the task that ends up with a row only puts
+    its chunks together. The array must fit in that task's memory; the chunks themselves need not.
     """
-    entry = F.struct(
-        F.col("j"),
-        F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")).alias("value"),
-    )
-    return (
-        m.where(F.col("i").isNotNull())
-        .groupBy("i")
-        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(entry)).alias("entries"))
+    chunks = F.array_sort(F.collect_list(F.struct("chunk", "entries")))
+    return row_chunks(m, size).groupBy("i").agg(
+        F.sum("n").alias("n"), F.flatten(F.transform(chunks, lambda c: c["entries"])).alias("entries")
     )
 
 

@@ -8,7 +8,7 @@ is compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.functions.parse import parse_key_number
@@ -94,3 +94,27 @@ def mean_by_key(df: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
     return df.groupBy(key).agg(
         F.avg(value).alias("mean"), F.count(value).alias("cnt")
     )
+
+
+def _utc_day(at: str) -> Column:
+    """The date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
+
+
+def restated_means(rows: DataFrame, key: str, value: str, happened: str, arrived: str) -> DataFrame:
+    """``(key, event_day, arrival_day, n_late, mean_before, mean_after)`` for every day whose mean later rows change.
+
+    Rows are summed per key, day of the event and day of arrival first, which leaves at most as many totals per
+    key and event day as days on which rows arrive; running sums over these give the mean after each arrival.
+    What was reported before is the previous arrival's mean, so the figures form a chain without gaps.
+    Rows with a null key or value take no part; days are UTC dates.
+    """
+    totals = (
+        rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+        .groupBy(key, _utc_day(happened).alias("event_day"), _utc_day(arrived).alias("arrival_day"))
+        .agg(F.count(F.lit(1)).alias("n_late"), F.sum(value).alias("_sum"))
+    )
+    by_arrival = Window.partitionBy(key, "event_day").orderBy("arrival_day")
+    means = totals.withColumn("mean_after", F.sum("_sum").over(by_arrival) / F.sum("n_late").over(by_arrival))
+    means = means.withColumn("mean_before", F.lag("mean_after").over(by_arrival))
+    return means.where("arrival_day > event_day").select(key, "event_day", "arrival_day", "n_late", "mean_before", "mean_after")

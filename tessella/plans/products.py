@@ -371,6 +371,11 @@ def group_row_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.group_rows(m)
 
 
+def row_entry_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row of M as ordered entries in numbered chunks of bounded size, for rows too long for one value."""
+    return mx.row_chunks(left_matrix(spark, tables_dir))
+
+
 TAGGED_UNION_SQL = """
 SELECT j AS k, 0 AS tag, i AS idx, value FROM left_cells
 UNION ALL

@@ -214,3 +214,21 @@ def average_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean per non-null key written as k<TAB>mean lines; rows without a key set aside."""
     rows = load_table(spark, tables_dir, "measurements").select("k", "v")
     return average_job(rows, fresh_folder(spark, "average-out"), fresh_folder(spark, "average-set-aside"))
+
+
+# --- daily means restated by late rows ---------------------------------------------------------
+
+RESTATED_MEANS_SQL = """
+WITH d AS (SELECT k, CAST(recorded_at AS DATE) AS event_day, CAST(received_at AS DATE) AS arrival_day, COUNT(*) AS n, SUM(v) AS s
+           FROM measurements WHERE k IS NOT NULL AND v IS NOT NULL GROUP BY ALL)
+SELECT a.k, a.event_day, a.arrival_day, a.n AS n_late,
+       SUM(b.s) FILTER (WHERE b.arrival_day < a.arrival_day) / SUM(b.n) FILTER (WHERE b.arrival_day < a.arrival_day) AS mean_before,
+       SUM(b.s) / SUM(b.n) AS mean_after
+FROM d a JOIN d b ON a.k = b.k AND a.event_day = b.event_day AND b.arrival_day <= a.arrival_day
+WHERE a.arrival_day > a.event_day GROUP BY a.k, a.event_day, a.arrival_day, a.n
+"""
+
+
+def restate_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How measurements that arrive on a later day change the daily means already reported per key."""
+    return rel.restated_means(load_table(spark, tables_dir, "measurements"), "k", "v", "recorded_at", "received_at")

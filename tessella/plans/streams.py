@@ -84,6 +84,15 @@ def stream_multiply_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_product_against(entries, right_matrix(spark, tables_dir), *_folders(spark, "stream-product"))
 
 
+STREAMED_ROW_TOTALS_SQL = products.ROW_TOTALS_SQL
+
+
+def stream_row_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M's entries streamed against the static N; the row totals of the product kept current."""
+    entries = _stream(spark, tables_dir, "left_cells").select("i", "j", "value")
+    return jobs.run_row_totals(entries, right_matrix(spark, tables_dir), *_folders(spark, "stream-row-totals"))
+
+
 # Streams keep each path's first delivery instead of its latest.
 _FIRST_SQL = landing._PARSED_SQL.replace("MAX(landed_at)", "MIN(landed_at)")
 

@@ -12,6 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessella.functions.format import join_fields, key_value_line, matrix_line
+from tessella.session import fresh_folder
+
+# Lines that are put together before they reach the task writing a single file.
+PIECE_LINES = 10_000
+
+
+def in_order(rows: DataFrame, order: list) -> DataFrame:
+    """``rows`` with ``_part`` and ``_at``, which ascend together in ``order``.
+
+    The rows are range-partitioned by sampled bounds, so one dense row is split between partitions;
+    each partition is sorted, and its number and the positions in it are written with the rows to the
+    shared folder, which fixes them and cuts lineage.
+    """
+    spark = rows.sparkSession
+    placed = rows.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
+    folder = fresh_folder(spark, "ordered-rows")
+    placed.write.parquet(folder)
+    return spark.read.parquet(folder).withColumn("_at", F.col("_at") - F.shiftleft(F.col("_part").cast("bigint"), 33))
 
 
 def write_lines(
@@ -24,15 +42,20 @@ def write_lines(
     """Write one text line per row of ``df``.
 
     ``sort_by`` orders lines within each output file (each part file is then
-    sorted, as a key-sorted reducer output is). With ``single_file`` the lines
-    are ordered by ``sort_by`` and written as exactly one file by one task,
-    which suits exports that a single machine reads.
+    sorted, as a key-sorted reducer output is). With ``single_file`` all lines
+    go to exactly one file, ordered by ``sort_by``: they are sorted and put together to pieces in
+    parallel, and the one task that writes the file only joins the pieces.
     """
-    line_col = F.col(line) if isinstance(line, str) else line
-    if single_file:
-        gathered = df.repartition(1)
-        ordered = gathered.sortWithinPartitions(*sort_by) if sort_by else gathered
-        out = ordered.select(line_col.alias("value"))
+    line_col = F.coalesce(F.col(line) if isinstance(line, str) else line, F.lit(""))
+    if single_file and sort_by:
+        ordered = in_order(df.select(*sort_by, line_col.alias("_line")), sort_by)
+        pieces = ordered.groupBy("_part", F.floor(F.col("_at") / PIECE_LINES).alias("_piece")).agg(
+            F.array_sort(F.collect_list(F.struct("_at", "_line"))).alias("_lines")
+        )
+        joined = F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("value")
+        out = pieces.select("_part", "_piece", joined).repartition(1).sortWithinPartitions("_part", "_piece").select("value")
+    elif single_file:
+        out = df.select(line_col.alias("value")).repartition(1)
     elif sort_by:
         out = df.sortWithinPartitions(*sort_by).select(line_col.alias("value"))
     else:

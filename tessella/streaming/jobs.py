@@ -212,7 +212,7 @@ def run_employee_join(
 # --- incremental product against a static right matrix ---------------------------------
 
 
-_PRODUCT_PARTS = merged_by(mx.merge_parts)
+_MERGED_PARTS = merged_by(mx.merge_parts)
 
 
 def product_against(left_entries: DataFrame, summary: DataFrame) -> DataFrame:
@@ -251,17 +251,36 @@ def run_product_against(
     per-coordinate sums are staged once per run. Parts are compacted into a
     snapshot every ``compact_every`` epochs.
     """
-    spark = left_entries.sparkSession
-    table = EpochTable(spark, table_path)
     summary = stage(mx.right_coordinate_sums(n), f"{table_path}/right_summary/run-{uuid.uuid4().hex}")
+    return _run_parts(left_entries, lambda batch: mx.product_parts(batch, None, right_sums=summary), table_path, checkpoint, compact_every)
+
+
+def run_row_totals(
+    left_entries: DataFrame, n: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Keep the row totals of ``M x N`` current in ``table_path`` as M's entries arrive.
+
+    N is reduced to one total per row once per run, so a trigger joins each new coordinate to one number and
+    appends one mergeable total for every row that it touches; no cell of the product is formed. Returns
+    ``(i, value)``.
+    """
+    sums = stage(mx.right_row_sums(n), f"{table_path}/right_summary/run-{uuid.uuid4().hex}")
+    return _run_parts(left_entries, lambda batch: mx.row_total_parts(batch, sums), table_path, checkpoint, compact_every)
+
+
+def _run_parts(
+    entries: DataFrame, parts_of: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str, compact_every: int
+) -> DataFrame:
+    """Append each trigger's mergeable parts to ``table_path``; returns the values that all parts give."""
+    table = EpochTable(entries.sparkSession, table_path)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id > 0 and epoch_id % compact_every == 0:
-            table.compact(_PRODUCT_PARTS, before_epoch=epoch_id)
-        table.write(mx.product_parts(batch, None, right_sums=summary), epoch_id)
+            table.compact(_MERGED_PARTS, before_epoch=epoch_id)
+        table.write(parts_of(batch), epoch_id)
 
-    run_batches(left_entries, per_batch, checkpoint)
-    return mx.finish_parts(table.view(_PRODUCT_PARTS))
+    run_batches(entries, per_batch, checkpoint)
+    return mx.finish_parts(table.view(_MERGED_PARTS))
 
 
 # --- landed matrix lines ----------------------------------------------------------------
@@ -341,7 +360,7 @@ def run_lines_product(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id > 0 and epoch_id % COMPACT_EVERY == 0:
-            product.compact(_PRODUCT_PARTS, before_epoch=epoch_id)
+            product.compact(_MERGED_PARTS, before_epoch=epoch_id)
         batch = batch.persist()
         run = f"r{uuid.uuid4().hex}"
         first = _new_first_deliveries(batch, paths, epoch_id)
@@ -383,4 +402,4 @@ def run_lines_product(
         batch.unpersist()
 
     run_batches(landed, per_batch, checkpoint)
-    return mx.finish_parts(product.view(_PRODUCT_PARTS))
+    return mx.finish_parts(product.view(_MERGED_PARTS))

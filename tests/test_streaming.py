@@ -1,5 +1,7 @@
 import datetime
 
+from helpers import as_multiset
+
 from tessella.operators import matrix as mx
 from tessella.streaming import jobs
 from tessella.streaming.epochs import EpochTable, newest_per_key
@@ -128,3 +130,14 @@ def test_stream_product_compacts_parts(spark, scratch):
     m = mx.from_entries(spark, [r for rows in batches for r in rows])
     want = {(r["i"], r["j"]): r["value"] for r in mx.multiply(m, n).collect()}
     assert {(r["i"], r["j"]): r["value"] for r in got.collect()} == want
+
+
+def test_row_totals_after_a_restart_equal_the_batch(spark, scratch):
+    n = mx.from_entries(spark, [(1, 0, 2.0), (1, 1, 3.0), (2, 5, None), (3, 0, float("inf"))])
+    arriving = [[(0, 1, 1.0), (0, 1, 1.0), (7, 2, 4.0)], [(0, 1, -2.0), (8, 3, 1.0), (9, 4, 1.0)], [(None, 1, 1.0), (7, 1, None), (5, 1, 0.5)]]
+    for k, entries in enumerate(arriving):
+        spark.createDataFrame(entries, mx.MATRIX_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landed/{k}")
+        stream = jobs.parquet_stream(spark, f"{scratch}/landed/*", schema=mx.MATRIX_SCHEMA)
+        totals = jobs.run_row_totals(stream, n, f"{scratch}/table", f"{scratch}/checkpoint", compact_every=2)
+        so_far = spark.createDataFrame(sum(arriving[: k + 1], []), mx.MATRIX_SCHEMA)
+        assert as_multiset(totals.collect()) == as_multiset(mx.row_totals(so_far, n).collect())
