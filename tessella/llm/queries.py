@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.llm import (
-    bpe, compression_quality, cross_polytope, divergence, mixing, rans, sharding, simhash, surrogates, warc,
+    bpe, compression_quality, cross_polytope, divergence, mixing, rans, sharding, signatures, simhash, surrogates, threshold_topk, warc,
 )
 from tessella.session import fresh_folder
 from tessella.sources.tables import load_table
@@ -122,3 +122,14 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and the verdict of the quality rules for every document."""
     return divergence.judge(load_table(spark, tables_dir, "documents"))
+
+
+def search_benchmark_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the text of every benchmark item."""
+    index = signatures.build_index(load_table(spark, tables_dir, "documents"))
+    return signatures.search(index, load_table(spark, tables_dir, "benchmark"))
+
+
+def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 embeddings with the highest inner product for every one whose id is divisible by 100, exactly."""
+    return threshold_topk.top_k(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
