@@ -76,14 +76,22 @@ def _group(docs: list[tuple], words: list[bytes], bits: int) -> dict:
     }
 
 
+class _Numbers(dict):
+    """Numbers terms in the order in which they are first asked for."""
+
+    def __missing__(self, term: bytes) -> int:
+        number = self[term] = len(self)
+        return number
+
+
 def _index_batches(batches):
     """Index rows of each batch, its documents grouped by the number of their entries."""
     schema = None
     for batch in batches:
-        words, groups = {}, {}
+        words, groups = _Numbers(), {}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             count = Counter(terms_of(text.as_py()))
-            numbers = np.fromiter((words.setdefault(t, len(words)) for t in count), np.int64, len(count))
+            numbers = np.fromiter(map(words.__getitem__, count), np.int64, len(count))
             counts = np.fromiter(count.values(), np.int32, len(count))
             entries = sum(int((counts >= least).sum()) for least in LEVELS)
             if entries:
