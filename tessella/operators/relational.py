@@ -118,3 +118,23 @@ def restated_means(rows: DataFrame, key: str, value: str, happened: str, arrived
     means = totals.withColumn("mean_after", F.sum("_sum").over(by_arrival) / F.sum("n_late").over(by_arrival))
     means = means.withColumn("mean_before", F.lag("mean_after").over(by_arrival))
     return means.where("arrival_day > event_day").select(key, "event_day", "arrival_day", "n_late", "mean_before", "mean_after")
+
+
+# Three standard deviations of normally distributed values, in median absolute deviations.
+OUTLYING = 4.4478
+
+
+def outliers(rows: DataFrame, key: str, value: str, limit: float = OUTLYING) -> DataFrame:
+    """``rows`` whose value is more than ``limit`` spreads from their key's centre, with ``centre`` and ``spread``.
+
+    The centre is the median of a key's values, the spread the median of their distances from it; neither moves
+    when fewer than half of the values are wrong. Rows with a null key or a null, NaN or infinite value take no part. Medians are taken
+    over distinct values and their counts, so a key with very many rows sends each value once from every task.
+    """
+    v = F.col(value)
+    rows = rows.where(F.col(key).isNotNull() & (F.abs(v) < float("inf")))
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    centres = counts.groupBy(key).agg(F.percentile(v, F.lit(0.5), F.col("_n")).alias("centre"))
+    away = F.abs(v - F.col("centre"))
+    spreads = counts.join(centres, key).groupBy(key).agg(F.first("centre").alias("centre"), F.percentile(away, F.lit(0.5), F.col("_n")).alias("spread"))
+    return rows.join(spreads, key).where(away > limit * F.col("spread"))

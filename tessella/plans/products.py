@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import matrix as mx
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK
 from tessella.session import fresh_folder
 from tessella.sources.sinks import write_lines, write_matrix
 from tessella.sources.tables import left_matrix, load_table, register, right_matrix
@@ -75,7 +76,9 @@ def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # before the join so that repeated entries never multiply out pair by pair;
 # next to each finite sum a bitmask records the value classes present
 # (1 positive, 2 negative, 4 zero, 8 +Infinity, 16 -Infinity, 32 NaN) so that
-# NaN and infinite cells come out as a pair-by-pair sum gives them.
+# NaN and infinite cells come out as a pair-by-pair sum gives them. An inner index
+# with more pairs than {pairs} is laid out as a grid: its entries are divided into parts on
+# both sides, and each part meets every part of the other side in a task of its own.
 _CLASS_SQL = (
     "BIT_OR(CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 32 "
     "WHEN value = double('Infinity') THEN 8 WHEN value = double('-Infinity') THEN 16 "
@@ -89,6 +92,16 @@ WITH a AS (
 ), b AS (
   SELECT i AS k, j, {_FINITE_SQL} AS tb, {_CLASS_SQL} AS mb FROM {{right}}
   WHERE i IS NOT NULL AND j IS NOT NULL GROUP BY i, j
+), g AS (
+  SELECT k, CEIL(na * LEAST(nb, SQRT({{pairs}})) / {{pairs}}) AS pa, CEIL(nb * LEAST(na, SQRT({{pairs}})) / {{pairs}}) AS pb
+  FROM (SELECT k, DOUBLE(COUNT(*)) AS na FROM a GROUP BY k) JOIN (SELECT k, DOUBLE(COUNT(*)) AS nb FROM b GROUP BY k) USING (k)
+  WHERE na * nb > {{pairs}}
+), ga AS (
+  SELECT a.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pb, 1L) - 1), c -> PMOD(XXHASH64(i), COALESCE(pa, 1L)) * COALESCE(pb, 1L) + c)) AS cell
+  FROM a LEFT JOIN g ON a.k = g.k
+), gb AS (
+  SELECT b.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pa, 1L) - 1), r -> r * COALESCE(pb, 1L) + PMOD(XXHASH64(j), COALESCE(pb, 1L)))) AS cell
+  FROM b LEFT JOIN g ON b.k = g.k
 ), c AS (
   SELECT a.i AS i, b.j AS j,
          SUM(a.ta * b.tb) AS finite,
@@ -99,7 +112,7 @@ WITH a AS (
          BOOL_OR(((ma & 8) != 0 AND (mb & 18) != 0) OR ((ma & 16) != 0 AND (mb & 9) != 0)
                  OR ((ma & 1) != 0 AND (mb & 16) != 0) OR ((ma & 2) != 0 AND (mb & 8) != 0)) AS has_ninf,
          BOOL_OR(ma != 0 AND mb != 0) AS nonnull
-  FROM a JOIN b ON a.k = b.k
+  FROM ga a JOIN gb b ON a.k = b.k AND a.cell = b.cell
   GROUP BY a.i, b.j
 )
 SELECT i, j,
@@ -113,9 +126,9 @@ ORDER BY i, j
 """
 
 
-def multiply_sql(spark: SparkSession, left_view: str, right_view: str) -> DataFrame:
+def multiply_sql(spark: SparkSession, left_view: str, right_view: str, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """The sparse product of two registered views, ordered by row then column."""
-    return spark.sql(PRODUCT_OVER_VIEWS_SQL.format(left=left_view, right=right_view))
+    return spark.sql(PRODUCT_OVER_VIEWS_SQL.format(left=left_view, right=right_view, pairs=f"{pairs_per_task}D"))
 
 
 def multiply_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.functions.format import TAB, as_text
+from tessella.functions.format import TAB, as_text, join_fields
 from tessella.operators import relational as rel
 from tessella.session import fresh_folder
-from tessella.sources.sinks import stage, write_key_value, write_lines
+from tessella.sources.sinks import stage, write_key_value, write_lines, write_records
 from tessella.sources.tables import load_table
 
 # A department number as DuckDB reads it: the space-trimmed text if it is a
@@ -115,12 +115,9 @@ def spaced_join_job(employees: DataFrame, departments: DataFrame, out_path: str,
     emp_rest.write.mode("errorifexists").parquet(f"{set_aside_path}/employees")
     dept_rest.write.mode("errorifexists").parquet(f"{set_aside_path}/departments")
     joined = rel.join_records(employees, departments)
-    out = joined.select(
-        "ename", "dname", F.concat(F.col("ename"), F.lit(" "), F.col("dname")).alias("line")
-    )
-    out = stage(out, fresh_folder(out.sparkSession, "joined-spaced"))  # joined once, for the lines and the caller
-    write_lines(out, "line", out_path)
-    return out
+    out = stage(joined.select("ename", "dname"), fresh_folder(joined.sparkSession, "joined-spaced"))  # joined once, for the lines and the caller
+    write_records(out, out_path, out.columns, " ")
+    return out.withColumn("line", join_fields(" ", *map(F.col, out.columns)))
 
 
 def join_names_spaced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,11 +141,9 @@ WHERE e.dno <> '' AND d.dno <> ''
 def raw_key_join_job(employees: DataFrame, departments: DataFrame, out_path: str) -> DataFrame:
     """Join on the department number as stored text; write ``ename,dname,address`` lines."""
     joined = rel.join_raw_keys(employees, departments)
-    line = F.concat_ws(",", F.col("ename"), F.col("dname"), as_text(F.col("address")))
-    out = joined.select("ename", "dname", "address", line.alias("line"))
-    out = stage(out, fresh_folder(out.sparkSession, "joined-raw-keys"))  # joined once, for the lines and the caller
-    write_lines(out, "line", out_path)
-    return out
+    out = stage(joined.select("ename", "dname", "address"), fresh_folder(joined.sparkSession, "joined-raw-keys"))  # joined once, for the lines and the caller
+    write_records(out, out_path, out.columns)
+    return out.withColumn("line", join_fields(",", *map(F.col, out.columns)))
 
 
 def join_raw_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,3 +227,18 @@ WHERE a.arrival_day > a.event_day GROUP BY a.k, a.event_day, a.arrival_day, a.n
 def restate_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How measurements that arrive on a later day change the daily means already reported per key."""
     return rel.restated_means(load_table(spark, tables_dir, "measurements"), "k", "v", "recorded_at", "received_at")
+
+
+# --- measurements far outside their key's range --------------------------------------------------
+
+OUTLIERS_SQL = """
+WITH m AS (SELECT * FROM measurements WHERE k IS NOT NULL AND v IS NOT NULL AND isfinite(v)),
+     c AS (SELECT k, MEDIAN(v) AS centre FROM m GROUP BY k),
+     s AS (SELECT k, centre, MEDIAN(ABS(v - centre)) AS spread FROM m JOIN c USING (k) GROUP BY k, centre)
+SELECT k, v, recorded_at, received_at, centre, spread FROM m JOIN s USING (k) WHERE ABS(v - centre) > 4.4478 * spread
+"""
+
+
+def flag_outlying_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements far outside their key's usual range, to be checked before averages are taken."""
+    return rel.outliers(load_table(spark, tables_dir, "measurements").select("k", "v", "recorded_at", "received_at"), "k", "v")

@@ -66,8 +66,8 @@ def run_batches(
     A stateful stream keeps its state in as many partitions as the session's
     shuffle partitions when it first starts, and every trigger touches all of
     them. ``state_partitions`` sets that number for this query only: the
-    session value is swapped in while the query starts (the checkpoint keeps
-    it for restarts) and restored right after.
+    session value is swapped in while the query runs (the checkpoint keeps
+    it for restarts) and restored when it ends.
     """
     spark = stream.sparkSession
     writer = (

@@ -5,14 +5,14 @@ import pytest
 from helpers import as_multiset, duckdb_rows
 from pyspark.sql import functions as F
 
-from tessella.operators import links, matrix, regression, similarity
+from tessella.operators import links, matrix, regression, relational, similarity
 from tessella.plans import models, products, records
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (models.top_columns_per_row, models.TOP_COLUMNS_SQL), (models.similar_rows, models.SIMILAR_ROWS_SQL),
-    (records.restate_daily_means, records.RESTATED_MEANS_SQL),
+    (records.restate_daily_means, records.RESTATED_MEANS_SQL), (records.flag_outlying_measurements, records.OUTLIERS_SQL),
 ])
 def test_jobs_match_their_sql(spark, data_dir, tables, job, sql):
     folder = f"{data_dir}/{tables}"
@@ -131,3 +131,19 @@ def test_row_chunks_hold_every_entry_in_order(spark, data_dir):
         entries += r.entries
     wanted = duckdb_rows(products.GROUP_ROWS_SQL, f"{data_dir}/odd")
     assert {i: [tuple(e) for e in entries] for i, entries in rows.items()} == {i: [tuple(e.values()) for e in entries] for i, _, entries in wanted}
+
+
+def test_outliers_do_not_move_the_range(spark):
+    rows = [(1, float(v)) for v in (1, 2, 3, 4, 100, -100)] + [(2, 5.0)] * 3 + [(2, 5.1), (3, 7.0), (None, 900.0), (1, None), (1, float("nan")), (1, float("inf"))]
+    found = relational.outliers(spark.createDataFrame(rows, "k int, v double"), "k", "v").collect()
+    assert sorted(map(tuple, found)) == [(1, -100.0, 2.5, 1.5), (1, 100.0, 2.5, 1.5), (2, 5.1, 5.0, 0.0)]
+
+
+def test_sql_product_divides_heavy_indices(spark):
+    rng = np.random.default_rng(6)
+    m = matrix.from_entries(spark, [(i, int(k), float(i)) for i in range(40) for k in rng.integers(0, 3, 2)])
+    n = matrix.from_entries(spark, [(int(k), j, float(j)) for j in range(30) for k in rng.integers(0, 3, 2)])
+    m.createOrReplaceTempView("heavy_left")
+    n.createOrReplaceTempView("heavy_right")
+    got = products.multiply_sql(spark, "heavy_left", "heavy_right", pairs_per_task=20)
+    assert list(map(tuple, got.collect())) == sorted(map(tuple, matrix.multiply(m, n).collect()))
