@@ -38,12 +38,19 @@ class FixedMatrix:
     def __exit__(self, *_) -> None:
         self.entries.unpersist()
 
+    def meet(self, x: DataFrame) -> DataFrame:
+        """Every entry ``(i, j, value)`` whose column has a row in ``x``, beside the other columns of ``x``.
+
+        ``x`` has one row per index ``j``.
+        """
+        if self.divided is not None:
+            parts = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1)
+            x = x.join(self.divided, "j", "left").withColumn("_part", F.explode(parts)).drop("_parts")
+        return self.entries.join(x, self.keys).drop("_part")
+
     def products(self, x: DataFrame) -> DataFrame:
         """``(i, value)`` for a vector ``(j, x)`` with one row per index: the products that each row's sum is made of.
 
         They are left for the caller to add up, mostly together with other terms in the same step.
         """
-        if self.divided is not None:
-            parts = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1)
-            x = x.join(self.divided, "j", "left").select("j", "x", F.explode(parts).alias("_part"))
-        return self.entries.join(x, self.keys).select("i", (F.col("value") * F.col("x")).alias("value"))
+        return self.meet(x).select("i", (F.col("value") * F.col("x")).alias("value"))

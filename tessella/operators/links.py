@@ -1,4 +1,4 @@
-"""Ranking the nodes of a link graph by where a random walk along its links ends up."""
+"""Link graphs: ranks of all nodes by where a random walk ends up, and cheapest routes from one node."""
 
 from __future__ import annotations
 
@@ -45,3 +45,37 @@ def rank_nodes(
             # No entry of x is below 1, so the sum of all later terms bounds the error too.
             if not left or left * follow / (1 - follow) <= tolerance or (growth < 1 and share * growth / (1 - growth) <= tolerance):
                 return state.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def cheapest_routes(links: DataFrame, start: int, links_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """``(node, cost, previous)`` for every node that a route from ``start`` reaches, itself included.
+
+    ``links`` has ``(i, j, cost)``, followed from i to j; costs are finite and not negative. Of repeated links
+    the cheapest counts, links with a null take no part. ``previous`` is the node before on a cheapest route,
+    null at the start. A start that no link names reaches nothing, so the result is empty.
+
+    Each step follows the links of the nodes that became cheaper in the step before, so there are
+    as many steps as the longest cheapest route has links. A node changes its ``previous`` only for a
+    lower cost. That keeps links that cost nothing from closing a circle: around one, each node would have
+    got its cost after the node before it.
+    """
+    spark = links.sparkSession
+    named = links.where("i is not null and j is not null and cost is not null")
+    cheapest = stage(named.groupBy("i", "j").agg(F.min("cost").alias("cost")), fresh_folder(spark, "links"))
+    first = cheapest.where((F.col("i") == start) | (F.col("j") == start)).limit(1)
+    state = first.select(
+        F.lit(start).cast("bigint").alias("node"), F.lit(0.0).alias("cost"), F.lit(None).cast("bigint").alias("previous"), F.lit(True).alias("cheaper")
+    )
+    state = stage(state, fresh_folder(spark, "routes"))
+    # Laid out by the node a link leaves, which is the column here.
+    leaving = cheapest.where("i != j").select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("cost").alias("value"))
+    with FixedMatrix(leaving, links_per_task) as matrix:
+        while not (reached := state.where("cheaper")).isEmpty():
+            onward = matrix.meet(reached.select(F.col("node").alias("j"), "cost")).select(
+                F.col("i").alias("node"), (F.col("cost") + F.col("value")).alias("cost"), F.col("j").alias("previous"), F.lit(True).alias("cheaper")
+            )
+            offers = state.withColumn("cheaper", F.lit(False)).unionByName(onward)
+            # At equal cost the known route comes first.
+            best = F.min(F.struct("cost", "cheaper", "previous")).alias("best")
+            state = stage(offers.groupBy("node").agg(best).select("node", "best.*"), fresh_folder(spark, "routes"))
+    return state.select("node", "cost", "previous")
