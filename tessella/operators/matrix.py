@@ -118,7 +118,7 @@ def finite_value(value) -> Column:
     )
 
 
-def _summary(value: str, total: str, classes: str) -> list:
+def value_summary(value: str, total: str, classes: str) -> list:
     """Aggregates of one side's group: sum of finite values and the classes present."""
     v = F.col(value)
     return [F.sum(finite_value(v)).alias(total), F.bit_or(value_class(v)).alias(classes)]
@@ -188,7 +188,7 @@ def left_coordinate_sums(m: DataFrame) -> DataFrame:
     return (
         m.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i"), F.col("j").alias("k"))
-        .agg(*_summary("value", "ta", "ma"))
+        .agg(*value_summary("value", "ta", "ma"))
     )
 
 
@@ -197,7 +197,7 @@ def right_coordinate_sums(n: DataFrame) -> DataFrame:
     return (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i").alias("k"), F.col("j"))
-        .agg(*_summary("value", "tb", "mb"))
+        .agg(*value_summary("value", "tb", "mb"))
     )
 
 
@@ -285,7 +285,7 @@ def right_row_sums(n: DataFrame) -> DataFrame:
     return (
         n.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("i").alias("k"))
-        .agg(*_summary("value", "tb", "mb"))
+        .agg(*value_summary("value", "tb", "mb"))
     )
 
 
@@ -342,7 +342,7 @@ def column_totals(m: DataFrame, n: DataFrame) -> DataFrame:
     col_sums = (
         m.where(F.col("i").isNotNull() & F.col("j").isNotNull())
         .groupBy(F.col("j").alias("k"))
-        .agg(*_summary("value", "ta", "ma"))
+        .agg(*value_summary("value", "ta", "ma"))
     )
     b = right_coordinate_sums(n)
     return (

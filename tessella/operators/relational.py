@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.functions.dates import utc_day
 from tessella.functions.parse import parse_key_number
 
 
@@ -96,11 +97,6 @@ def mean_by_key(df: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
     )
 
 
-def _utc_day(at: str) -> Column:
-    """The date in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
-
-
 def restated_means(rows: DataFrame, key: str, value: str, happened: str, arrived: str) -> DataFrame:
     """``(key, event_day, arrival_day, n_late, mean_before, mean_after)`` for every day whose mean later rows change.
 
@@ -111,7 +107,7 @@ def restated_means(rows: DataFrame, key: str, value: str, happened: str, arrived
     """
     totals = (
         rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .groupBy(key, _utc_day(happened).alias("event_day"), _utc_day(arrived).alias("arrival_day"))
+        .groupBy(key, utc_day(happened).alias("event_day"), utc_day(arrived).alias("arrival_day"))
         .agg(F.count(F.lit(1)).alias("n_late"), F.sum(value).alias("_sum"))
     )
     by_arrival = Window.partitionBy(key, "event_day").orderBy("arrival_day")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.operators import history
 from tessella.operators import matrix as mx
 from tessella.session import fresh_folder
 from tessella.sources import landed as ld
@@ -262,3 +263,39 @@ def lenient_script_job(landed: DataFrame, out_path: str) -> DataFrame:
 def multiply_lenient_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient product of the latest deliveries (bad fields null), written as ordered lines."""
     return lenient_script_job(_landed(spark, tables_dir), fresh_folder(spark, "lenient-product"))
+
+
+# --- how the product changes as files land --------------------------------------------
+
+PRODUCT_CHANGES_SQL = f"""
+WITH {_PARSED_SQL}, days AS (
+  SELECT day, LAG(day) OVER (ORDER BY day) AS day_before FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS day FROM matrix_lines)
+), newest AS (
+  SELECT day, path, MAX(landed_at) AS landed_at FROM matrix_lines JOIN days ON CAST(landed_at AS DATE) <= day GROUP BY day, path
+), entries AS (
+  SELECT day, split_part(path, '/', 1) AS matrix, pi, pj, pv FROM newest JOIN checked USING (path, landed_at) WHERE ok
+), cells AS (
+  SELECT m.day AS day, m.pi AS i, n.pj AS j, SUM(m.pv * n.pv) AS value
+  FROM entries m JOIN entries n ON m.day = n.day AND m.pj = n.pi
+  WHERE m.matrix = 'm' AND n.matrix = 'n' GROUP BY ALL
+), earlier AS (
+  SELECT days.day, i, j, value FROM cells JOIN days ON cells.day = day_before
+)
+SELECT day, i, j, b.value AS value_before, a.value AS value_after
+FROM cells a FULL JOIN earlier b USING (day, i, j) WHERE a.value IS DISTINCT FROM b.value
+"""
+
+
+def product_changes_job(landed: DataFrame) -> DataFrame:
+    """``(day, i, j, value_before, value_after)``: what landed files changed in the product of M and N, day by day.
+
+    A day's state holds each path's latest delivery so far. Malformed lines are left out.
+    """
+    lines = ld.validate(landed).where("ok").join(ld.delivery_periods(landed), ld.DELIVERY)
+    entries = _staged(lines.select(ld.matrix_name().alias("matrix"), "path", "i", "j", "value", "since", "until"), "dated-entries")
+    return history.product_changes(entries.where("matrix = 'm'"), entries.where("matrix = 'n'"), source="path")
+
+
+def product_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day on which matrix files landed, the cells of their product that changed, before and after."""
+    return product_changes_job(_landed(spark, tables_dir))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.functions.dates import utc_day
 from tessella.sources.text import parse_matrix
 
 DELIVERY = ["path", "landed_at"]
@@ -60,6 +61,17 @@ def first_deliveries(landed: DataFrame) -> DataFrame:
     return landed.join(first, DELIVERY, "left_semi")
 
 
+def delivery_periods(landed: DataFrame) -> DataFrame:
+    """``(path, landed_at, since, until)``: the days at whose end a delivery is its path's latest.
+
+    ``since`` is the UTC day on which it landed, ``until`` the day on which the next one replaced it, null while
+    none has. A delivery replaced on the day it landed has no such day and is left out.
+    """
+    last = landed.groupBy("path", utc_day("landed_at").alias("since")).agg(F.max("landed_at").alias("landed_at"))
+    replaced = F.lead("since").over(Window.partitionBy("path").orderBy("since"))
+    return last.select("path", "landed_at", "since", replaced.alias("until"))
+
+
 def accepted_only(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split validated lines into lines of clean deliveries and the rejected deliveries.
 
