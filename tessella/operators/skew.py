@@ -14,8 +14,8 @@ cell of the grid, so the result is the plain inner join. A cell holds about ``P`
 pairs and at most about ``T`` rows of a side that is itself divided; for most keys the
 formula gives a single cell.
 
-Keys with several cells are sent to all tasks. Each accounts for more than ``P`` pairs,
-so there are fewer of them than the join has tasks' worth of work.
+The keys with several cells are found and written first. Mostly there are none, and a plain join follows;
+otherwise Spark knows the table's size and sends it to all tasks only if it is small.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessella.session import fresh_folder
+from tessella.sources.sinks import stage
+
 # Pairs one task should produce.
 DEFAULT_PAIRS_PER_TASK = 20_000_000
 
@@ -63,7 +66,9 @@ def balanced_join(
     each side; their hash assigns a row to its part. The result has the columns
     of both sides (the key once), exactly as ``left.join(right, key)``.
     """
-    grid = F.broadcast(grid_parts(left, right, key, pairs_per_task).select(key, _LEFT, _RIGHT))
+    grid = stage(grid_parts(left, right, key, pairs_per_task).select(key, _LEFT, _RIGHT), fresh_folder(left.sparkSession, "heavy-keys"))
+    if grid.isEmpty():
+        return left.join(right, key)
     rows, columns = (F.coalesce(F.col(c), F.lit(1).cast("bigint")) for c in (_LEFT, _RIGHT))
 
     def part(spread: Sequence[str], parts: Column) -> Column:
