@@ -43,15 +43,6 @@ def from_entries(spark: SparkSession, triples) -> DataFrame:
     return spark.createDataFrame(rows, MATRIX_SCHEMA)
 
 
-def as_matrix(df: DataFrame, i: str = "i", j: str = "j", value: str = "value") -> DataFrame:
-    """Select and type the three entry columns under their standard names."""
-    return df.select(
-        F.col(i).cast("bigint").alias("i"),
-        F.col(j).cast("bigint").alias("j"),
-        F.col(value).cast("double").alias("value"),
-    )
-
-
 def transpose(m: DataFrame) -> DataFrame:
     """Swap row and column index of every entry; nulls and copies are kept."""
     return m.select(F.col("j").alias("i"), F.col("i").alias("j"), "value")

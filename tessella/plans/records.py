@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessella.functions.format import TAB, as_text, join_fields
 from tessella.operators import relational as rel
 from tessella.session import fresh_folder
-from tessella.sources.sinks import stage, write_key_value, write_lines, write_records
+from tessella.sources.sinks import refuse_existing, stage, write_key_value, write_lines, write_records
 from tessella.sources.tables import load_table
 
 # A department number as DuckDB reads it: the space-trimmed text if it is a
@@ -80,6 +80,7 @@ def key_value_join_job(employees: DataFrame, departments: DataFrame, out_path: s
     Employee and department rows whose number does not parse are written
     unchanged under ``set_aside_path`` (``employees/`` and ``departments/``).
     """
+    refuse_existing(employees.sparkSession, out_path, f"{set_aside_path}/employees", f"{set_aside_path}/departments")
     _, emp_rest = rel.typed_records(employees, "dno")
     _, dept_rest = rel.typed_records(departments, "dno")
     emp_rest.write.mode("errorifexists").parquet(f"{set_aside_path}/employees")
@@ -110,6 +111,7 @@ FROM e JOIN d ON e.dno = d.dno
 
 def spaced_join_job(employees: DataFrame, departments: DataFrame, out_path: str, set_aside_path: str) -> DataFrame:
     """Join on the integer number and write ``ename dname`` lines."""
+    refuse_existing(employees.sparkSession, out_path, f"{set_aside_path}/employees", f"{set_aside_path}/departments")
     _, emp_rest = rel.typed_records(employees, "dno")
     _, dept_rest = rel.typed_records(departments, "dno")
     emp_rest.write.mode("errorifexists").parquet(f"{set_aside_path}/employees")

@@ -8,7 +8,7 @@ trimming is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.format import join_fields, key_value_line, matrix_line
@@ -32,6 +32,15 @@ def in_order(rows: DataFrame, order: list) -> DataFrame:
     return spark.read.parquet(folder).withColumn("_at", F.col("_at") - F.shiftleft(F.col("_part").cast("bigint"), 33))
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise if one of these folders exists; jobs with several outputs call it before they write the first."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(settings).exists(folder):
+            raise FileExistsError(f"output folder already exists: {path}")
+
+
 def write_lines(
     df: DataFrame,
     line: Column | str,

@@ -215,29 +215,6 @@ def run_employee_join(
 _MERGED_PARTS = merged_by(mx.merge_parts)
 
 
-def product_against(left_entries: DataFrame, summary: DataFrame) -> DataFrame:
-    """Streaming ``M x N`` kept in state, for a stream of M's entries and N's
-    per-coordinate sums (:func:`tessella.operators.matrix.right_coordinate_sums`).
-
-    Each arriving entry joins N's row of its inner index and the per-cell
-    aggregates live in the state store. :func:`run_product_against` uses the
-    stateless form instead, which scales further.
-    """
-    v = F.col("value")
-    a = left_entries.where(F.col("i").isNotNull() & F.col("j").isNotNull()).select(
-        "i",
-        F.col("j").alias("k"),
-        mx.finite_value(v).alias("ta"),
-        mx.value_class(v).alias("ma"),
-    )
-    return (
-        a.join(summary, "k")
-        .groupBy("i", "j")
-        .agg(*mx.product_sum("ta", "ma", "tb", "mb"))
-        .select("i", "j", mx.product_value())
-    )
-
-
 def run_product_against(
     left_entries: DataFrame, n: DataFrame, table_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
 ) -> DataFrame:

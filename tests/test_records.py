@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tessella.operators import relational as rel
@@ -96,3 +98,10 @@ def test_average_job_writes_means_and_sets_null_keys_aside(spark, scratch):
     assert sorted(map(tuple, means.collect())) == [(1, 3.0), (2, None)]
     assert _written_lines(spark, f"{scratch}/means")[0] == "1\t3.0"
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rest").collect()] == [(None, 9.0)]
+
+
+@pytest.mark.parametrize("job", [jobs.key_value_join_job, jobs.spaced_join_job])
+def test_an_existing_output_stops_a_job_before_it_writes(records, scratch, job):
+    with pytest.raises(FileExistsError):
+        job(*records, scratch, f"{scratch}/set-aside")
+    assert os.listdir(scratch) == []
