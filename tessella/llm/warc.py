@@ -90,6 +90,11 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _text_key() -> Column:
+    """What tells the texts of a file apart, however the file is split between tasks."""
+    return F.struct(F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("long"), F.hash("text").alias("short"))
+
+
 def _parsed(candidates: DataFrame) -> DataFrame:
     """Header fields and payload facts of candidates, as far as their own text goes."""
     at = F.instr("text", END)
@@ -117,8 +122,9 @@ def _parsed(candidates: DataFrame) -> DataFrame:
             F.regexp_extract(head, r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("told_digest"), bind(body, inside).alias("content"),
         )
 
-    return candidates.select("file", "block", "place", F.octet_length("text").cast("bigint").alias("size"), bind(head, facts).alias("_f")).select(
-        "file", "block", "place", "size", "_f.*"
+    size = F.octet_length("text").cast("bigint").alias("size")
+    return candidates.select("file", "block", "place", size, _text_key().alias("key"), bind(head, facts).alias("_f")).select(
+        "file", "block", "place", "size", "key", "_f.*"
     ).select("*", "content.*").drop("content")
 
 
@@ -173,7 +179,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of every record.
 
     Size and digest of responses are computed from the payload, those of revisits are what their
-    headers tell. Payloads that contain magic lines are put together again from their pieces.
+    headers tell. Payloads that contain magic lines are put together again from their pieces, and
+    a piece that is gone by then fails the job.
     """
     found = _parsed(_candidates(spark, path))
     # The text before a file's first magic line is empty and no candidate.
@@ -194,10 +201,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     heads = records.select("file", "offset", F.struct(F.col("offset").alias("start"), "whole").alias("_record"))
     owner = F.last("_record", ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
     pieces = placed.join(heads, ["file", "offset"], "left").withColumn("_record", owner).where(~F.col("_record.whole"))
-    pieces = pieces.select("file", "block", "place", "offset", "_record.start")
-    texts = _candidates(spark, path).join(pieces, ["file", "block", "place"])
-    joined = texts.groupBy("file", "start").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "text"))), lambda p: p["text"]), MAGIC).alias("text")
+    pieces = pieces.select("file", "key", "offset", "_record.start")
+    # The second read may split the files in another way, so pieces find their texts by content. Equal texts serve alike.
+    texts = _candidates(spark, path).select("file", _text_key().alias("key"), "text").join(pieces, ["file", "key"], "left_semi")
+    texts = texts.groupBy("file", "key").agg(F.first("text").alias("text"))
+    text = F.coalesce("text", F.raise_error(F.concat(F.lit("an archive changed while it was read: "), F.col("file"))).cast("string"))
+    joined = pieces.join(texts, ["file", "key"], "left").groupBy("file", "start").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", text.alias("text")))), lambda p: p["text"]), MAGIC).alias("text")
     )
     again = _parsed(joined.select("file", F.lit(0).alias("block"), F.lit(0).alias("place"), "text"))
     return whole.select(*columns).unionByName(

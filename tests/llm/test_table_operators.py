@@ -48,20 +48,30 @@ def test_mix_meets_its_targets(spark, make_docs):
     assert mixing.mixed_documents(docs, [5.0, 2.0, 1.0]).columns == docs.columns
 
 
-@pytest.mark.parametrize("split", ["128m", "2000"])
-def test_archives_survive_records_inside_payloads(spark, scratch, split):
+@pytest.mark.parametrize("split, later", [("128m", "128m"), ("2000", "2000"), ("2000", "700")])
+def test_archives_survive_records_inside_payloads(spark, scratch, monkeypatch, split, later):
     # A made-up record inside a page must not be taken for one.
     fake = warc.MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:777>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [None, "", "é" * 900, f"a{fake}b", fake, fake[:-4], fake * 2, fake + warc.MAGIC, "x\r\n\r\nWARC/1.1\r", "same", "same"] + ["p" * k for k in range(40)]
     pages = spark.createDataFrame([(k, None if k % 3 else "http://x/é", h) for k, h in enumerate(html)], "page_id long, url string, html string")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    read, reads = warc._candidates, []
+
+    def candidates(*args):
+        # Files may be split in another way when they are read again.
+        if reads:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", later)
+        reads.append(args)
+        return read(*args)
+
+    monkeypatch.setattr(warc, "_candidates", candidates)
     try:
         warc.write_archive(pages.coalesce(2), f"{scratch}/archive")
         rows = {r.page_id: r for r in warc.read_archive(spark, f"{scratch}/archive").collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert len(rows) == len(html)
+    assert len(rows) == len(html) and len(reads) == 2
     content = [(h or "").encode() for h in html]
     for k, raw in enumerate(content):
         last = max(i for i, other in enumerate(content) if other == raw)
@@ -70,6 +80,20 @@ def test_archives_survive_records_inside_payloads(spark, scratch, split):
         assert (rows[k].record_type, rows[k].refers_to) == (("response", None) if last == k else ("revisit", last))
 
 
+def test_an_archive_that_changes_between_reads_fails_the_job(spark, scratch, monkeypatch):
+    pages = spark.createDataFrame([(1, f"a{warc.MAGIC}b"), (2, "c")], "page_id long, html string").withColumn("url", F.lit("http://x/"))
+    warc.write_archive(pages.coalesce(1), f"{scratch}/archive")
+    read, reads = warc._candidates, []
+
+    def candidates(*args):
+        reads.append(args)
+        return read(*args).where(F.lit(len(reads) == 1) | ~F.startswith("text", F.lit("b")))
+
+    monkeypatch.setattr(warc, "_candidates", candidates)
+    with pytest.raises(Exception, match="an archive changed while it was read"):
+        warc.read_archive(spark, f"{scratch}/archive").collect()
+
+
 def test_neighbours_reach_most_of_the_exact_ones(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 24)).astype("f4")
