@@ -8,8 +8,8 @@ angles too, buckets are split by length and probed by closeness times length. A
 finds too few vectors is ranked against all.
 
 Vectors and queries are packed into blocks of bounded size, and each pair of blocks is
-one unit of work, so no bucket, however full, ends in one task. Equal vectors and
-ties need no special case.
+one unit of work, so no bucket, however full, ends in one task. Vectors are hashed once,
+before their blocks meet any queries. Equal vectors and ties need no special case.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessella.llm.vectors import meet, rows_of
 
 BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 2048
 TURNS = 3
 # Lengths in one band differ by less than the fourth root of 2; the last band holds all shorter vectors.
 BANDS = 32
@@ -48,16 +51,18 @@ def _axes(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
 
 
 def _search(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, tables: int, probes: int, seed: int
+    ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, probes: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` candidates of one block for each query: query ids, vector ids, scores."""
+    """The best ``k`` candidates of one block for each query: query ids, vector ids, scores.
+
+    ``axes`` has the axis nearest to each vector, one row per table.
+    """
     scores = np.full((len(queries), len(vectors)), -np.inf)
     lengths = np.linalg.norm(vectors, axis=1)
     # Counted from the longest, so that rounding does not part equal lengths.
     steps = np.minimum(4 * np.log2(lengths.max() / lengths), BANDS - 1).astype(int)
     bands, band = np.unique(steps, return_inverse=True)
-    for table in range(tables):
-        axis = _axes(vectors, table, seed).argmax(axis=1)
+    for table, axis in enumerate(axes):
         closeness = _axes(queries, table, seed)
         nearest_axes = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes]
         # As many vectors as the nearest axes hold are taken, from the most promising buckets on.
@@ -90,14 +95,27 @@ def _search(
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def _packed(vectors: DataFrame, per_block: int, name: str) -> tuple[DataFrame, int]:
-    """Rows of about ``per_block`` vectors, ``<name>_block, <name>_ids, <name>_values``, and their number."""
+def _packed(vectors: DataFrame, per_block: int, block: str, ids: str, values: str) -> tuple[DataFrame, int]:
+    """Rows of about ``per_block`` vectors under the given column names, and their number."""
     # Ids are spread by hash, so blocks have near equal sizes whatever the ids are.
     blocks = max(1, -(-vectors.count() // per_block))
-    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
-    rows = vectors.groupBy(block.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "vector")).alias("_rows"))
-    ids, values = F.col("_rows.id").alias(f"{name}_ids"), F.flatten("_rows.vector").alias(f"{name}_values")
-    return rows.select(f"{name}_block", ids, values), blocks
+    at = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
+    rows = vectors.groupBy(at.alias(block)).agg(F.collect_list(F.struct("id", "vector")).alias("_rows"))
+    return rows.select(block, F.col("_rows.id").alias(ids), F.flatten("_rows.vector").alias(values)), blocks
+
+
+def _hashed(blocks: DataFrame, tables: int, seed: int) -> DataFrame:
+    """Blocks of vectors with ``axes``: the axis nearest to each vector, table after table."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                _, vectors = rows_of(batch, at, "ids", "values")
+                axes = np.concatenate([_axes(vectors.astype(float), table, seed).argmax(axis=1) for table in range(tables)])
+                row = batch.slice(at, 1)
+                yield pa.RecordBatch.from_arrays([*row.columns, pa.array([axes.astype(np.int32)])], [*row.schema.names, "axes"])
+
+    return blocks.mapInArrow(run, T.StructType([*blocks.schema.fields, T.StructField("axes", T.ArrayType(T.IntegerType()))]))
 
 
 def nearest(
@@ -120,24 +138,23 @@ def nearest(
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
-    chosen = table.where(usable).select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"), is_query.alias("_query"))
+    # Single precision is moved as such; scores are computed in double precision.
+    single = table.select(vector_col).schema[0].dataType == T.ArrayType(T.FloatType())
+    kept = F.col(vector_col) if single else vector
+    chosen = table.where(usable).select(F.col(id_col).cast("bigint").alias("id"), kept.alias("vector"), is_query.alias("_query"))
     chosen = chosen.dropDuplicates(["id"])
-    data, _ = _packed(chosen.select("id", "vector"), BLOCK_VECTORS, "data")
-    asked, n_asked = _packed(chosen.where("_query").select("id", "vector"), BLOCK_QUERIES, "query")
-    # Every block of vectors meets every block of queries, each pair once.
-    meeting = data.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1)))).join(asked, "query_block")
+    data, n_data = _packed(chosen.select("id", "vector"), BLOCK_VECTORS, "block", "ids", "values")
+    asked, n_asked = _packed(chosen.where("_query").select("id", "vector"), BLOCK_QUERIES, "query_block", "query_ids", "query_values")
 
     def run(batches):
         for batch in batches:
             for at in range(batch.num_rows):
-                ids, query_ids = (batch[c][at].values.to_numpy() for c in ("data_ids", "query_ids"))
-                vectors, queries = (
-                    batch[c][at].values.to_numpy().reshape(len(i), -1) for c, i in (("data_values", ids), ("query_values", query_ids))
-                )
-                found = _search(ids, vectors, query_ids, queries, k, tables, probes, seed)
+                (ids, vectors), (query_ids, queries) = rows_of(batch, at, "ids", "values"), rows_of(batch, at, "query_ids", "query_values")
+                axes = batch["axes"][at].values.to_numpy().reshape(tables, -1)
+                found = _search(ids, vectors.astype(float), axes, query_ids, queries.astype(float), k, probes, seed)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
-    pairs = meeting.select("data_ids", "data_values", "query_ids", "query_values").repartition("data_ids", "query_ids")
+    pairs = meet(_hashed(data, tables, seed), asked, n_data, n_asked)
     found = pairs.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
