@@ -130,3 +130,16 @@ def test_neighbours_of_few_and_of_uneven_vectors(spark, n, spread):
         assert len(found[query]) == len(order)
         hits += len(found[query] & set(order))
     assert hits >= (0.9 if n > 20 else 1) * sum(map(len, found.values()))
+
+
+def test_empty_tables_and_clashing_columns_in_neighbours_and_archives(spark, scratch):
+    table = spark.createDataFrame([(20, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    for name in ("id", "vector", "_query", "block", "axes", "rank"):
+        table = table.withColumn(name, F.lit("clash"))
+    asks = F.col("vec_id") % 20 == 0
+    assert [tuple(r) for r in cross_polytope.nearest(table, asks).collect()] == [(20, 1, 1, 2.0)]
+    assert cross_polytope.nearest(table.limit(0), asks).count() == 0
+    assert cross_polytope.nearest(table, F.lit(False)).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/none")
+    assert warc.read_archive(spark, f"{scratch}/none").count() == 0
