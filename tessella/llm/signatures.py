@@ -31,6 +31,8 @@ HASHES = 3
 BITS_PER_ENTRY = 8
 # Bits of all documents in one group, before they are packed.
 GROUP_BITS = 1 << 26
+# Index rows, of several megabytes each, are written out and read together up to this size.
+ROW_GROUP_BYTES = 16 << 20
 # Terms of the queries that are searched for in one pass.
 PASS_TERMS = 200_000
 # The score of a term is its weight times 10^9 f / (1000 f + 12 m), which stays below this however often it occurs.
@@ -114,7 +116,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The search index over all whole texts, written to the shared folder. Documents without terms are left out."""
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text)
-    return stage(rows.mapInArrow(_index_batches, INDEX_SCHEMA), fresh_folder(docs.sparkSession, "search-index"))
+    return stage(rows.mapInArrow(_index_batches, INDEX_SCHEMA), fresh_folder(docs.sparkSession, "search-index"), ROW_GROUP_BYTES)
 
 
 def _best(group: dict, queries: list[tuple], k: int, n_docs: int, n_terms: int):

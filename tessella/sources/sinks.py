@@ -95,11 +95,18 @@ def write_records(df: DataFrame, path: str, columns: list[str], sep: str = ",")
     write_lines(df, join_fields(sep, *[F.col(c) for c in columns]), path)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str, group_bytes: int | None = None) -> DataFrame:
     """Materialise ``df`` as Parquet at ``path`` and return a scan of it.
 
     Cuts the lineage: a lost executor later re-reads the staged files instead
     of recomputing the plan. The folder must outlive the returned DataFrame.
+
+    Parquet looks at the size of what it holds only after 100 rows, too late for rows of several megabytes.
+    With ``group_bytes`` it looks after every row and writes a row group out at that size, which bounds
+    the memory of the tasks that write and read such rows.
     """
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if group_bytes is not None:
+        writer = writer.option("parquet.block.size", group_bytes).option("parquet.page.size.row.check.min", 1)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)

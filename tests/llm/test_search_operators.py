@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,16 @@ def test_search_equals_brute_force(spark, make_docs, pass_terms):
     assert sorted(map(tuple, got)) == sorted(_ranked(dict(enumerate(texts)), items, 4))
 
 
+def test_index_rows_are_written_out_by_size(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(signatures, "ROW_GROUP_BYTES", 20_000)
+    docs = make_docs([" ".join(f"w{n}x{k}" for k in range(2**size)) for n in range(8) for size in range(10)])
+    files = signatures.build_index(docs.coalesce(1)).inputFiles()
+    footers = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert [f.num_rows for f in footers] == [10]
+    # The five largest rows exceed the size alone, so none of them shares its group with a later row.
+    assert footers[0].num_row_groups >= 5
+
+
 def test_search_without_documents_or_queries(spark, make_docs):
     queries = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert signatures.search(signatures.build_index(make_docs([]).limit(0)), queries).count() == 0
