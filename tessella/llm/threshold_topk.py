@@ -26,6 +26,7 @@ SLICES = 2
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 512
 # The first lists are this many times longer than the result, which brings the cutoff close to the true one.
+# Blocks hold random vectors, so each gives about its share of twice that; any k vectors make a safe cutoff.
 DEPTH = 10
 NO_CUTOFF = -(2**62)
 
@@ -110,7 +111,8 @@ def top_k(
     queries = stage(_sliced(asking, query_blocks, slices, ("query_block", "query_ids", "query_values")), fresh_folder(spark, "query-slices"))
     cells = meet(data, queries, blocks, query_blocks, ("slice",))
 
-    lists = cells.mapInArrow(lambda batches: _entries(batches, DEPTH * k), PARTS)
+    share = 2 * DEPTH * k // blocks + 1
+    lists = cells.mapInArrow(lambda batches: _entries(batches, share), PARTS)
     lists = top_per_key(lists, ["query_id", "slice"], [F.desc("part"), "id"], DEPTH * k).drop("rank")
     firsts = top_per_key(_totals(lists, cells, slices), ["query_id"], [F.desc("score"), "id"], k)
     cutoffs = firsts.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))

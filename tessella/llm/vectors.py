@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tessella.operators.top import top_per_key
 
+# So many blocks of queries are sent to all tasks as they are.
+SENT_BLOCKS = 16
+
 
 def whole_vectors(table: DataFrame, factor: float, id_col: str, vector_col: str, **more: Column) -> DataFrame:
     """``(id, vector)`` and ``more``: each component times ``factor``, rounded down.
@@ -51,9 +54,17 @@ def rows_of(batch, at: int, ids: str, values: str) -> tuple[np.ndarray, np.ndarr
 
 
 def meet(data: DataFrame, queries: DataFrame, n_data: int, n_queries: int, on: tuple[str, ...] = ()) -> DataFrame:
-    """Every block of ``data`` (column ``block``) with every block of ``queries`` (column ``query_block``) that agree in ``on``."""
+    """Every block of ``data`` (column ``block``) with every block of ``queries`` (column ``query_block``) that agree in ``on``.
+
+    Up to ``SENT_BLOCKS`` blocks of queries go to all tasks, once each, and the data stays where it is. More of them are copied for
+    every block of data, and the copies are never gathered in one place.
+    """
+    if n_queries <= SENT_BLOCKS:
+        sent = F.broadcast(queries)
+        return data.join(sent, list(on)) if on else data.crossJoin(sent)
 
     def all_of(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    return data.withColumn("query_block", all_of(n_queries)).join(queries.withColumn("block", all_of(n_data)), [*on, "block", "query_block"])
+    copies = queries.withColumn("block", all_of(n_data)).hint("merge")
+    return data.withColumn("query_block", all_of(n_queries)).join(copies, [*on, "block", "query_block"])

@@ -125,6 +125,23 @@ def test_hard_negatives_equal_brute_force(embeddings, monkeypatch, sizes):
     assert rtree.hard_negatives(table.limit(0), F.lit(True), F.col("label")).count() == 0
 
 
+@pytest.mark.parametrize("sent", [16, 2])
+@pytest.mark.parametrize("on", [(), ("slice",)])
+def test_blocks_meet_without_gathering_copies(spark, monkeypatch, sent, on):
+    monkeypatch.setattr(vectors, "SENT_BLOCKS", sent)
+    data = spark.range(80).selectExpr("id div 2 AS block", "id % 2 AS slice", "id AS a")
+    queries = spark.range(6).selectExpr("id div 2 AS query_block", "id % 2 AS slice", "id AS b")
+    if not on:
+        data, queries = data.where("slice = 0").drop("slice"), queries.where("slice = 0").drop("slice")
+    met = vectors.meet(data, queries, 40, 3, on)
+    rows = {(r.block, r.query_block, r.a, r.b) for r in met.collect()}
+    assert len(rows) == met.count() == 40 * 3 * (2 if on else 1)
+    assert all(a // 2 == block and b // 2 == query and a % 2 == b % 2 for block, query, a, b in rows)
+    # What is sent to all tasks must not hold a copy for every block of data.
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Generate" in plan) == (sent == 2) and ("strategy=merge" in plan) == (sent == 2) and ("strategy=broadcast" in plan) == (sent == 16)
+
+
 def test_products_beyond_exact_doubles_stay_exact():
     big = np.array([[2**31 - 1, 1], [2**31 - 3, -1]])
     assert vectors.inner(big, big)[0, 1] == (2**31 - 1) * (2**31 - 3) - 1
