@@ -153,9 +153,12 @@ def _finder(k: int, same: bool):
                 anchors = rows_of(batch, at, "anchor_ids", "anchor_values")
                 labels, kinds = (batch[c][at].values.to_numpy() for c in ("anchor_labels", "labels"))
                 windows = [tuple(np.array(side, np.int64) for side in pair) for pair in zip(batch["lows"][at].as_py(), batch["highs"][at].as_py())]
-                for name, window, found, scores in _search(anchors, labels, windows, ids, kinds, vectors, k, same):
-                    columns = np.full(len(found), name), np.full(len(found), window, np.int32), found, scores
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [x.split()[0] for x in FOUND.split(", ")])
+                columns = [
+                    (np.full(len(found), name), np.full(len(found), window, np.int32), found, scores)
+                    for name, window, found, scores in _search(anchors, labels, windows, ids, kinds, vectors, k, same)
+                ]
+                if columns:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns)], [x.split()[0] for x in FOUND.split(", ")])
 
     return run
 
