@@ -14,28 +14,36 @@ cell of the grid, so the result is the plain inner join. A cell holds about ``P`
 pairs and at most about ``T`` rows of a side that is itself divided; for most keys the
 formula gives a single cell.
 
-The keys with several cells are found and written first. Mostly there are none, and a plain join follows;
-otherwise Spark knows the table's size and sends it to all tasks only if it is small.
+The pairs are counted first, and the keys with several cells are written. Mostly there are none, and a plain join follows;
+otherwise Spark knows the table's size and sends it to all tasks only if it is small. If all pairs
+together are more than one task's, the join gets as many tasks as they need: adaptive execution would choose
+their number by the size of the input, however many pairs come out of it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.session import fresh_folder
 from tessella.sources.sinks import stage
 
 # Pairs one task should produce.
-DEFAULT_PAIRS_PER_TASK = 20_000_000
+DEFAULT_PAIRS_PER_TASK = 4_000_000
+# Rows in which the heavy keys are written.
+_SUMMARY_ROWS = 64
 
 _LEFT, _RIGHT, _CELL = "_left_parts", "_right_parts", "_cell"
 
 
-def grid_parts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
-    """Keys whose pairs fill more than one task, with the parts of either side.
+_DIVIDED = f"{_LEFT} > 1 OR {_RIGHT} > 1"
+
+
+def _counted(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """Every key on both sides with its rows and parts on either.
 
     Counts are doubles, so the pairs of two very large sides do not overflow.
     """
@@ -46,10 +54,21 @@ def grid_parts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int
     def parts(mine: str, other: str) -> Column:
         return F.ceil(F.col(mine) * F.least(F.col(other), side) / F.lit(float(pairs_per_task)))
 
-    counted = n_left.join(n_right, key).select(
+    return n_left.join(n_right, key).select(
         key, "_n_left", "_n_right", parts("_n_left", "_n_right").alias(_LEFT), parts("_n_right", "_n_left").alias(_RIGHT)
     )
-    return counted.where((F.col(_LEFT) > 1) | (F.col(_RIGHT) > 1))
+
+
+def grid_parts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """Keys whose pairs fill more than one task, with the parts of either side."""
+    return _counted(left, right, key, pairs_per_task).where(_DIVIDED)
+
+
+def tasks_for(spark: SparkSession, pairs: float | None, pairs_per_task: int) -> int | None:
+    """The number of tasks for so many pairs, or None if one task can make them all."""
+    if not pairs or pairs <= pairs_per_task:
+        return None
+    return max(spark.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
 
 
 def balanced_join(
@@ -66,9 +85,19 @@ def balanced_join(
     each side; their hash assigns a row to its part. The result has the columns
     of both sides (the key once), exactly as ``left.join(right, key)``.
     """
-    grid = stage(grid_parts(left, right, key, pairs_per_task).select(key, _LEFT, _RIGHT), fresh_folder(left.sparkSession, "heavy-keys"))
-    if grid.isEmpty():
-        return left.join(right, key)
+    spark = left.sparkSession
+    heavy = F.collect_list(F.when(F.expr(_DIVIDED), F.struct(key, _LEFT, _RIGHT))).alias("_heavy")
+    counted = _counted(left, right, key, pairs_per_task).groupBy(F.pmod(F.xxhash64(key), F.lit(_SUMMARY_ROWS)).alias("_row"))
+    summary = stage(counted.agg(F.sum(F.col("_n_left") * F.col("_n_right")).alias("_pairs"), heavy), fresh_folder(spark, "heavy-keys"))
+    pairs, n_heavy = summary.agg(F.sum("_pairs"), F.sum(F.size("_heavy"))).first()
+    tasks = tasks_for(spark, pairs, pairs_per_task)
+
+    def joined(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+        return a.join(b, keys) if tasks is None else a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), keys)
+
+    if not n_heavy:
+        return joined(left, right, [key])
+    grid = summary.select(F.explode("_heavy").alias("_key")).select("_key.*")
     rows, columns = (F.coalesce(F.col(c), F.lit(1).cast("bigint")) for c in (_LEFT, _RIGHT))
 
     def part(spread: Sequence[str], parts: Column) -> Column:
@@ -78,4 +107,4 @@ def balanced_join(
     down = F.transform(F.sequence(F.lit(0).cast("bigint"), rows - 1), lambda r: r * columns + part(right_spread, columns))
     placed_left = left.join(grid, key, "left").withColumn(_CELL, F.explode(across)).drop(_LEFT, _RIGHT)
     placed_right = right.join(grid, key, "left").withColumn(_CELL, F.explode(down)).drop(_LEFT, _RIGHT)
-    return placed_left.join(placed_right, [key, _CELL]).drop(_CELL)
+    return joined(placed_left, placed_right, [key, _CELL]).drop(_CELL)

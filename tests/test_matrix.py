@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessella.operators import matrix as mx
 from tessella.operators.skew import balanced_join
@@ -131,6 +132,16 @@ def test_balanced_join_spreads_hot_keys_and_keeps_every_pair(spark):
     assert len(plain) == 3 * 20 * 15
 
 
+def test_join_has_as_many_tasks_as_its_pairs_need(spark):
+    # Small inputs with 40 x 40 pairs under each of 50 keys; no key is heavy.
+    left = spark.range(2000).selectExpr("id % 50 AS k", "id AS i")
+    right = spark.range(2000).selectExpr("id % 50 AS k", "id AS j")
+    pairs = balanced_join(left, right, "k", ["i"], ["j"], pairs_per_task=2000)
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 80_000
+    assert max(r["count"] for r in per_task) <= 5 * 2000
+
+
 def test_product_with_salting_equals_plain(spark):
     rng = random.Random(7)
     m_rows = [(rng.randrange(40), rng.choice([0, 0, 0, 1, 2]), float(rng.randrange(-4, 5))) for _ in range(200)]
