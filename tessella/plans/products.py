@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import matrix as mx
-from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, tasks_for
 from tessella.session import fresh_folder
 from tessella.sources.sinks import write_lines, write_matrix
 from tessella.sources.tables import left_matrix, load_table, register, right_matrix
@@ -78,7 +78,8 @@ def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # (1 positive, 2 negative, 4 zero, 8 +Infinity, 16 -Infinity, 32 NaN) so that
 # NaN and infinite cells come out as a pair-by-pair sum gives them. An inner index
 # with more pairs than {pairs} is laid out as a grid: its entries are divided into parts on
-# both sides, and each part meets every part of the other side in a task of its own.
+# both sides, and each part meets every part of the other side in a task of its own. {hint} sets the
+# number of tasks where all pairs together are more than one task's.
 _CLASS_SQL = (
     "BIT_OR(CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 32 "
     "WHEN value = double('Infinity') THEN 8 WHEN value = double('-Infinity') THEN 16 "
@@ -97,10 +98,10 @@ WITH a AS (
   FROM (SELECT k, DOUBLE(COUNT(*)) AS na FROM a GROUP BY k) JOIN (SELECT k, DOUBLE(COUNT(*)) AS nb FROM b GROUP BY k) USING (k)
   WHERE na * nb > {{pairs}}
 ), ga AS (
-  SELECT a.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pb, 1L) - 1), c -> PMOD(XXHASH64(i), COALESCE(pa, 1L)) * COALESCE(pb, 1L) + c)) AS cell
+  SELECT {{hint}} a.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pb, 1L) - 1), c -> PMOD(XXHASH64(i), COALESCE(pa, 1L)) * COALESCE(pb, 1L) + c)) AS cell
   FROM a LEFT JOIN g ON a.k = g.k
 ), gb AS (
-  SELECT b.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pa, 1L) - 1), r -> r * COALESCE(pb, 1L) + PMOD(XXHASH64(j), COALESCE(pb, 1L)))) AS cell
+  SELECT {{hint}} b.*, EXPLODE(TRANSFORM(SEQUENCE(0L, COALESCE(pa, 1L) - 1), r -> r * COALESCE(pb, 1L) + PMOD(XXHASH64(j), COALESCE(pb, 1L)))) AS cell
   FROM b LEFT JOIN g ON b.k = g.k
 ), c AS (
   SELECT a.i AS i, b.j AS j,
@@ -124,11 +125,19 @@ SELECT i, j,
 FROM c
 ORDER BY i, j
 """
+PAIRS_OVER_VIEWS_SQL = """
+SELECT SUM(na * nb)
+FROM (SELECT k, DOUBLE(COUNT(*)) AS na FROM (SELECT DISTINCT i, j AS k FROM {left} WHERE i IS NOT NULL) GROUP BY k)
+JOIN (SELECT k, DOUBLE(COUNT(*)) AS nb FROM (SELECT DISTINCT i AS k, j FROM {right} WHERE j IS NOT NULL) GROUP BY k) USING (k)
+"""
 
 
 def multiply_sql(spark: SparkSession, left_view: str, right_view: str, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """The sparse product of two registered views, ordered by row then column."""
-    return spark.sql(PRODUCT_OVER_VIEWS_SQL.format(left=left_view, right=right_view, pairs=f"{pairs_per_task}D"))
+    views = {"left": left_view, "right": right_view}
+    tasks = tasks_for(spark, spark.sql(PAIRS_OVER_VIEWS_SQL.format(**views)).first()[0], pairs_per_task)
+    hint = f"/*+ REPARTITION({tasks}, k, cell) */" if tasks else ""
+    return spark.sql(PRODUCT_OVER_VIEWS_SQL.format(**views, pairs=f"{pairs_per_task}D", hint=hint))
 
 
 def multiply_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,8 @@ def test_sql_product_divides_heavy_indices(spark):
     n.createOrReplaceTempView("heavy_right")
     got = products.multiply_sql(spark, "heavy_left", "heavy_right", pairs_per_task=20)
     assert list(map(tuple, got.collect())) == sorted(map(tuple, matrix.multiply(m, n).collect()))
+    # Many light indices get as many tasks as their pairs need, too.
+    for view in ("light_left", "light_right"):
+        spark.range(400).selectExpr("id % 20 AS i", "id % 19 AS j", "1.0D AS value").createOrReplaceTempView(view)
+    light = products.multiply_sql(spark, "light_left", "light_right", pairs_per_task=500)
+    assert light._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression [k") == 2
