@@ -21,9 +21,14 @@ def _source(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+# Bytes of files that each core takes in one trigger of a stream whose state grows with its input. A trigger's
+# changed keys are gathered in memory before they go to the state store.
+TRIGGER_BYTES = 16 << 20
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, **limits: int) -> DataFrame:
     schema = load_table(spark, tables_dir, name).schema
-    return jobs.parquet_stream(spark, _source(tables_dir, name), schema)
+    return jobs.parquet_stream(spark, _source(tables_dir, name), schema, **limits)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -42,7 +47,8 @@ CELL_SUMS_SQL = products.SUM_CELLS_SQL
 def stream_cell_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-cell sums of M's entries, kept current as entries stream in."""
     jobs.prefer_rocksdb_state(spark)
-    entries = _stream(spark, tables_dir, "left_cells").select("i", "j", "value")
+    limit = TRIGGER_BYTES * state_partitions(spark)
+    entries = _stream(spark, tables_dir, "left_cells", max_bytes_per_trigger=limit).select("i", "j", "value")
     return jobs.run_cell_sums(entries, *_folders(spark, "stream-cell-sums"), state_partitions(spark))
 
 

@@ -41,13 +41,18 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files matching ``path`` (schema from their footers unless given)."""
+    """Stream the Parquet files matching ``path`` (schema from their footers unless given).
+
+    A trigger takes all files that have arrived, or as many as one of the two limits allows, but at least one.
+    """
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

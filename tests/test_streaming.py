@@ -3,6 +3,7 @@ import datetime
 from helpers import as_multiset
 
 from tessella.operators import matrix as mx
+from tessella.plans import streams
 from tessella.streaming import jobs
 from tessella.streaming.epochs import EpochTable, newest_per_key
 
@@ -37,6 +38,16 @@ def test_cell_sums_survive_a_restart_without_repeating_input(spark, scratch):
     assert {(r["i"], r["j"]): r["value"] for r in second.collect()} == {(0, 0): 7.0, (1, 1): 1.0}
 
 
+def test_cell_sums_take_large_input_in_several_triggers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "TRIGGER_BYTES", 1)
+    entries = spark.range(600).selectExpr("id % 7 AS i", "id % 3 AS j", "CAST(id AS DOUBLE) AS value")
+    entries.repartition(2).write.parquet(f"{scratch}/left_cells.parquet")
+    monkeypatch.setattr(streams, "_folders", lambda *_: (f"{scratch}/table", f"{scratch}/checkpoint"))
+    got = streams.stream_cell_sums(spark, scratch).collect()
+    assert as_multiset(got) == as_multiset(mx.sum_cells(entries).collect())
+    assert EpochTable(spark, f"{scratch}/table").rows().select("epoch").distinct().count() > 1
+
+
 def test_incremental_product_equals_batch_product(spark, scratch):
     source = f"{scratch}/source"
     n = mx.from_entries(spark, [(0, 0, 2.0), (0, 1, 3.0), (1, 0, -1.0)])
