@@ -107,6 +107,7 @@ def stage(df: DataFrame, path: str, group_bytes: int | None = None) -> DataFrame
     """
     writer = df.write.mode("errorifexists")
     if group_bytes is not None:
-        writer = writer.option("parquet.block.size", group_bytes).option("parquet.page.size.row.check.min", 1)
+        writer = writer.option("parquet.block.size", group_bytes)
+        writer = writer.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
