@@ -53,9 +53,21 @@ def test_similar_rows_with_a_hot_column_and_parallel_rows(spark):
     cells += [(99, c, 1.0) for c in range(40)] + [(100, 1, 0.0), (101, 1, None), (102, 5, 1.0), (102, 5, -1.0)]
     got = similarity.similar_rows(matrix.from_entries(spark, cells), k=4, pairs_per_task=50).collect()
     assert sorted(map(tuple, got)) == _cosines(cells, 4)
+    # All rows searched for by all tasks, then only those that meet many others.
+    for meetings in (0, 150):
+        got = similarity.similar_rows(matrix.from_entries(spark, cells), k=4, pairs_per_task=50, meetings=meetings, group_entries=20).collect()
+        assert sorted(map(tuple, got)) == _cosines(cells, 4)
     assert similarity.similar_rows(matrix.from_entries(spark, [])).count() == 0
 
 
+def test_rows_that_meet_few_others_are_not_joined_in_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    cells = [(i, int(c), float(rng.integers(-4, 5))) for i in range(80) for c in rng.integers(0, 30, 5)]
+    monkeypatch.setattr(similarity, "balanced_join", None)
+    got = similarity.similar_rows(matrix.from_entries(spark, cells), k=3, group_entries=50).collect()
+    assert sorted(map(tuple, got)) == _cosines(cells, 3)
+
+
 def test_common_columns_are_not_searched_for_weak_partners(spark):
     # Pairs of equal rows that all share a weak column: each row has one partner far above what that column can give.
     cells = matrix.from_entries(spark, [(i, 0, 0.1 + i / 1000) for i in range(200)] + [(i, 1 + i // 2, 1.0) for i in range(200)])
