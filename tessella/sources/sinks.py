@@ -8,6 +8,11 @@ trimming is applied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from tessella.functions.format import join_fields, key_value_line, matrix_line
 from tessella.session import fresh_folder
 
 # Lines that are put together before they reach the task writing a single file.
-PIECE_LINES = 10_000
+PIECE_LINES = 100
 
 
 def in_order(rows: DataFrame, order: list) -> DataFrame:
@@ -32,6 +37,27 @@ def in_order(rows: DataFrame, order: list) -> DataFrame:
     return spark.read.parquet(folder).withColumn("_at", F.col("_at") - F.shiftleft(F.col("_part").cast("bigint"), 33))
 
 
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines put together to pieces of ``PIECE_LINES``."""
+    for batch in batches:
+        if batch.num_rows:
+            ends = pa.array([*range(0, batch.num_rows, PIECE_LINES), batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([pc.binary_join(pa.ListArray.from_arrays(ends, batch.column(0)), "\n")], ["value"])
+
+
+def _in_file_order(ordered: DataFrame) -> DataFrame:
+    """``ordered`` staged and read back file after file, so that its partitions keep their order without being sorted again."""
+    spark = ordered.sparkSession
+    folder = fresh_folder(spark, "ordered-lines")
+    staged = stage(ordered, folder)
+    # Spark numbers the files by partition.
+    names = sorted(file.rsplit("/", 1)[1] for file in staged.inputFiles())
+    parts = [spark.read.schema(staged.schema).parquet(f"{folder}/{name}") for name in names]
+    while len(parts) > 1:  # in pairs, which keeps the plan flat
+        parts = [reduce(DataFrame.union, parts[at : at + 2]) for at in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Raise if one of these folders exists; jobs with several outputs call it before they write the first."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -53,16 +79,12 @@ def write_lines(
     ``sort_by`` orders lines within each output file (each part file is then
     sorted, as a key-sorted reducer output is). With ``single_file`` all lines
     go to exactly one file, ordered by ``sort_by``: they are sorted and put together to pieces in
-    parallel, and the one task that writes the file only joins the pieces.
+    parallel, and the one task that writes the file reads the pieces in order, holding few at a time.
     """
     line_col = F.coalesce(F.col(line) if isinstance(line, str) else line, F.lit(""))
     if single_file and sort_by:
-        ordered = in_order(df.select(*sort_by, line_col.alias("_line")), sort_by)
-        pieces = ordered.groupBy("_part", F.floor(F.col("_at") / PIECE_LINES).alias("_piece")).agg(
-            F.array_sort(F.collect_list(F.struct("_at", "_line"))).alias("_lines")
-        )
-        joined = F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n").alias("value")
-        out = pieces.select("_part", "_piece", joined).repartition(1).sortWithinPartitions("_part", "_piece").select("value")
+        lines = df.select(*sort_by, line_col.alias("_line")).orderBy(*sort_by).select("_line")
+        out = _in_file_order(lines.mapInArrow(_joined_lines, "value string")).coalesce(1)
     elif single_file:
         out = df.select(line_col.alias("value")).repartition(1)
     elif sort_by:

@@ -44,6 +44,19 @@ def test_single_ordered_file_is_byte_exact(spark, scratch):
         sinks.write_matrix(m, f"{scratch}/out")
 
 
+def test_single_file_is_read_from_sorted_files_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "PIECE_LINES", 7)
+    rows = spark.range(0, 20_000, 1, 6).selectExpr("(id * 7919) % 20000 AS n").where("n != 5")
+    ordered = sinks._in_file_order(rows.repartitionByRange(5, "n").sortWithinPartitions("n"))
+    assert "Sort" not in ordered._jdf.queryExecution().toString()
+    assert [r.n for r in ordered.collect()] == [n for n in range(20_000) if n != 5]
+    sinks.write_lines(rows, F.col("n").cast("string"), f"{scratch}/out", sort_by=["n"], single_file=True)
+    (only,) = data_files(f"{scratch}/out")
+    assert open(only).read() == "".join(f"{n}\n" for n in range(20_000) if n != 5)
+    sinks.write_lines(rows.where("n < 0"), F.col("n").cast("string"), f"{scratch}/none", sort_by=["n"], single_file=True)
+    assert [open(file).read() for file in data_files(f"{scratch}/none")] == [""]
+
+
 def line_frame(spark, lines):
     return spark.createDataFrame([(line,) for line in lines], "line string")
 
