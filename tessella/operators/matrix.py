@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, balanced_join, grid_parts
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, TASK, balanced_join, grid_parts, numbered_pairs
 from tessella.sources.sinks import in_order
 
 MATRIX_SCHEMA = T.StructType(
@@ -206,13 +206,17 @@ def product_parts(
     values come from :func:`finish_parts`. ``right_sums`` may give N's
     per-coordinate sums (:func:`right_coordinate_sums`) computed beforehand,
     in place of ``n``.
+
+    There may be nearly as many cells as pairs, so they are summed by as many tasks as the pairs need. Each
+    task sums its own pairs first, and only one row for each of its cells moves.
     """
     a = left_coordinate_sums(m)
     b = right_sums if right_sums is not None else right_coordinate_sums(n)
-    pairs = balanced_join(
-        a, b, "k", ["i"], ["j"], pairs_per_task
-    )
-    return pairs.groupBy("i", "j").agg(*product_sum("ta", "ma", "tb", "mb"))
+    pairs, tasks = numbered_pairs(a, b, "k", ["i"], ["j"], pairs_per_task)
+    sums = product_sum("ta", "ma", "tb", "mb")
+    if tasks is None:
+        return pairs.groupBy("i", "j").agg(*sums)
+    return merge_parts(pairs.groupBy("i", "j", TASK).agg(*sums).drop(TASK).repartition(tasks, "i", "j"))
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ The pairs are counted first, and the keys with several cells are written. Mostly
 otherwise Spark knows the table's size and sends it to all tasks only if it is small. If all pairs
 together are more than one task's, the join gets as many tasks as they need: adaptive execution would choose
 their number by the size of the input, however many pairs come out of it.
+
+``numbered_pairs`` is the same join for callers that sum the pairs up. It keeps the number of the task in which
+a pair comes out, so they can be summed where they are before the sums move.
 """
 
 from __future__ import annotations
@@ -33,10 +36,14 @@ from tessella.sources.sinks import stage
 
 # Pairs one task should produce.
 DEFAULT_PAIRS_PER_TASK = 4_000_000
+# Pairs or sums that a task should hold at once when each may belong to another group; one takes about 500 bytes.
+SUMS_PER_TASK = 1_000_000
 # Rows in which the heavy keys are written.
 _SUMMARY_ROWS = 64
 
 _LEFT, _RIGHT, _CELL = "_left_parts", "_right_parts", "_cell"
+# The task in which a pair comes out.
+TASK = "_task"
 
 
 _DIVIDED = f"{_LEFT} > 1 OR {_RIGHT} > 1"
@@ -85,18 +92,39 @@ def balanced_join(
     each side; their hash assigns a row to its part. The result has the columns
     of both sides (the key once), exactly as ``left.join(right, key)``.
     """
+    return numbered_pairs(left, right, key, left_spread, right_spread, pairs_per_task, pairs_per_task)[0].drop(TASK)
+
+
+def numbered_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_spread: Sequence[str],
+    right_spread: Sequence[str],
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    sums_per_task: int = SUMS_PER_TASK,
+) -> tuple[DataFrame, int | None]:
+    """The pairs of :func:`balanced_join` and the number of tasks that they need, None if one can make them all.
+
+    With several tasks the column ``_task`` tells where a pair comes out. Grouping by it and others moves no pair.
+    A task gets about ``sums_per_task`` pairs if that is less than ``pairs_per_task``, by which heavy keys are divided.
+    """
     spark = left.sparkSession
     heavy = F.collect_list(F.when(F.expr(_DIVIDED), F.struct(key, _LEFT, _RIGHT))).alias("_heavy")
     counted = _counted(left, right, key, pairs_per_task).groupBy(F.pmod(F.xxhash64(key), F.lit(_SUMMARY_ROWS)).alias("_row"))
     summary = stage(counted.agg(F.sum(F.col("_n_left") * F.col("_n_right")).alias("_pairs"), heavy), fresh_folder(spark, "heavy-keys"))
     pairs, n_heavy = summary.agg(F.sum("_pairs"), F.sum(F.size("_heavy"))).first()
-    tasks = tasks_for(spark, pairs, pairs_per_task)
+    tasks = tasks_for(spark, pairs, min(pairs_per_task, sums_per_task))
 
     def joined(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-        return a.join(b, keys) if tasks is None else a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), keys)
+        if tasks is None:
+            return a.join(b, keys)
+        task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+        a, b = (side.withColumn(TASK, task).repartitionById(tasks, TASK) for side in (a, b))
+        return a.join(b, [*keys, TASK])
 
     if not n_heavy:
-        return joined(left, right, [key])
+        return joined(left, right, [key]), tasks
     grid = summary.select(F.explode("_heavy").alias("_key")).select("_key.*")
     rows, columns = (F.coalesce(F.col(c), F.lit(1).cast("bigint")) for c in (_LEFT, _RIGHT))
 
@@ -107,4 +135,4 @@ def balanced_join(
     down = F.transform(F.sequence(F.lit(0).cast("bigint"), rows - 1), lambda r: r * columns + part(right_spread, columns))
     placed_left = left.join(grid, key, "left").withColumn(_CELL, F.explode(across)).drop(_LEFT, _RIGHT)
     placed_right = right.join(grid, key, "left").withColumn(_CELL, F.explode(down)).drop(_LEFT, _RIGHT)
-    return joined(placed_left, placed_right, [key, _CELL]).drop(_CELL)
+    return joined(placed_left, placed_right, [key, _CELL]).drop(_CELL), tasks

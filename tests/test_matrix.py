@@ -142,6 +142,16 @@ def test_join_has_as_many_tasks_as_its_pairs_need(spark):
     assert max(r["count"] for r in per_task) <= 5 * 2000
 
 
+def test_cells_are_summed_by_as_many_tasks_as_their_pairs_need(spark):
+    # 200 rows and 100 columns meet at 4 inner indices: 80,000 pairs for 20,000 cells.
+    m = spark.range(800).select((F.col("id") % 200).alias("i"), F.floor(F.col("id") / 200).alias("j"), F.lit(2.0).alias("value"))
+    n = spark.range(400).select(F.floor(F.col("id") / 100).alias("i"), (F.col("id") % 100).alias("j"), F.lit(0.5).alias("value"))
+    parts = mx.product_parts(m, n, pairs_per_task=2000)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
+    assert {r["value"] for r in mx.finish_parts(parts).collect()} == {4.0}
+
+
 def test_product_with_salting_equals_plain(spark):
     rng = random.Random(7)
     m_rows = [(rng.randrange(40), rng.choice([0, 0, 0, 1, 2]), float(rng.randrange(-4, 5))) for _ in range(200)]
