@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, TASK, balanced_join, grid_parts, numbered_pairs
-from tessella.sources.sinks import in_order
+from tessella.operators.skew import DEFAULT_PAIRS_PER_TASK, SUMS_PER_TASK, TASK, balanced_join, grid_parts, numbered_pairs, tasks_for
+from tessella.session import fresh_folder
+from tessella.sources.sinks import in_order, stage
 
 MATRIX_SCHEMA = T.StructType(
     [
@@ -413,14 +414,19 @@ def multiply_filled(m: DataFrame, n: DataFrame, n_rows: int, n_cols: int, **join
     )
 
 
-def number_cells(cells: DataFrame) -> DataFrame:
+def number_cells(cells: DataFrame, cells_per_task: int = SUMS_PER_TASK) -> DataFrame:
     """Add ``idx``: each cell's zero-based position in ascending ``(i, j)`` order.
 
+    The cells are staged first: they are computed once, though sorting reads them twice, and their
+    count gives the number of tasks that sort them.
+
     A cell's position is its rank inside its partition of :func:`in_order` plus the
     sizes of all earlier partitions; only these, one row per partition,
     pass through a global window.
     """
-    ordered = in_order(cells, ["i", "j"])
+    spark = cells.sparkSession
+    cells = stage(cells, fresh_folder(spark, "cells"))
+    ordered = in_order(cells, ["i", "j"], tasks_for(spark, cells.count(), cells_per_task))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

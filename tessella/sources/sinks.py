@@ -23,15 +23,17 @@ from tessella.session import fresh_folder
 PIECE_LINES = 100
 
 
-def in_order(rows: DataFrame, order: list) -> DataFrame:
+def in_order(rows: DataFrame, order: list, tasks: int | None = None) -> DataFrame:
     """``rows`` with ``_part`` and ``_at``, which ascend together in ``order``.
 
     The rows are range-partitioned by sampled bounds, so one dense row is split between partitions;
     each partition is sorted, and its number and the positions in it are written with the rows to the
-    shared folder, which fixes them and cuts lineage.
+    shared folder, which fixes them and cuts lineage. ``tasks`` sets the number of partitions, otherwise
+    the session does.
     """
     spark = rows.sparkSession
-    placed = rows.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
+    sorted_rows = rows.orderBy(*order) if tasks is None else rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    placed = sorted_rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
     folder = fresh_folder(spark, "ordered-rows")
     placed.write.parquet(folder)
     return spark.read.parquet(folder).withColumn("_at", F.col("_at") - F.shiftleft(F.col("_part").cast("bigint"), 33))

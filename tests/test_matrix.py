@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessella.operators import matrix as mx
 from tessella.operators.skew import balanced_join
+from tessella.sources.sinks import in_order
 
 # The small worked example: M is 4x3 with cell (2,1) missing, N is 3x3 with (2,2) missing.
 M_SMALL = [
@@ -190,6 +191,15 @@ def test_number_cells_is_a_gapless_row_major_index(spark):
     assert [numbered[c] for c in sorted(entries)] == list(range(len(entries)))
 
 
+def test_cells_are_numbered_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(mx, "in_order", lambda rows, order, tasks: asked.append(tasks) or in_order(rows, order, tasks))
+    cells = spark.range(5000).selectExpr("id % 50 AS i", "id AS j", "1.0D AS value")
+    numbered = mx.number_cells(cells, cells_per_task=100).orderBy("i", "j").collect()
+    assert [r["idx"] for r in numbered] == list(range(5000))
+    assert asked == [50]
+
+
 def test_dot_cells_against_brute_force(spark):
     m_rows = [(0, 0, 1.0), (0, 1, 2.0), (1, 1, 3.0), (1, 1, 1.0), (2, 0, None)]
     n_rows = [(0, 0, 5.0), (1, 0, 7.0), (1, 1, 2.0)]
