@@ -220,6 +220,13 @@ def product_parts(
     return merge_parts(pairs.groupBy("i", "j", TASK).agg(*sums).drop(TASK).repartition(tasks, "i", "j"))
 
 
+def merge_stored_parts(parts: DataFrame, parts_per_task: int = SUMS_PER_TASK) -> DataFrame:
+    """:func:`merge_parts` for parts read from files: they are counted, and merged by as many tasks as they need."""
+    tasks = tasks_for(parts.sparkSession, parts.count(), parts_per_task)
+    keys = [c for c in ("i", "j") if c in parts.columns]
+    return merge_parts(parts if tasks is None else parts.repartition(tasks, *keys))
+
+
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Combine parts of the same cells or rows (a union of :func:`product_parts` or :func:`row_total_parts`)."""
     return parts.groupBy(*[c for c in ("i", "j") if c in parts.columns]).agg(

@@ -217,7 +217,7 @@ def run_employee_join(
 # --- incremental product against a static right matrix ---------------------------------
 
 
-_MERGED_PARTS = merged_by(mx.merge_parts)
+_MERGED_PARTS = merged_by(mx.merge_stored_parts)
 
 
 def run_product_against(

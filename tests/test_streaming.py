@@ -62,6 +62,16 @@ def test_incremental_product_equals_batch_product(spark, scratch):
     assert {(r["i"], r["j"]): r["value"] for r in got.collect()} == want
 
 
+def test_stored_parts_are_merged_by_as_many_tasks_as_they_need(spark, scratch):
+    m = spark.range(400).selectExpr("id AS i", "0L AS j", "2.0D AS value")
+    n = spark.range(10).selectExpr("0L AS i", "id AS j", "0.5D AS value")
+    mx.product_parts(m, n).write.parquet(f"{scratch}/parts")
+    stored = spark.read.parquet(f"{scratch}/parts")
+    merged = mx.merge_stored_parts(stored.unionByName(stored), parts_per_task=200)
+    assert merged.rdd.getNumPartitions() == 40
+    assert [r["value"] for r in mx.finish_parts(merged).collect()] == [2.0] * 4000
+
+
 def test_lines_product_processes_each_path_once(spark, scratch):
     source = f"{scratch}/source"
     schema = "path string, line_no bigint, line string, landed_at timestamp"
