@@ -10,6 +10,12 @@ from tessella.session import fresh_folder
 from tessella.sources.sinks import stage
 
 
+def _by_end(links: DataFrame, linking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``links`` to nodes in ``linking`` ``(i)``, those with links of their own, and links to all other nodes."""
+    ends = linking.select(F.col("i").alias("j"))
+    return links.join(ends, "j", "left_semi"), links.join(ends, "j", "left_anti")
+
+
 def rank_nodes(
     links: DataFrame, follow: float = 0.85, tolerance: float = 5e-5, links_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
@@ -24,14 +30,21 @@ def rank_nodes(
     the sum shares out what nodes without links hold. Each step adds one term d. If A d <= g d holds at
     every node, it holds for all later terms too, so what is missing is at most d g / (1 - g). The
     steps end when that is below ``tolerance`` times x at every node.
+
+    Nodes without links of their own pass nothing on. The steps leave them out, and as x = 1 + A x, they get
+    their share in one last step, with no larger relative error than the nodes that link to them.
     """
     spark = links.sparkSession
     links = stage(links.where("i is not null and j is not null").select("i", "j").distinct(), fresh_folder(spark, "links"))
     degrees = links.groupBy("i").agg((F.lit(follow) / F.count(F.lit(1))).alias("value"))
-    moves = links.join(degrees, "i").select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
-    nodes = links.select(F.explode(F.array("i", "j")).alias("node")).distinct()
-    state = stage(nodes.select("node", F.lit(1.0).alias("d"), F.lit(1.0).alias("x")), fresh_folder(spark, "ranks"))
-    with FixedMatrix(moves, links_per_task) as matrix:
+    degrees = stage(degrees, fresh_folder(spark, "linking-nodes"))
+    inner, outer = _by_end(links, degrees.select("i"))
+
+    def moves(part: DataFrame) -> DataFrame:
+        return part.join(degrees, "i").select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
+
+    state = degrees.select(F.col("i").alias("node"), F.lit(1.0).alias("d"), F.lit(1.0).alias("x"))
+    with FixedMatrix(moves(inner), links_per_task) as matrix:
         while True:
             moved = matrix.products(state.where("d > 0").select(F.col("node").alias("j"), F.col("d").alias("x")))
             known = state.select("node", "x", F.col("d").alias("before"), F.lit(0.0).alias("d"))
@@ -41,10 +54,14 @@ def rank_nodes(
                 fresh_folder(spark, "ranks"),
             )
             growth = F.max(F.when(F.col("d") > 0, F.col("d") / F.col("before")).otherwise(0.0))
-            growth, share, total, left = state.agg(growth, F.max(F.col("d") / F.col("x")), F.sum("x"), F.sum("d")).first()
+            growth, share, left = state.agg(growth, F.max(F.col("d") / F.col("x")), F.sum("d")).first()
             # No entry of x is below 1, so the sum of all later terms bounds the error too.
             if not left or left * follow / (1 - follow) <= tolerance or (growth < 1 and share * growth / (1 - growth) <= tolerance):
-                return state.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+                break
+    passed = moves(outer).join(state.select(F.col("node").alias("j"), "x"), "j")
+    ends = passed.groupBy(F.col("i").alias("node")).agg((F.sum(F.col("value") * F.col("x")) + 1.0).alias("x"))
+    ranks = stage(state.select("node", "x").unionByName(ends), fresh_folder(spark, "ranks"))
+    return ranks.select("node", (F.col("x") / F.lit(ranks.agg(F.sum("x")).first()[0])).alias("rank"))
 
 
 def cheapest_routes(links: DataFrame, start: int, links_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
