@@ -75,24 +75,31 @@ def cheapest_routes(links: DataFrame, start: int, links_per_task: int = ENTRIES_
     as many steps as the longest cheapest route has links. A node changes its ``previous`` only for a
     lower cost. That keeps links that cost nothing from closing a circle: around one, each node would have
     got its cost after the node before it.
+
+    No route goes on from a node without links of its own, so such nodes are left out of the steps and reached
+    in one last step from all others.
     """
     spark = links.sparkSession
     named = links.where("i is not null and j is not null and cost is not null")
     cheapest = stage(named.groupBy("i", "j").agg(F.min("cost").alias("cost")), fresh_folder(spark, "links"))
     first = cheapest.where((F.col("i") == start) | (F.col("j") == start)).limit(1)
     state = first.select(
-        F.lit(start).cast("bigint").alias("node"), F.lit(0.0).alias("cost"), F.lit(None).cast("bigint").alias("previous"), F.lit(True).alias("cheaper")
+        F.lit(start).cast("bigint").alias("node"), F.lit(0.0).alias("cost"), F.lit(None).cast("bigint").alias("previous"), F.lit(0).alias("step")
     )
-    state = stage(state, fresh_folder(spark, "routes"))
+    state, step = stage(state, fresh_folder(spark, "routes")), 0
     # Laid out by the node a link leaves, which is the column here.
-    leaving = cheapest.where("i != j").select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("cost").alias("value"))
-    with FixedMatrix(leaving, links_per_task) as matrix:
-        while not (reached := state.where("cheaper")).isEmpty():
+    leaving = cheapest.where("i != j")
+    inner, outer = _by_end(leaving, stage(leaving.select("i").distinct(), fresh_folder(spark, "linking-nodes")))
+    with FixedMatrix(inner.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("cost").alias("value")), links_per_task) as matrix:
+        while not (reached := state.where(F.col("step") == step)).isEmpty():
+            step += 1
             onward = matrix.meet(reached.select(F.col("node").alias("j"), "cost")).select(
-                F.col("i").alias("node"), (F.col("cost") + F.col("value")).alias("cost"), F.col("j").alias("previous"), F.lit(True).alias("cheaper")
+                F.col("i").alias("node"), (F.col("cost") + F.col("value")).alias("cost"), F.col("j").alias("previous"), F.lit(step).alias("step")
             )
-            offers = state.withColumn("cheaper", F.lit(False)).unionByName(onward)
-            # At equal cost the known route comes first.
-            best = F.min(F.struct("cost", "cheaper", "previous")).alias("best")
-            state = stage(offers.groupBy("node").agg(best).select("node", "best.*"), fresh_folder(spark, "routes"))
-    return state.select("node", "cost", "previous")
+            # At equal cost the route known first stays.
+            best = F.min(F.struct("cost", "step", "previous")).alias("best")
+            state = stage(state.unionByName(onward).groupBy("node").agg(best).select("node", "best.*"), fresh_folder(spark, "routes"))
+    onward = outer.withColumnRenamed("cost", "value").join(state.select(F.col("node").alias("i"), "cost", "step"), "i")
+    best = F.min(F.struct((F.col("cost") + F.col("value")).alias("cost"), "step", F.col("i").alias("previous"))).alias("best")
+    ends = onward.groupBy(F.col("j").alias("node")).agg(best).select("node", "best.cost", "best.previous")
+    return state.select("node", "cost", "previous").unionByName(ends)

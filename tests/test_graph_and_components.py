@@ -36,6 +36,31 @@ def test_routes_over_free_circles_and_repeated_links(spark):
     assert links.cheapest_routes(table, 77).count() == 0
 
 
+def test_steps_leave_out_nodes_without_links(spark, monkeypatch):
+    # 1, 2 and 3 link to each other, and each to ten nodes that link to none.
+    inner = [(1, 2), (2, 3), (3, 1), (1, 3)]
+    rows = inner + [(i, 10 * i + n) for i in (1, 2, 3) for n in range(10)]
+    laid_out = []
+
+    class Recorded(links.FixedMatrix):
+        def __init__(self, m, *options):
+            laid_out.append(sorted((r.j, r.i) for r in m.collect()))
+            super().__init__(m, *options)
+
+    monkeypatch.setattr(links, "FixedMatrix", Recorded)
+    table = spark.createDataFrame(rows, "i long, j long")
+    ranks = {r.node: r.rank for r in links.rank_nodes(table).collect()}
+    costs = {r.node: r.cost for r in links.cheapest_routes(table.withColumn("cost", F.lit(1.0)), 1).collect()}
+    assert laid_out == [sorted(inner)] * 2
+    nodes = sorted({node for row in rows for node in row})
+    moves = np.zeros((len(nodes), len(nodes)))
+    for i, j in rows:
+        moves[nodes.index(j), nodes.index(i)] = 0.85 / sum(row[0] == i for row in rows)
+    x = np.linalg.solve(np.eye(len(nodes)) - moves, np.ones(len(nodes)))
+    assert [ranks[node] for node in nodes] == pytest.approx(x / x.sum(), rel=1e-4)
+    assert costs == {1: 0.0, 2: 1.0, 3: 1.0} | {10 + n: 1.0 for n in range(10)} | {n: 2.0 for n in range(20, 40)}
+
+
 def _scores(dense, k):
     _, s, directions = np.linalg.svd(dense, full_matrices=False)
     directions = directions[: min(k, int(np.sum(s > 1e-6 * s[0])))]
