@@ -28,6 +28,22 @@ def test_top_columns_are_cut_before_they_move(spark):
     assert rows == [(1, 1, 4, 16.0), (1, 2, 9, 16.0), (1, 3, 14, 16.0)]
 
 
+def test_top_columns_are_ranked_by_as_many_tasks_as_their_pairs_need(spark):
+    m = matrix.from_entries(spark, [(i, k, 1.0) for i in range(200) for k in range(2)])
+    n = matrix.from_entries(spark, [(k, j, float(j % 5)) for k in range(2) for j in range(10)])
+    expected = sorted(map(tuple, models.top_columns(m, n, k=3).collect()))
+    assert len(expected) == 600
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        top = models.top_columns(m, n, k=3, pairs_per_task=100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(r)[:4] for r in top) == expected
+    # 4,000 pairs need 40 tasks; a few may get no row.
+    assert len({r.task for r in top}) > 30
+
+
 def _cosines(cells, k):
     """Brute force over dense rows."""
     rows, columns = sorted({i for i, _, _ in cells}), sorted({j for _, j, _ in cells})
